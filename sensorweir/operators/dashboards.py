@@ -59,7 +59,7 @@ def metric_previews(samples: DataFrame) -> DataFrame:
 
     The last word of its name decides the `kind` of curve:
 
-    - `up`: `status`, the lowest value;
+    - `up`: `status`, the lowest value, even where two disagree at one instant;
     - `count` or `total`: `rate`, the summed increase per second;
     - `sum`: `mean`, its increase over that of the matching `_count`;
     - `bucket`: `median`, from the histogram;

@@ -16,12 +16,13 @@ from sensorweir.session import checkpointed
 FAN_OUT = 8
 
 _TEXTS = ("related", "head")
+_PLACE = ["from_end", "position"]
 _FILLER = "\0"
 
 
 def related_names(names: DataFrame, count: int = 5, fan_out: int = FAN_OUT) -> DataFrame:
     """For each distinct `metric`, the `count` others with the lowest score; ties go by name."""
-    candidates = checkpointed(_in_look_alike_order(names))
+    candidates = checkpointed(in_look_alike_order(names))
     scored = shortlist(candidates, count, fan_out).withColumn("score", _score())
     best = top_rows(scored, ["metric"], ["score", "related"], count, "place")
     return best.select("metric", "place", "related", "score")
@@ -29,36 +30,55 @@ def related_names(names: DataFrame, count: int = 5, fan_out: int = FAN_OUT) -> D
 
 def shortlist(candidates: DataFrame, count: int, fan_out: int) -> DataFrame:
     """Pairs of a metric and another name, among which are all of the metric's best."""
-    total = candidates.count()
+    leaves = candidates.where(~F.col("from_end"))
+    total = leaves.count()
     width = 1
     while width * fan_out < total:
         width *= fan_out
 
-    children = F.explode(F.sequence(F.col("node") * fan_out, (F.col("node") + 1) * fan_out - 1))
+    low, high = F.col("low"), F.col("high")
     lowest_score = sum(_least_distance(F.col(f"{text}_outline")) for text in _TEXTS)
     best_possible = F.struct(lowest_score.alias("score"), F.col("first_name").alias("related"))
+    # The rows are small but costly, so their size must not decide on the number of tasks.
+    tasks = candidates.sparkSession.sparkContext.defaultParallelism
 
-    frontier = _bars(candidates, count).withColumn("node", F.lit(0).cast("bigint"))
+    frontier = _bars(candidates, count).withColumns({"low": F.lit(0), "high": F.lit(total - 1)})
     while width > 1:
+        nodes = F.explode(F.sequence(floor_div(low, width), floor_div(high, width)))
         frontier = (
-            frontier.withColumn("node", children)
-            .join(_ranges(candidates, width), "node")
-            .where(best_possible <= F.col("bar"))
-            .select("metric", "bar", "node")
+            frontier.withColumn("node", nodes)
+            .join(_ranges(leaves, width), "node")
+            .where(F.col("first").between(low, high) & (best_possible <= F.col("bar")))
+            .select("metric", "bar", F.col("first").alias("low"), F.col("last").alias("high"))
+            .repartition(tasks, "metric")
         )
         width //= fan_out
-    pairs = frontier.select("metric", children.alias("position")).join(candidates, "position")
-    return pairs.where(F.col("related") != F.col("metric"))
+    positions = frontier.select("metric", F.explode(F.sequence(low, high)).alias("position"))
+    return positions.join(leaves, "position").where(F.col("related") != F.col("metric"))
 
 
-def _in_look_alike_order(names: DataFrame) -> DataFrame:
-    """Each name as `related`, with its `head` and `position`. Digits are sorted on last."""
+def in_look_alike_order(names: DataFrame) -> DataFrame:
+    """Each name as `related` with its `head`, once sorted from its start and once `from_end`.
+
+    Names are sorted by their shape first and their digits last. Besides its `position`, a name
+    has the number of characters that its sort key `shared` with the one before.
+    """
     pieces = F.split("metric", "_")
-    head = F.array_join(F.slice(pieces, 1, (F.size(pieces) / 2).cast("int")), "_")
-    texts = names.select(F.col("metric").alias("related"), head.alias("head"))
-    order = [F.regexp_replace("related", "[0-9]", "0"), "related"]
-    numbered = with_row_number(texts, [], order, "position")
-    return numbered.withColumn("position", F.col("position") - 1)
+    spelling = F.when(F.col("from_end"), F.reverse("metric")).otherwise(F.col("metric"))
+    texts = names.withColumn("from_end", F.explode(F.lit([False, True]))).select(
+        "from_end",
+        F.col("metric").alias("related"),
+        F.array_join(F.slice(pieces, 1, (F.size(pieces) / 2).cast("int")), "_").alias("head"),
+        F.concat_ws(_FILLER, F.regexp_replace(spelling, "[0-9]", "0"), spelling).alias("key"),
+    )
+    numbered = with_row_number(texts, ["from_end"], ["key", "related"], "position")
+    previous = numbered.select(*_PLACE, F.col("key").alias("previous_key"))
+    shared = _common_length(F.col("key"), F.coalesce("previous_key", F.lit("")))
+    return (
+        numbered.withColumn("position", F.col("position") - 1)
+        .join(previous, _PLACE, "left")
+        .select(*_PLACE, "related", "head", shared.alias("shared"))
+    )
 
 
 def _score() -> Column:
@@ -66,19 +86,29 @@ def _score() -> Column:
 
 
 def _bars(candidates: DataFrame, count: int) -> DataFrame:
-    """The score and name of each metric's `count`th best neighbour in the sorted order."""
+    """The score and name of each metric's `count`th best neighbour in the two sorted orders."""
     position = F.col("position")
     nearby = F.array_remove(F.sequence(position - count, position + count), position)
     neighbours = candidates.select(
-        F.col("related").alias("metric"), F.explode(nearby).alias("position")
-    ).join(candidates, "position")
-    ranked = F.sort_array(F.collect_list(F.struct(_score().alias("score"), "related")))
+        F.col("related").alias("metric"), "from_end", F.explode(nearby).alias("position")
+    ).join(candidates, _PLACE)
+    ranked = F.sort_array(F.collect_set(F.struct(_score().alias("score"), "related")))
     return neighbours.groupBy("metric").agg(F.array_max(F.slice(ranked, 1, count)).alias("bar"))
 
 
 def _ranges(candidates: DataFrame, width: int) -> DataFrame:
-    """Outlines of the names and of the heads in each range of `width` positions."""
-    return candidates.groupBy(floor_div("position", width).alias("node")).agg(
+    """Ranges of about `width` positions, with outlines of their names and of their heads.
+
+    A range begins in each block of that width, where neighbours have least in common. That keeps
+    outlines sharp, and makes the ranges of one width nest in those of its multiples.
+    """
+    blocks = candidates.withColumn("block", floor_div("position", width))
+    cuts = blocks.groupBy("block").agg(F.min(F.struct("shared", "position")).position.alias("cut"))
+    node = F.col("block") - (F.col("position") < F.col("cut")).cast("int")
+    members = blocks.join(cuts, "block").groupBy(node.alias("node"))
+    return members.agg(
+        F.min("position").alias("first"),
+        F.max("position").alias("last"),
         F.min("related").alias("first_name"),
         *[_outline(F.col(text)).alias(f"{text}_outline") for text in _TEXTS],
     )

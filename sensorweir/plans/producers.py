@@ -20,6 +20,7 @@ def producer_stats_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
         "msg_count bigint, error_count bigint, dropped_count bigint, avg_delay decimal(18,4)",
         "csv",
         partition_by=["topic", "run_id"],
+        sort_by=["elapsed_seconds"],
     )
     trace = read_table(spark, data_dir, "sends").where(F.col("impl") == SINGLE_THREADED)
     table.replace_folders(sends.periodic_statistics(trace))

@@ -10,7 +10,7 @@ WITH scraped AS (
 ), grown AS (
     SELECT metric, minute_start, sum(increase) AS total FROM series_increases GROUP BY ALL
 ), curves(metric, minute_start, kind, value) AS (
-    SELECT metric, minute_start, 'status', min(value) FROM series_points GROUP BY metric, minute_start
+    SELECT metric, minute_start, 'status', min(value) FROM labelled_samples WHERE isfinite(value) GROUP BY metric, minute_start
     UNION ALL
     SELECT metric, minute_start, 'rate', total / 60 FROM grown
     UNION ALL

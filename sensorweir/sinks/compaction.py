@@ -108,8 +108,11 @@ class CompactedTable:
         """Deal each folder's files out to as many writers as its size calls for."""
         folder = self.landed.partition_by
         sizes = census.select(*folder, wanted_files("bytes", target_bytes).alias("_wanted"))
-        dealt = join_on(rows, broadcast_if_small(sizes), folder).repartition(
-            *folder, F.pmod(F.xxhash64("_file"), F.col("_wanted"))
+        writers = sizes.agg(F.sum("_wanted")).first()[0] or 1
+        # A folder's writers are consecutive, so that no two of its files fall to the same task.
+        writer = F.pmod(F.xxhash64(*folder), F.lit(writers)) + F.pmod(F.xxhash64("_file"), "_wanted")
+        dealt = join_on(rows, broadcast_if_small(sizes), folder).repartitionById(
+            writers, (writer % writers).cast("int")
         )
         target = f"{self.path}/generation={new_folder_name('merged')}"
         dealt.select(*column_names(self.landed.schema)).write.partitionBy(*folder).parquet(target)

@@ -35,6 +35,7 @@ class FileTable:
     schema: str
     format: str = "parquet"
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows; of a streamed table, those of committed batches only."""
@@ -81,7 +82,11 @@ class FileTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*column_names(self.schema))
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return rows
 
 
 def landed_table(path: str, format: str = "parquet", columns: str = schemas.READING) -> FileTable:

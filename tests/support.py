@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta, timezone
@@ -30,6 +31,24 @@ def time_text(seconds: float) -> str:
     return at(seconds).isoformat().replace("+00:00", "Z")
 
 
+def message(offset: int, topic: str = "topic-parq", partition: int = 0, **fields) -> dict:
+    """A row of `messages` with a sound reading, in which `fields` are replaced."""
+    reading = {
+        "device_id": "iot_device_1",
+        "battery_level": 50,
+        "motion_detected": True,
+        "timestamp": time_text(offset),
+    }
+    return {
+        "msg_value": json.dumps({**reading, **fields}).encode(),
+        "topic": topic,
+        "msg_partition": partition,
+        "msg_offset": offset,
+        "ingest_ts": at(offset),
+        "timestamp_type": 0,
+    }
+
+
 def arrow_table(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Rows given as tuples, or as dicts that may leave out null columns."""
     fields = to_arrow_schema(StructType.fromDDL(schemas.TABLES.get(schema, schema)))
@@ -50,6 +69,19 @@ def write_tables(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
     return str(folder)
 
 
+def add_file(folder: Path, schema: str, rows: Iterable[Sequence | Mapping]) -> None:
+    """Let one more Parquet file arrive in a folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(schema, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
+def forget_last_commit(checkpoint: Path) -> None:
+    """Leave a checkpoint as if its query had died after writing its last batch to the sink."""
+    last = max(int(file.name) for file in (checkpoint / "commits").glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (checkpoint / "commits" / name).unlink(missing_ok=True)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in schemas.TABLES:
