@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorweir.deployment import SITE_ZONE
 from sensorweir.functions.clock import HOUR, date_in, hour_in
-from sensorweir.functions.columns import ColumnOrName, matches_wholly, stripped
+from sensorweir.functions.columns import ColumnOrName, as_column, matches_wholly, stripped
 
 MAX_OFFSET = 18 * HOUR
 
@@ -29,7 +29,8 @@ def event_instant(text: ColumnOrName, zone: str = SITE_ZONE) -> Column:
     bare = stripped(text)
     has_offset = bare.endswith("Z") | F.substring(bare, -_OFFSET_LENGTH, 1).isin("+", "-")
     zoned = (
-        F.when(F.octet_length(bare) == _DATE_LENGTH, F.concat(bare, F.lit(f"T00:00:00 {zone}")))
+        F.when(as_column(text).endswith("Z"), as_column(text))
+        .when(F.octet_length(bare) == _DATE_LENGTH, F.concat(bare, F.lit(f"T00:00:00 {zone}")))
         .when(has_offset, bare)
         .otherwise(F.concat(bare, F.lit(f" {zone}")))
     )
@@ -40,8 +41,7 @@ def event_date(text: ColumnOrName, zone: str | None = None) -> Column:
     """The date as written in the text or, given a zone, the date of its instant there."""
     if zone:
         return date_in(event_instant(text, zone), zone)
-    written = F.substring(stripped(text), 1, _DATE_LENGTH).try_cast("date")
-    return F.when(event_instant(text).isNotNull(), written)
+    return F.when(event_instant(text).isNotNull(), as_column(text).try_cast("date"))
 
 
 def event_hour(text: ColumnOrName, zone: str = SITE_ZONE) -> Column:

@@ -22,7 +22,7 @@ from sensorweir.operators.series import LOOKBACK, identity_of, with_target_label
 
 DEFAULT_SCRAPE_SECONDS = 5
 
-_CHUNK_SPAN = 5 * MINUTE
+_CHUNK_SPAN = 2 * MINUTE
 
 
 @dataclass(frozen=True)

@@ -8,12 +8,19 @@ version `v1`, an object with the batch time, and the next offset to read per top
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorweir.functions.clock import MILLISECOND, MINUTE, ceil_time, micros_between
+from sensorweir.functions.clock import (
+    MILLISECOND,
+    MINUTE,
+    ceil_time,
+    micros_between,
+    seconds_between,
+)
 from sensorweir.functions.columns import evaluated_once, matches_wholly, whole
 from sensorweir.functions.payload import payload_bytes
 from sensorweir.operators.joins import range_totals
 from sensorweir.operators.offsets import PARTITION, end_offsets, furthest
 from sensorweir.operators.ordered import Ordering, top_rows, with_previous, with_running
+from sensorweir.session import checkpointed
 
 _BATCH = ["checkpoint", "batch_id"]
 _BATCHES_PER_CHUNK = 1 << 12
@@ -101,21 +108,7 @@ def lag_history(messages: DataFrame, listing: DataFrame) -> DataFrame:
 
 def batch_input_stats(messages: DataFrame, listing: DataFrame) -> DataFrame:
     """What each batch read since the previous readable one, and the longest wait among it."""
-    batches = _readable_batches(listing)
-    steps = with_previous(
-        batches,
-        Ordering.by_number(["checkpoint"], "batch_id", _BATCHES_PER_CHUNK),
-        previous_id="batch_id",
-    ).where(F.col("previous_id").isNotNull())
-
-    ends = steps.select(*_BATCH, "previous_id", F.inline("positions"))
-    starts = batches.select(
-        "checkpoint", F.col("batch_id").alias("previous_id"), F.inline("positions")
-    )
-    ranges = ends.withColumnRenamed("next_offset", "range_end").join(
-        starts.withColumnRenamed("next_offset", "range_start"),
-        ["checkpoint", "previous_id", *PARTITION],
-    )
+    steps, ranges = _steps_and_ranges(listing)
     measured = messages.withColumns(
         {"messages": F.lit(1).cast("bigint"), "payload_bytes": payload_bytes()}
     )
@@ -132,6 +125,56 @@ def batch_input_stats(messages: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
+def batch_progress(listing: DataFrame) -> DataFrame:
+    """Each batch's input rate, duration and processing rate, from the checkpoints alone.
+
+    Input is counted in offsets since the previous readable batch. A batch lasts from its batch
+    time until its commit file was written; without one, duration and processing rate are null.
+    """
+    steps, ranges = _steps_and_ranges(listing)
+    advance = F.greatest(F.col("range_end") - F.col("range_start"), F.lit(0))
+    inputs = ranges.groupBy(*_BATCH).agg(F.sum(advance).alias("offsets"))
+    commits = _log_entries(listing, "commits").withColumnRenamed("modified_at", "done_at")
+    duration = seconds_between("batch_ts", "done_at")
+    return (
+        steps.join(inputs, _BATCH, "left")
+        .join(commits, _BATCH, "left")
+        .fillna(0, ["offsets"])
+        .select(
+            *_BATCH,
+            "batch_ts",
+            "offsets",
+            _per_second("offsets", seconds_between("previous_ts", "batch_ts")).alias("input_rate"),
+            duration.alias("duration_seconds"),
+            _per_second("offsets", duration).alias("processing_rate"),
+        )
+    )
+
+
+def _steps_and_ranges(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readable batches that follow another, and the offsets each covers per partition."""
+    batches = checkpointed(_readable_batches(listing))
+    steps = with_previous(
+        batches,
+        Ordering.by_number(["checkpoint"], "batch_id", _BATCHES_PER_CHUNK),
+        previous_id="batch_id",
+        previous_ts="batch_ts",
+    ).where(F.col("previous_id").isNotNull())
+    ends = steps.select(*_BATCH, "previous_id", F.inline("positions"))
+    starts = batches.select(
+        "checkpoint", F.col("batch_id").alias("previous_id"), F.inline("positions")
+    )
+    ranges = ends.withColumnRenamed("next_offset", "range_end").join(
+        starts.withColumnRenamed("next_offset", "range_start"),
+        ["checkpoint", "previous_id", *PARTITION],
+    )
+    return steps, ranges
+
+
+def _per_second(amount: str, seconds: Column) -> Column:
+    return F.when(seconds > 0, F.try_divide(amount, seconds))
+
+
 def _log_entries(listing: DataFrame, log: str) -> DataFrame:
     path = rf"(?s)(.+)/{log}/(0|[1-9][0-9]{{0,17}})"
     return listing.where(matches_wholly("file_path", path)).select(

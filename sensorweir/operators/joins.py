@@ -1,6 +1,8 @@
 """Join helpers: null-safe keys, measured broadcasts, scan pruning and range aggregation."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from sensorweir.functions.numbers import ceil_div, floor_div
 Combiner = Callable[[ColumnOrName], Column]
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
-_LISTED_VALUES_LIMIT = 512
+_LISTED_VALUES_LIMIT = 32
 
 _BLOCK_BITS = 4
 _BLOCK_LEVELS = 16
@@ -36,16 +38,21 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
 
 
 def covering(rows: DataFrame, column: str) -> Column:
-    """A constant predicate that holds for every value of `column` in `rows`, to prune a scan.
+    """A constant predicate that holds for every value of `column` in `rows`, to prune a scan."""
+    return overlapping(rows.select(column), column, column) | F.col(column).isNull()
 
-    It lists the values if they are few and gives their range otherwise.
+
+def overlapping(values: DataFrame, first: str, last: str) -> Column:
+    """A constant predicate for rows whose span from `first` to `last` holds any of `values`.
+
+    It names the values if they are few, and their whole range otherwise.
     """
-    stored = F.col(column)
-    distinct = rows.select(column).dropna().distinct()
-    values = [row[0] for row in distinct.take(_LISTED_VALUES_LIMIT + 1)]
-    if len(values) <= _LISTED_VALUES_LIMIT:
-        return stored.isin(values) | stored.isNull()
-    return stored.between(*rows.agg(F.min(column), F.max(column)).first()) | stored.isNull()
+    (column,) = values.columns
+    ranges = [(v, v) for (v,) in values.dropna().distinct().take(_LISTED_VALUES_LIMIT + 1)]
+    if len(ranges) > _LISTED_VALUES_LIMIT:
+        ranges = [values.agg(F.min(column), F.max(column)).first()]
+    overlaps = [(F.col(first) <= high) & (F.col(last) >= low) for low, high in ranges]
+    return reduce(or_, overlaps, F.lit(False))
 
 
 def range_totals(
@@ -102,7 +109,8 @@ def _tiles(ranges: DataFrame) -> DataFrame:
     width = _block_width(F.col("_level"))
     levels = (
         ranges.withColumn("_level", F.explode(F.lit(list(range(_BLOCK_LEVELS)))))
-        .withColumns({"_first": ceil_div("range_start", width), "_end": floor_div("range_end", width)})
+        .withColumn("_first", ceil_div("range_start", width))
+        .withColumn("_end", floor_div("range_end", width))
         .where(first < end)
     )
     parents_first = F.least(ceil_div(first, fan_out) * fan_out, end)

@@ -10,7 +10,7 @@ from sensorweir.session import checkpointed
 
 PARTITION = ["topic", "msg_partition"]
 
-_OFFSETS_PER_CHUNK = 1 << 16
+_OFFSETS_PER_CHUNK = 1 << 14
 
 
 def topic_summary(messages: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Turn the raw names of management beans into metrics by a table of ordered rules."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorweir.functions.labels import entries_text
@@ -30,6 +30,31 @@ def rule_matches(beans: DataFrame, rules: DataFrame) -> DataFrame:
     return beans.join(_usable(rules), "agent").where(F.regexp_like("bean", F.col("regex")))
 
 
+def rule_coverage(samples: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each rule, the distinct beans it matches and those it wins, and a `status`.
+
+    A rule is `invalid`, `unused`, `shadowed` if earlier rules take all its beans, or `active`.
+    """
+    is_first = F.col("rule_order") == F.min("rule_order").over(Window.partitionBy(*_BEAN))
+    counts = (
+        rule_matches(samples.select(*_BEAN).distinct(), rules)
+        .withColumn("wins", is_first)
+        .groupBy("rule_order")
+        .agg(F.count("*").alias("matched_beans"), F.count_if("wins").alias("won_beans"))
+    )
+    status = (
+        F.when(~is_valid_pattern(F.col("bean_pattern")), "invalid")
+        .when(F.col("matched_beans") == 0, "unused")
+        .when(F.col("won_beans") == 0, "shadowed")
+        .otherwise("active")
+    )
+    return (
+        rules.join(counts, "rule_order", "left")
+        .fillna(0, ["matched_beans", "won_beans"])
+        .select("rule_order", "agent", "matched_beans", "won_beans", status.alias("status"))
+    )
+
+
 def resolve_names(beans: DataFrame, rules: DataFrame) -> DataFrame:
     """The `metric`, `labels` and `metric_type` of each distinct bean that a rule matches."""
     rule = F.struct("regex", "name_template", "label_templates", "metric_type")
@@ -47,7 +72,7 @@ def resolve_names(beans: DataFrame, rules: DataFrame) -> DataFrame:
     name = F.coalesce(_filled(F.col("name_template")), "bean")
     labels = F.transform(
         F.map_entries("label_templates"),
-        lambda entry: F.struct(F.lower(entry.key).alias("key"), _filled(entry.value).alias("value")),
+        lambda pair: F.struct(F.lower(pair.key).alias("key"), _filled(pair.value).alias("value")),
     )
     return winners.select(
         *_BEAN,

@@ -63,7 +63,7 @@ def report_lines(logs: DataFrame) -> DataFrame:
         .withColumn("logged_at", utc_time.try_cast("timestamp"))
         .where(F.col("impl").isNotNull() & F.col("logged_at").isNotNull())
     )
-    return reports.withColumn("figures", figures).select(
+    return reports.withColumn("figures", evaluated_once(figures)).select(
         *LINE,
         "impl",
         F.when(F.col("impl") == MULTI_THREADED, client).alias("client_id"),
@@ -84,7 +84,9 @@ def csv_records(logs: DataFrame) -> DataFrame:
     adjacent_records = F.regexp_extract_all(body, F.lit(rf"\G{_CSV_RECORD}"), 0)
     records = lines.select(*LINE, F.posexplode(adjacent_records).alias("index", "record"))
     return records.select(
-        *LINE, (F.col("index") + 1).alias("record_no"), *_typed(F.split("record", ","), _CSV_COLUMNS)
+        *LINE,
+        (F.col("index") + 1).alias("record_no"),
+        *_typed(F.split("record", ","), _CSV_COLUMNS),
     )
 
 

@@ -15,7 +15,8 @@ from sensorweir.functions.clock import MINUTE, SECOND, micros, micros_between, s
 from sensorweir.functions.numbers import decimal_ratio
 from sensorweir.operators.chained_windows import chained_windows
 from sensorweir.operators.joins import join_on
-from sensorweir.operators.ordered import Ordering, so_far, with_next, with_overall
+from sensorweir.operators.ordered import Ordering, with_next, with_overall, with_running
+from sensorweir.session import checkpointed
 
 # Client names are reused by other runs, and a single-threaded run has the one client null.
 CLIENT = ["run_id", "client_id"]
@@ -25,6 +26,7 @@ REPORT_INTERVAL = timedelta(seconds=10)
 DELIVERY_TIMEOUT = timedelta(seconds=60)
 
 _COPIES_PER_BLOCK = 10_000
+_CHUNKS_PER_DOUBLING = 4
 
 
 def window_stats(
@@ -64,20 +66,22 @@ def periodic_statistics(sends: DataFrame, interval: timedelta = REPORT_INTERVAL)
     )
 
 
-def client_gauges(sends: DataFrame, interval: timedelta = REPORT_INTERVAL) -> DataFrame:
+def client_gauges(
+    sends: DataFrame,
+    by: Sequence[str] = ("run_id", "topic", "client_id"),
+    interval: timedelta = REPORT_INTERVAL,
+) -> DataFrame:
     """The four gauges that each client sets at its first send after each interval."""
-    client = ["run_id", "topic", "client_id"]
     seconds = seconds_between("opened_at", "closed_at")
-    gauges = chained_windows(sends, client, interval, _tallies()).select(
-        *client,
+    gauges = chained_windows(sends, by, interval, _tallies()).select(
+        *by,
         F.col("closed_at").alias("ts"),
         (F.col("msg_count") / seconds).alias(MESSAGE_RATE),
         (F.col("error_count") / seconds).alias(ERROR_RATE),
         F.col("dropped_count").cast("double").alias(DROPPED_MESSAGES),
         _mean_delay().alias(AVERAGE_DELAY),
     )
-    samples = gauges.unpivot([*client, "ts"], None, "metric", "value")
-    return samples.select(*client, "metric", "ts", "value")
+    return gauges.unpivot([*by, "ts"], None, "metric", "value").select(*by, "metric", "ts", "value")
 
 
 def first_attempts(sends: DataFrame) -> DataFrame:
@@ -148,19 +152,15 @@ def arrival_fit(sends: DataFrame, min_gaps: int = 30) -> DataFrame:
     """How well each client's pauses fit an exponential distribution.
 
     `variation` is 1 for a Poisson process, and `distance` is the Kolmogorov-Smirnov statistic.
-    The windows run over distinct gap lengths. These add up to at most the client's lifetime, so
-    there are at most the square root of twice its microseconds: 416,000 for a whole day.
+    Equal gaps are counted first, and the distinct lengths are ranked in chunks of similar size.
     """
-    lengths = pauses(sends).groupBy(*CLIENT, "gap_us").agg(F.count("*").alias("times"))
-    client = Window.partitionBy(*CLIENT)
     gap, times, gaps, mean = F.col("gap_us"), F.col("times"), F.col("gaps"), F.col("mean_us")
-    placed = lengths.withColumns(
-        {
-            "gaps": F.sum(times).over(client),
-            "mean_us": F.sum(gap * times).over(client) / F.sum(times).over(client),
-            "up_to_here": F.sum(times).over(so_far(client.orderBy(gap))),
-        }
-    )
+    lengths = checkpointed(pauses(sends).groupBy(*CLIENT, gap).agg(F.count("*").alias("times")))
+    by_length = Ordering(CLIENT, "gap_us", F.floor(F.log2(gap) * _CHUNKS_PER_DOUBLING))
+    ranked = with_running(lengths, by_length, F.sum, up_to_here=times)
+    placed = with_overall(
+        ranked, by_length, F.sum, source=lengths, gaps=times, total_us=gap * times
+    ).withColumn("mean_us", F.col("total_us") / gaps)
     expected = -F.expm1(-gap / mean)
     deviation = F.greatest(
         F.col("up_to_here") / gaps - expected, expected - (F.col("up_to_here") - times) / gaps

@@ -9,9 +9,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorweir.deployment import SINGLE_THREADED
+from sensorweir.deployment import SINGLE_THREADED, TARGET_RATE
 from sensorweir.functions.clock import HOUR, MINUTE, SECOND, floor_time, micros
 from sensorweir.functions.numbers import parse_decimal, parse_integer
+from sensorweir.operators.joins import join_on
 from sensorweir.operators.ordered import Ordering, fill_forward, with_next
 from sensorweir.operators.sends import REPORT_INTERVAL, pauses
 
@@ -71,6 +72,29 @@ def ramp_saturation(
     return achieved.where(F.col("gaps") >= min_gaps).withColumn("saturated", saturated)
 
 
+def target_rate_gauge(runs: DataFrame, changes: DataFrame) -> DataFrame:
+    """The samples of each run's target-rate gauge: at its start and after each later edit."""
+    starts = runs.select("run_id", "topic", F.col("started_at").alias("ts"))
+    edits = changes.where(parse_decimal("rate_text").isNotNull()).select("run_id", "valid_from")
+    later_edits = join_on(edits.distinct(), starts, ["run_id"]).where("valid_from > ts")
+    instants = starts.union(later_edits.select("run_id", "topic", "valid_from"))
+    return with_settings(instants, changes).select(
+        "run_id", "topic", F.lit(TARGET_RATE).alias("metric"), "ts", F.col("rate").alias("value")
+    )
+
+
+def thread_scaling(
+    sends: DataFrame, changes: DataFrame, length: timedelta = REPORT_INTERVAL
+) -> DataFrame:
+    """The threads that sent in each window of a run, beside the number set at its first send."""
+    windows = sends.groupBy("run_id", floor_time("ts", length).alias("window_start")).agg(
+        F.min("ts").alias("ts"), F.count_distinct(F.struct("client_id")).alias("active_threads")
+    )
+    return with_settings(windows, changes).select(
+        "run_id", "window_start", "active_threads", F.col("threads").alias("target_threads")
+    )
+
+
 def _parsed(changes: DataFrame) -> DataFrame:
     return changes.select(
         "change_id",

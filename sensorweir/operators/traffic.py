@@ -61,7 +61,7 @@ def sliding_rates(
 
 
 def arrival_delays(messages: DataFrame) -> DataFrame:
-    """Each message's topic, hour of arrival and `delay_us` since its reading, if that has a time."""
+    """Each message's topic, hour of arrival and `delay_us` since its reading's time, if any."""
     readings = with_event_ts(_with_text_field(messages, "timestamp"))
     return readings.select(
         "topic", hour_start("ingest_ts"), micros_between("event_ts", "ingest_ts").alias("delay_us")

@@ -62,6 +62,13 @@ def batch_input_stats(
     )
 
 
+def batch_progress(
+    spark: SparkSession, data_dir: str, checkpoint_root: str | None = None
+) -> DataFrame:
+    """The input rate, duration and processing rate of each batch of the landing services."""
+    return checkpoints.batch_progress(_checkpoint_listing(spark, data_dir, checkpoint_root))
+
+
 def latest_files(
     spark: SparkSession, data_dir: str, output_root: str | None = None, count: int = 2
 ) -> DataFrame:

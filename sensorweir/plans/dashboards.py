@@ -39,6 +39,22 @@ def match_series(
     return matched.select("target_id", "series", "ts", "impl", "value")
 
 
+def rate_by_producer(
+    spark: SparkSession, data_dir: str, topic: str = JSON_TOPIC, impl_pattern: str = ".*"
+) -> DataFrame:
+    """The message rate of each client of one topic over time, with its type and instance."""
+    samples = _samples(spark, data_dir, MESSAGE_RATE, topic=topic)
+    grid = series.with_target_labels(
+        series.sample_gauges(samples, ["client_id"]),
+        read_table(spark, data_dir, "scrape_targets"),
+        "impl",
+        "instance",
+    )
+    return series.matching(grid, {"impl": impl_pattern}).select(
+        "target_id", "series", "step_ts", "impl", "instance", "client_id", "value"
+    )
+
+
 def rate_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total message rate of each topic over time."""
     grid = series.sample_gauges(_samples(spark, data_dir, MESSAGE_RATE), ["topic"])

@@ -128,6 +128,7 @@ def subscribe_live_topic(
     servers: str | None = None,
     group_id: str = "spark-consumers",
     trigger: str = AVAILABLE_NOW,
+    **client_options: str,
 ) -> DataFrame:
     """Subscribe to a topic at its latest offsets, and land what is published from then on.
 
@@ -135,7 +136,7 @@ def subscribe_live_topic(
     and the topic's stored messages are played into it once the subscription exists.
     """
     folder = job_folder(spark, out_dir)
-    subscription = Subscription([topic], "latest", group_id)
+    subscription = Subscription([topic], "latest", group_id, client_options)
     if servers:
         messages = KafkaTopics(servers).subscribe(spark, subscription)
     else:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorweir.deployment import ERROR_RATE
 from sensorweir.operators.availability import AlertRule
+from sensorweir.operators.series import select_metrics
 from sensorweir.session import job_folder
 from sensorweir.sources.replay import replay
 from sensorweir.sources.tables import read_archive, read_table
@@ -80,7 +81,8 @@ def stream_error_alerts(
     """Alert when a client's errors per second stay above the threshold for the hold time."""
     rule = AlertRule(threshold, timedelta(seconds=hold_seconds))
     alerts = partial(GaugeAlerts, metric=ERROR_RATE, rule=rule)
-    return _replayed(read_table(spark, data_dir, "metric_samples"), alerts, "error_alerts", out_dir)
+    samples = select_metrics(read_table(spark, data_dir, "metric_samples"), ERROR_RATE)
+    return _replayed(samples, alerts, "error_alerts", out_dir)
 
 
 def stream_metric_rollups(

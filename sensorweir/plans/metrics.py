@@ -38,6 +38,13 @@ def rename_broker_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rename_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rename rules are at work, and which are hidden by earlier ones, unused or invalid."""
+    return renaming.rule_coverage(
+        read_table(spark, data_dir, "bean_samples"), read_table(spark, data_dir, "rename_rules")
+    )
+
+
 def metric_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One preview curve per metric, its kind chosen by the metric's name."""
     return dashboards.metric_previews(_samples(spark, data_dir))

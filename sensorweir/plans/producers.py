@@ -22,16 +22,26 @@ def producer_stats_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
         partition_by=["topic", "run_id"],
         sort_by=["elapsed_seconds"],
     )
-    trace = read_table(spark, data_dir, "sends").where(F.col("impl") == SINGLE_THREADED)
-    table.replace_folders(sends.periodic_statistics(trace))
+    table.replace_folders(sends.periodic_statistics(_sends_of(spark, data_dir, SINGLE_THREADED)))
     # Every send has a topic, but an empty one is filed in the null folder.
     return table.read(spark).fillna({"topic": ""})
 
 
 def export_client_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threaded producer's four gauges per client and reporting window, as metric samples."""
-    trace = read_table(spark, data_dir, "sends").where(F.col("impl") == MULTI_THREADED)
-    return sends.client_gauges(trace)
+    return sends.client_gauges(_sends_of(spark, data_dir, MULTI_THREADED))
+
+
+def export_run_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single-threaded producer's four gauges per reporting window, as metric samples."""
+    return sends.client_gauges(_sends_of(spark, data_dir, SINGLE_THREADED), by=["run_id", "topic"])
+
+
+def export_target_rate_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gauge of the rate that each run was set to, as metric samples."""
+    return settings.target_rate_gauge(
+        read_table(spark, data_dir, "producer_runs"), read_table(spark, data_dir, "setting_changes")
+    )
 
 
 def send_window_stats(spark: SparkSession, data_dir: str, window_seconds: int = 10) -> DataFrame:
@@ -75,6 +85,13 @@ def rate_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def thread_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threads of each threaded run that were sending, beside the number it was set to."""
+    return settings.thread_scaling(
+        _sends_of(spark, data_dir, MULTI_THREADED), read_table(spark, data_dir, "setting_changes")
+    )
+
+
 def ramp_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rates at which each run's threads stopped keeping up."""
     return settings.ramp_saturation(
@@ -106,3 +123,7 @@ def fit_throughput_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.throughput_model(
         merge_producer_reports(spark, data_dir), read_table(spark, data_dir, "producer_runs")
     )
+
+
+def _sends_of(spark: SparkSession, data_dir: str, impl: str) -> DataFrame:
+    return read_table(spark, data_dir, "sends").where(F.col("impl") == impl)

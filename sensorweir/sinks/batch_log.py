@@ -7,7 +7,7 @@ replayed after a restart changes nothing. Writing costs as much as the batch, no
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorweir.operators.joins import covering, join_on
@@ -110,11 +110,18 @@ class _ChangeLog(BatchLog):
 class KeyedTable:
     """A table with one row per key, stored as the changes that each batch made to it."""
 
-    def __init__(self, path: str, schema: str, keys: Sequence[str], merge_every: int = 16):
+    def __init__(
+        self,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        cluster_by: str | None = None,
+        merge_every: int = BatchLog.merge_every,
+    ):
         self.path = path
         self.keys = keys
         self._changes = _ChangeLog(
-            path, f"{schema}, _batch bigint, _removed boolean", merge_every=merge_every, keys=keys
+            path, f"{schema}, _batch bigint, _removed boolean", cluster_by, merge_every, keys=keys
         )
 
     def last_batch(self, spark: SparkSession) -> int | None:
@@ -126,13 +133,19 @@ class KeyedTable:
     def live_folders(self, spark: SparkSession) -> list[str]:
         return self._changes.live_folders(spark)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._current(self._changes.read(spark))
+    def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
+        """The current rows.
+
+        `where` is applied while scanning, before old versions are set aside. Once it holds for a
+        row, it must therefore hold for all later versions of that row.
+        """
+        changes = self._changes.read(spark)
+        return self._current(changes if where is None else changes.where(where))
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The rows that match `wanted`, whose columns are some of the keys."""
+        """The current rows whose keys occur in `wanted`."""
         changes = self._changes.read(wanted.sparkSession)
-        return self._current(join_on(changes, wanted, wanted.columns, "left_semi"))
+        return self._current(join_on(changes, wanted.select(*self.keys), self.keys, "left_semi"))
 
     def upsert(self, batch_id: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or update `rows`. Rows of `replacing` disappear unless `rows` has their key."""

@@ -110,7 +110,8 @@ class CompactedTable:
         sizes = census.select(*folder, wanted_files("bytes", target_bytes).alias("_wanted"))
         writers = sizes.agg(F.sum("_wanted")).first()[0] or 1
         # A folder's writers are consecutive, so that no two of its files fall to the same task.
-        writer = F.pmod(F.xxhash64(*folder), F.lit(writers)) + F.pmod(F.xxhash64("_file"), "_wanted")
+        first_writer = F.pmod(F.xxhash64(*folder), F.lit(writers))
+        writer = first_writer + F.pmod(F.xxhash64("_file"), "_wanted")
         dealt = join_on(rows, broadcast_if_small(sizes), folder).repartitionById(
             writers, (writer % writers).cast("int")
         )

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ class FileTable:
 
     Partitioned writes are rebalanced by folder first. A quiet folder then gets one file per write
     instead of one per task, and a busy one, such as the current hour, is split over many tasks.
+    With `sort_by`, meant for tables of many small folders, each folder gets one sorted file.
     """
 
     path: str
@@ -82,11 +84,11 @@ class FileTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*column_names(self.schema))
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return rows
+            tasks = rows.sparkSession.sparkContext.defaultParallelism
+            whole_folders = rows.repartition(tasks, *self.partition_by)
+            return whole_folders.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
 
 def landed_table(path: str, format: str = "parquet", columns: str = schemas.READING) -> FileTable:
@@ -94,8 +96,9 @@ def landed_table(path: str, format: str = "parquet", columns: str = schemas.READ
     return FileTable(path, f"{columns}, {schemas.LAYOUT}", format, schemas.LAYOUT_COLUMNS)
 
 
-def column_names(schema: str) -> list[str]:
-    return StructType.fromDDL(schema).fieldNames()
+@cache
+def column_names(schema: str) -> tuple[str, ...]:
+    return tuple(StructType.fromDDL(schema).fieldNames())
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

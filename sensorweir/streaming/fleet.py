@@ -1,10 +1,11 @@
 """Live tables about devices. Both are updated from their own rows and keep no readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorweir.functions.clock import shifted
+from sensorweir.functions.clock import DAY, period_number, shifted
 from sensorweir.operators import devices
+from sensorweir.operators.joins import overlapping
 from sensorweir.operators.readings import device_events, flatten_readings
 from sensorweir.session import checkpointed
 from sensorweir.sinks.batch_log import KeyedTable
@@ -35,7 +36,7 @@ class DeviceStates(LiveTable):
         if self.result.has_batch(batch.sparkSession, batch_id):
             return
         arrived = checkpointed(devices.merge_states(batch))
-        known = self.result.look_up(arrived.select("device_id"))
+        known = self.result.look_up(arrived)
         self.result.upsert(batch_id, devices.merge_states(arrived.unionByName(known)))
 
 
@@ -44,31 +45,40 @@ class MotionSessions(LiveTable):
 
     New bursts are merged with the stored sessions they could touch. A late reading can move a
     session's start or join two sessions, so those sessions are replaced rather than updated.
+    Sessions are stored with the days they reach into, so that a batch reads only its own days.
     """
 
     def __init__(self, path: str):
         self.result = KeyedTable(
             path,
-            "device_id string, session_start timestamp, session_end timestamp, events bigint",
+            "device_id string, session_start timestamp, session_end timestamp, events bigint, "
+            "first_day bigint, last_day bigint",
             keys=["device_id", "session_start"],
+            cluster_by="first_day",
         )
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.result.read(spark).drop("first_day", "last_day")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         motion = device_events(stream.where("motion_detected"))
         return motion.select("device_id", "event_ts", "motion_detected")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        since = shifted("session_start", -devices.SESSION_GAP)
+        until = shifted("session_end", devices.SESSION_GAP)
         bursts = checkpointed(devices.motion_bursts(batch))
         reach = bursts.groupBy("device_id").agg(
-            shifted(F.min("session_start"), -devices.SESSION_GAP).alias("since"),
-            shifted(F.max("session_end"), devices.SESSION_GAP).alias("until"),
+            F.min(since).alias("since"), F.max(until).alias("until")
         )
+        days = bursts.select(period_number("session_start", DAY).alias("day"))
         touched = (
-            self.result.look_up(reach.select("device_id"))
+            self.result.read(batch.sparkSession, where=overlapping(days, "first_day", "last_day"))
             .join(reach, "device_id")
             .where(F.col("session_end") >= F.col("since"))
             .where(F.col("session_start") <= F.col("until"))
-            .select(*bursts.columns)
+            .drop("since", "until")
         )
-        sessions = devices.merge_sessions(bursts.unionByName(touched))
-        self.result.upsert(batch_id, sessions, replacing=touched)
+        sessions = devices.merge_sessions(bursts.unionByName(touched.select(*bursts.columns)))
+        reached = {"first_day": period_number(since, DAY), "last_day": period_number(until, DAY)}
+        self.result.upsert(batch_id, sessions.withColumns(reached), replacing=touched)

@@ -92,7 +92,11 @@ def run_services(
 
 
 def catch_up(
-    messages: DataFrame, positions: DataFrame, table: FileTable, progress: BatchLog, spec: StreamSpec
+    messages: DataFrame,
+    positions: DataFrame,
+    table: FileTable,
+    progress: BatchLog,
+    spec: StreamSpec,
 ) -> None:
     """Land what lies beyond `positions` and earlier `progress`, then record the new positions.
 

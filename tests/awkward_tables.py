@@ -10,6 +10,7 @@ import math
 import random
 from datetime import timedelta, timezone
 
+from sensorweir.functions.payload import READING_FIELDS
 from tests.support import at, time_text
 
 TOPICS = ["topic-json", "topic-json", "topic-parq", "topic-parq", "test-topic"]
@@ -84,7 +85,7 @@ def _readings(rng):
 
 
 def _payload(rng):
-    fields = dict(zip(["device_id", "battery_level", "motion_detected", "timestamp"], _reading(rng)))
+    fields = dict(zip(READING_FIELDS, _reading(rng)))
     if rng.random() < 0.1:
         fields[rng.choice(list(fields))] = rng.choice(["55", 55.5, 3_000_000_000, "true"])
     whole = json.dumps(fields, ensure_ascii=rng.random() < 0.5).encode()
@@ -140,7 +141,8 @@ def _store_objects(rng):
                 rows.append((path, size, at(rng.randrange(3)), None))
             for logged in rng.choices([size, size + 1, str(size)], [8, 1, 1], k=rng.randrange(3)):
                 action = rng.choices(["add", "delete"], [9, 1])[0]
-                entries.append(json.dumps({"path": f"s3a://{path}", "size": logged, "action": action}))
+                entry = {"path": f"s3a://{path}", "size": logged, "action": action}
+                entries.append(json.dumps(entry))
         for log in ["9.compact", "10", ".11.tmp"]:
             text = "\n".join(["v1", *rng.sample(entries, len(entries) * 2 // 3)])
             rows.append((f"{table}/_spark_metadata/{log}", len(text), at(5), text[:-3]))
@@ -167,9 +169,9 @@ def _producer_runs(rng):
 def _setting_changes(rng):
     rates = [None, "", "5f", "7,5", "nan", "1e999", "-3", "0", ".5", " 10\n", "1e1", "+4"]
     threads = [None, "", "2.5", "04", "\t3\r\n", "-1", "0", "2147483648"]
-    times = [-7200, -100, 0, 0, 60, 150, 400, 7200]
+    times = [at(seconds) for seconds in (-7200, -100, 0, 0, 60, 150, 400, 7200)]
     return [
-        (change, rng.choice([1, 1, 2, 3]), at(rng.choice(times)), *map(rng.choice, (rates, threads)))
+        (change, *map(rng.choice, ([1, 1, 2, 3], times, rates, threads)))
         for change in rng.sample(range(100), 50)
     ]
 

@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         # Many short queries finish sooner without the optimizing compiler.
         .config(
-            "spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            "spark.driver.extraJavaOptions",
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         )
         # No result may depend on the session's zone, so it is one with an odd offset and clock
         # changes of half an hour.

@@ -38,9 +38,8 @@ def test_windows_do_not_depend_on_how_far_the_walk_is_split(spark, rows_per_walk
     }
     rows = [(key, ts) for key, times in traces.items() for ts in times]
     rng.shuffle(rows)
-    windows = chained_windows(
-        frame(spark, "key string, ts timestamp", rows), ["key"], LENGTH, {"n": F.lit(1)}, rows_per_walk
-    )
+    sends = frame(spark, "key string, ts timestamp", rows)
+    windows = chained_windows(sends, ["key"], LENGTH, {"n": F.lit(1)}, rows_per_walk)
     assert_same_rows(
         windows, [(key, *window) for key, times in traces.items() for window in one_by_one(times)]
     )

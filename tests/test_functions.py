@@ -17,6 +17,8 @@ def evaluate(spark, kind: str, inputs, *expressions) -> list[tuple]:
 VALID_TIMES = {
     "2024-01-15T12:00:00.250000Z": ("2024-01-15T12:00:00.250", 6),
     "2024-01-01T03:00:00Z": ("2024-01-01T03:00:00", 21),
+    " \f2024-01-01 03:00:00Z": ("2024-01-01T03:00:00", 21),
+    "2024-01-01T03:00:00Z\r\n": ("2024-01-01T03:00:00", 21),
     "2024-03-10T07:59:59Z": ("2024-03-10T07:59:59", 1),
     "2024-03-10T08:00:00Z": ("2024-03-10T08:00:00", 3),
     "2024-11-03T06:30:00Z": ("2024-11-03T06:30:00", 1),
@@ -126,14 +128,14 @@ def test_numbers_are_parsed_strictly(spark):
         "2147483648": (2147483648.0, None),
         **dict.fromkeys(["5f", "7,5", "nan", "inf", "1e999", "0x10", ".", "", None], (None, None)),
     }
-    parsed = evaluate(spark, "string", cases, numbers.parse_decimal("x"), numbers.parse_integer("x"))
-    assert parsed == list(cases.values())
+    parsers = numbers.parse_decimal("x"), numbers.parse_integer("x")
+    assert evaluate(spark, "string", cases, *parsers) == list(cases.values())
 
 
 def test_integer_division_is_exact_for_negative_and_large_numbers(spark):
     inputs = [-11, -10, -1, 0, 9, 10, 2**62 + 1]
-    results = evaluate(spark, "bigint", inputs, numbers.floor_div("x", 10), numbers.ceil_div("x", 10))
-    assert results == [(x // 10, -(-x // 10)) for x in inputs]
+    quotients = numbers.floor_div("x", 10), numbers.ceil_div("x", 10)
+    assert evaluate(spark, "bigint", inputs, *quotients) == [(x // 10, -(-x // 10)) for x in inputs]
 
 
 def test_decimal_ratio_takes_exact_halves_up(spark):

@@ -33,7 +33,8 @@ def expected_steps(run_seconds):
     for run, counts in runs.items():
         seconds = sorted(counts)
         breaks = [(a, b) for a, b in zip(seconds, seconds[1:]) if b - a - 1 > 60]
-        firsts, lasts = [seconds[0], *(b for _, b in breaks)], [*(a for a, _ in breaks), seconds[-1]]
+        firsts = [seconds[0], *(b for _, b in breaks)]
+        lasts = [*(a for a, _ in breaks), seconds[-1]]
         for first, last in zip(firsts, lasts):
             for segment in split(first, [counts[second] for second in range(first, last + 1)]):
                 yield run, *segment

@@ -19,7 +19,7 @@ def data_dir(request, spark, sample_dir, tmp_path_factory):
     if request.param == "sample":
         return sample_dir
     tables = awkward_tables.build(seed=3)
-    # One topic just has enough hours of the day and a fit that dips below zero; one is an hour short.
+    # One topic has just enough hours and a fit that dips below zero; the other is an hour short.
     for topic, hours in [("spiky", [*range(12), 24, *[5] * 90]), ("short", [*range(11), 24])]:
         tables["messages"] += [message(hour * 3600 + n, topic) for n, hour in enumerate(hours)]
     return write_tables(tmp_path_factory.mktemp("awkward"), **tables)
@@ -39,14 +39,12 @@ def test_throughput_model_is_the_ridge_fit(spark, data_dir):
     centred = features - features.mean(axis=0)
     weights = np.linalg.solve(centred.T @ centred + np.eye(6), centred.T @ labels)
     predictions = labels.mean() + centred @ weights
-    assert_same_rows(
-        producers.fit_throughput_model(spark, data_dir),
-        [
-            (int(run), int(own.sum()), math.exp(labels[own].mean()), math.exp(predictions[own].mean()))
-            for run in set(runs)
-            for own in [runs == run]
-        ],
-    )
+    expected = []
+    for run in set(runs):
+        own = runs == run
+        rates = math.exp(labels[own].mean()), math.exp(predictions[own].mean())
+        expected.append((int(run), int(own.sum()), *rates))
+    assert_same_rows(producers.fit_throughput_model(spark, data_dir), expected)
 
 
 def test_topic_forecast_is_the_least_squares_fit(spark, data_dir):

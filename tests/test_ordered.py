@@ -39,7 +39,8 @@ def ordering(request, spark):
 
 def test_next_and_previous(rows, ordering):
     both = ordered.with_previous(ordered.with_next(rows, ordering, a="value"), ordering, b="ts")
-    assert_same_rows(both, rows.select("*", F.lead("value").over(plain()), F.lag("ts").over(plain())))
+    expected = rows.select("*", F.lead("value").over(plain()), F.lag("ts").over(plain()))
+    assert_same_rows(both, expected)
 
 
 def test_running_aggregate(rows, ordering):

@@ -34,7 +34,7 @@ def from_all_pairs(names):
 
 def mixed_names():
     rng = random.Random(4)
-    families = {f"app_{rng.randrange(130)}_{kind}" for kind in ["in_total", "lag"] for _ in range(45)}
+    families = {f"app_{rng.randrange(130)}_{kind}" for kind in ["in_total", "lag"] * 45}
     scrambled = {"".join(rng.choices("ab_é𝄞", k=rng.randrange(9))) for _ in range(50)}
     return families | scrambled | {"", "up", "UP", "_", "a\0b"}
 
