@@ -15,7 +15,7 @@ from sensorweir.functions.columns import ColumnOrName, as_column, matches_wholly
 MAX_OFFSET = 18 * HOUR
 
 # The cast that follows checks the calendar, the clock and the size of the offset.
-_SHAPE = r"\s*\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?)?\s*"
+_SHAPE = r"\s*(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?)?\s*"
 _DATE_LENGTH = len("YYYY-MM-DD")
 _OFFSET_LENGTH = len("+HH:MM")
 

@@ -47,11 +47,16 @@ def overlapping(values: DataFrame, first: str, last: str) -> Column:
 
     It names the values if they are few, and their whole range otherwise.
     """
-    (column,) = values.columns
-    ranges = [(v, v) for (v,) in values.dropna().distinct().take(_LISTED_VALUES_LIMIT + 1)]
+    ((column, kind),) = values.dtypes
+    # Values come back as text, since Python cannot represent all of Spark's dates.
+    distinct = values.dropna().distinct().select(F.col(column).cast("string"))
+    ranges = [(value, value) for (value,) in distinct.take(_LISTED_VALUES_LIMIT + 1)]
     if len(ranges) > _LISTED_VALUES_LIMIT:
-        ranges = [values.agg(F.min(column), F.max(column)).first()]
-    overlaps = [(F.col(first) <= high) & (F.col(last) >= low) for low, high in ranges]
+        ranges = [values.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()]
+    overlaps = [
+        (F.col(first) <= F.lit(high).cast(kind)) & (F.col(last) >= F.lit(low).cast(kind))
+        for low, high in ranges
+    ]
     return reduce(or_, overlaps, F.lit(False))
 
 

@@ -3,13 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sensorweir import filesystem
-from sensorweir.functions.numbers import floor_div
 from sensorweir.sinks.commit_log import CommitLog, new_folder_name
 from sensorweir.sources.tables import stream_parquet
 
@@ -36,10 +35,8 @@ class Feed:
         commits = CommitLog(folder)
         if commits.last_id(spark) is None:
             rows = table.withColumn("_row", F.col("_metadata.row_index"))
-            longest_file = rows.agg(F.max("_row") + 1).first()[0] or 1
-            instalment = floor_div(F.col("_row") * instalments, longest_file)
             name = new_folder_name("waiting")
-            cut = rows.withColumn("instalment", instalment).drop("_row")
+            cut = rows.withColumn("instalment", _instalment(rows, instalments)).drop("_row")
             cut.write.partitionBy("instalment").parquet(f"{folder}/{name}")
             commits.commit(spark, 0, name)
         return cls(spark, table.schema, f"{folder}/{commits.latest(spark)}", f"{folder}/inbox")
@@ -69,3 +66,10 @@ def replay(
     for instalment in range(instalments):
         feed.deliver(instalment)
         start(feed.stream()).awaitTermination()
+
+
+def _instalment(rows: DataFrame, instalments: int) -> Column:
+    """Number each row by its `_row`, so that the instalments are about equally large."""
+    shares = [number / instalments for number in range(1, instalments)]
+    cuts = rows.agg(F.percentile_approx("_row", shares, 100)).first()[0] if shares else None
+    return sum(((F.col("_row") > cut).cast("int") for cut in cuts or []), F.lit(0))

@@ -39,10 +39,6 @@ class _AlertTable(LiveTable):
         )
         self.result = KeyedTable(f"{path}/alerts", alert_schema, [*self.keys, self.start_column])
 
-    @abstractmethod
-    def condense(self, observations: DataFrame) -> DataFrame:
-        """One observation per key and instant."""
-
     @abstractmethod
     def detect(self, observations: DataFrame) -> DataFrame:
         """The alerts in observations that may repeat an instant."""
@@ -50,7 +46,7 @@ class _AlertTable(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         hour = period_number(self.observed_at, HOUR)
-        self.observations.append(batch_id, self.condense(batch).withColumn("hour", hour))
+        self.observations.append(batch_id, batch.withColumn("hour", hour))
 
         stored = self.result.read(spark)
         rewind = checkpointed(self._rewind(self.observations.read_batch(spark, batch_id), stored))
@@ -96,9 +92,6 @@ class BatteryAlerts(_AlertTable):
         readings = flatten_readings(stream).where(F.col("battery_level").between(0, FULL_BATTERY))
         return device_events(readings).select("device_id", "event_ts", "battery_level")
 
-    def condense(self, observations: DataFrame) -> DataFrame:
-        return devices.lowest_levels(observations)
-
     def detect(self, observations: DataFrame) -> DataFrame:
         return devices.battery_alerts(observations)
 
@@ -124,8 +117,5 @@ class GaugeAlerts(_AlertTable):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return series.finite_samples(series.select_metrics(stream, self.metric)).drop("metric")
 
-    def condense(self, observations: DataFrame) -> DataFrame:
-        return series.greatest_per_instant(observations)
-
     def detect(self, observations: DataFrame) -> DataFrame:
-        return threshold_alerts(self.condense(observations), self.rule)
+        return threshold_alerts(series.greatest_per_instant(observations), self.rule)

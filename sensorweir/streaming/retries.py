@@ -8,7 +8,7 @@ runs that have ended cost nothing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorweir.operators.joins import join_on
+from sensorweir.operators.joins import covering
 from sensorweir.operators.sends import MESSAGE, failure_outcomes
 from sensorweir.sinks.batch_log import BatchLog, KeyedTable
 from sensorweir.streaming.live_table import LiveTable
@@ -32,10 +32,16 @@ class DistinctMessages(LiveTable):
         return stream.select(*MESSAGE, "topic", "ts", "is_error")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earliest = F.min(F.struct("ts", "topic", "is_error")).alias("attempt")
-        messages = batch.groupBy(*MESSAGE).agg(earliest).select(*MESSAGE, "attempt.*")
-        known = self.result.read_near(batch).select(*MESSAGE)
-        self.result.append(batch_id, join_on(messages, known, MESSAGE, "left_anti"))
+        known = self.result.read_near(batch).select(*MESSAGE, F.lit(True).alias("known"))
+        messages = (
+            batch.unionByName(known, allowMissingColumns=True)
+            .groupBy(*MESSAGE)
+            .agg(
+                F.min(F.struct("ts", "topic", "is_error")).alias("earliest"),
+                (F.count("known") == 0).alias("is_new"),
+            )
+        )
+        self.result.append(batch_id, messages.where("is_new").select(*MESSAGE, "earliest.*"))
 
 
 class FailedSends(LiveTable):
@@ -49,13 +55,15 @@ class FailedSends(LiveTable):
             f"{path}/outcomes",
             f"{_MESSAGE}, failed_at timestamp, recovered_at timestamp, lost boolean",
             keys=MESSAGE,
+            cluster_by="run_id",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("is_error").isNotNull()).select(*MESSAGE, "ts", "is_error")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         self.attempts.append(batch_id, batch.distinct())
-        fresh = self.attempts.read_batch(batch.sparkSession, batch_id).select(*MESSAGE)
-        history = join_on(self.attempts.read_near(fresh), fresh, MESSAGE, "left_semi")
-        self.result.upsert(batch_id, failure_outcomes(history))
+        same_runs = covering(self.attempts.read_batch(spark, batch_id), "run_id")
+        outcomes = failure_outcomes(self.attempts.read(spark).where(same_runs))
+        self.result.upsert(batch_id, outcomes.exceptAll(self.result.read(spark, where=same_runs)))

@@ -36,12 +36,9 @@ class MetricRollups(LiveTable):
         return series.finite_samples(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        points = series.greatest_per_instant(batch)
-        self.points.append(batch_id, points.withColumn("minute", period_number("ts", MINUTE)))
-
-        series_minute = [*series.SERIES, "minute"]
-        touched = self.points.read_batch(batch.sparkSession, batch_id).select(*series_minute)
-        history = join_on(
-            self.points.read_near(touched), touched.distinct(), series_minute, "left_semi"
-        )
-        self.result.upsert(batch_id, series.minute_rollups(series.greatest_per_instant(history)))
+        self.points.append(batch_id, batch.withColumn("minute", period_number("ts", MINUTE)))
+        fresh = self.points.read_batch(batch.sparkSession, batch_id)
+        rollups = series.minute_rollups(series.greatest_per_instant(self.points.read_near(fresh)))
+        # For a batch that is small enough to broadcast, Spark moves this join down to the scan.
+        touched = fresh.select(*series.SERIES, "minute").distinct()
+        self.result.upsert(batch_id, join_on(rollups, touched, touched.columns, "left_semi"))

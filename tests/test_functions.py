@@ -40,6 +40,7 @@ INVALID_TIMES = [
     "2024",
     "2024-1-5",
     "2023-02-29",
+    "0000-01-01",
     "2024-13-41T22:50:00Z",
     "2024-11-03T24:00:00Z",
     "2024-11-03T23:60:00Z",

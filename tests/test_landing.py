@@ -72,6 +72,13 @@ def test_a_rerun_adds_only_new_messages(spark, topic, tmp_path, job, name):
     assert landed() == 3
 
 
+def test_a_topic_stored_in_one_stretch_is_still_cut_into_instalments(spark, topic, tmp_path):
+    rows = [message(offset, "topic-json") for offset in range(50)] + [*map(message, range(4))]
+    add_file(topic, "messages", rows)
+    assert jobs.resume_landing(spark, str(tmp_path), f"{tmp_path}/out").count() == 4
+    assert landed_table(f"{tmp_path}/out/resumed").last_batch(spark) == 1
+
+
 def test_files_of_an_unfinished_batch_are_not_read(spark, topic, tmp_path):
     add_file(topic, "messages", [message(0)])
     table = landed_table(str(tmp_path / "table"))

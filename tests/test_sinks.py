@@ -114,6 +114,19 @@ def test_running_a_job_again_leaves_the_same_rows(spark, few_rows, tmp_path, job
     assert rows_of(job(spark, few_rows, str(tmp_path))) == first
 
 
+def test_readings_from_the_ends_of_the_calendar_are_kept(spark, tmp_path):
+    times = ["0001-01-01T00:00:00+18:00", "1582-10-10", "9999-12-31T23:59:59-18:00"]
+    data_dir = write_tables(
+        tmp_path,
+        readings=[("iot_device_1", 1, None, text) for text in times],
+        messages=[message(offset, timestamp=text) for offset, text in enumerate(times)],
+    )
+    landed = maintenance.backfill_partitioned_readings(spark, data_dir)
+    assert rows_of(landed.select("date")) == [(date.fromisoformat(text[:10]),) for text in times]
+    merged = maintenance.merge_new_readings(spark, data_dir)
+    assert rows_of(merged.select("source")) == [("archive",)] * 3
+
+
 def test_statistics_files_have_a_header_and_fixed_decimals(spark, few_rows, tmp_path):
     result = producers.producer_stats_csv(spark, few_rows, str(tmp_path))
     assert rows_of(result.select("topic").distinct()) == [("",)]
