@@ -15,7 +15,7 @@ from sensorweir.session import build_session, job_folder
 from sensorweir.sinks.object_store import ObjectStore
 from sensorweir.sources.tables import read_archive
 from sensorweir.sources.topics import FolderTopics, KafkaTopics, Subscription, Topics
-from sensorweir.streaming import landing
+from sensorweir.streaming import landing, publishing
 from sensorweir.streaming.control import AVAILABLE_NOW, StreamSpec
 
 Job = Callable[..., DataFrame]
@@ -76,12 +76,18 @@ def _tail(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish archived or random readings to a topic."""
+    topics = _topics(args)
+    settings = ProducerSettings(args.acks, args.compression, args.idempotence)
+    if args.per_second:
+        load = publishing.steady_load(spark, args.per_second, args.seed)
+        spec = StreamSpec(f"{args.topic}_load", job_folder(spark, None), "1 second")
+        publishing.publish_stream(load, topics, args.topic, settings, spec).awaitTermination()
+        return
     if args.data:
         rows = read_archive(spark, args.data)
     else:
         rows = readings.synthetic_readings(spark, args.random, seed=args.seed)
-    settings = ProducerSettings(args.acks, args.compression, args.idempotence)
-    _topics(args).publish(readings.encode_readings(rows), args.topic, settings)
+    topics.publish(readings.encode_readings(rows), args.topic, settings)
 
 
 def _topics(args: argparse.Namespace) -> Topics:
@@ -140,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     rows = publish.add_mutually_exclusive_group(required=True)
     rows.add_argument("--data", help="folder that holds the readings table")
     rows.add_argument("--random", type=int, metavar="COUNT", help="make up this many readings")
+    rows.add_argument("--per-second", type=int, help="make up readings at this rate until stopped")
     defaults = ProducerSettings()
     publish.add_argument("--seed", type=int, default=0)
     publish.add_argument("--topic", default=JSON_TOPIC)

@@ -18,6 +18,8 @@ from sensorweir.functions.timetext import (
     iso_timestamp,
 )
 
+FLEET_SIZE = 50
+
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Each message's `key` and `value` as unparsed text, and its record time as `timestamp`."""
@@ -89,29 +91,35 @@ def in_time_range(landed: DataFrame, start: datetime, end: datetime) -> DataFram
 def synthetic_readings(
     spark: SparkSession,
     count: int,
-    devices: int = 50,
+    devices: int = FLEET_SIZE,
     seed: int = 0,
     start: datetime = datetime(2024, 1, 1, tzinfo=timezone.utc),
     spacing: timedelta = timedelta(milliseconds=200),
 ) -> DataFrame:
-    """`count` random readings in time order, one in each `spacing` from `start`.
+    """`count` random readings in time order, one in each `spacing` from `start`."""
+    slot = micros(spacing)
+    instant = F.unix_micros(F.lit(start)) + F.col("row_id") * slot + _draw(seed, "ts", 0, slot - 1)
+    slots = spark.range(count).toDF("row_id").withColumn("ts", F.timestamp_micros(instant))
+    return random_readings(slots, devices, seed)
+
+
+def random_readings(slots: DataFrame, devices: int = FLEET_SIZE, seed: int = 0) -> DataFrame:
+    """A random reading for each `row_id` and `ts`.
 
     Every draw is a hash of seed, row and field, so the rows do not depend on how the work is
     split or on which tasks are retried.
     """
-
-    def draw(field: str, lowest: int, highest: int) -> Column:
-        noise = F.xxhash64(F.lit(seed), F.lit(field), "row_id")
-        return F.pmod(noise, F.lit(highest - lowest + 1)) + lowest
-
-    slot = micros(spacing)
-    instant = F.unix_micros(F.lit(start)) + F.col("row_id") * slot + draw("timestamp", 0, slot - 1)
-    device = F.concat(F.lit(DEVICE_PREFIX), draw("device_id", 1, devices).cast("string"))
-    rows = spark.range(count).toDF("row_id")
-    return rows.select(
+    device = _draw(seed, "device_id", 1, devices)
+    level = _draw(seed, "battery_level", LOWEST_BATTERY, FULL_BATTERY)
+    return slots.select(
         "row_id",
-        device.alias("device_id"),
-        draw("battery_level", LOWEST_BATTERY, FULL_BATTERY).cast("int").alias("battery_level"),
-        (draw("motion_detected", 0, 1) == 1).alias("motion_detected"),
-        iso_timestamp(F.timestamp_micros(instant)).alias("timestamp"),
+        F.concat(F.lit(DEVICE_PREFIX), device.cast("string")).alias("device_id"),
+        level.cast("int").alias("battery_level"),
+        (_draw(seed, "motion_detected", 0, 1) == 1).alias("motion_detected"),
+        iso_timestamp("ts").alias("timestamp"),
     )
+
+
+def _draw(seed: int, field: str, lowest: int, highest: int) -> Column:
+    noise = F.xxhash64(F.lit(seed), F.lit(field), "row_id")
+    return F.pmod(noise, F.lit(highest - lowest + 1)) + lowest

@@ -6,6 +6,7 @@ replayed after a restart changes nothing. Writing costs as much as the batch, no
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,7 +62,7 @@ class BatchLog:
         entry = {"folder": self._write(rows, f"batch-{batch_id}"), "batches": 1}
         self._commits.commit(spark, batch_id, [*entries, entry])
 
-    @property
+    @cached_property
     def _commits(self) -> CommitLog:
         return CommitLog(self.path)
 

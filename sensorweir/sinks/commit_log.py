@@ -6,7 +6,6 @@ write leaves a folder that no commit mentions, so nothing is ever overwritten or
 
 import json
 import uuid
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -14,18 +13,23 @@ from pyspark.sql import SparkSession
 from sensorweir import filesystem
 
 
-@dataclass(frozen=True)
 class CommitLog:
-    """The commits of the table at `table_path`, which has one writer at a time."""
+    """The consecutively numbered commits of a table that has one writer at a time."""
 
-    table_path: str
-
-    @property
-    def folder(self) -> str:
-        return f"{self.table_path}/_commits"
+    def __init__(self, table_path: str):
+        self.folder = f"{table_path}/_commits"
+        self._last_seen: int | None = None
 
     def last_id(self, spark: SparkSession) -> int | None:
-        return filesystem.highest_number(spark, self.folder)
+        """The newest commit. The folder is listed once; later calls only look for newer ones."""
+        if self._last_seen is None:
+            self._last_seen = filesystem.highest_number(spark, self.folder)
+            return self._last_seen
+        newest = self._last_seen
+        while filesystem.exists(spark, f"{self.folder}/{newest + 1}"):
+            newest += 1
+        self._last_seen = newest
+        return newest
 
     def read(self, spark: SparkSession, commit_id: int) -> Any:
         return json.loads(filesystem.read_text(spark, f"{self.folder}/{commit_id}"))

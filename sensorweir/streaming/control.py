@@ -16,7 +16,7 @@ _POLL_SECONDS = 1
 
 
 class CheckpointMismatchError(RuntimeError):
-    """A table holds batches that the checkpoint of its query knows nothing about."""
+    """A table and the checkpoint of its query disagree about the batches written so far."""
 
 
 class StreamedTable(Protocol):
@@ -44,19 +44,24 @@ class StreamSpec:
         return writer.trigger(processingTime=self.trigger).start()
 
     def require_continues(self, spark: SparkSession, table: StreamedTable) -> None:
-        """Refuse a checkpoint that is empty or behind the table.
+        """Refuse a checkpoint and a table that do not belong together.
 
-        Sinks skip the batch ids they have already committed. A query that counted from an earlier
-        id would have its first batches dropped without a word.
+        Sinks skip the batch ids they have already committed, so with an empty or outdated
+        checkpoint new batches would be dropped without a word. With a checkpoint that is ahead,
+        the table would lack the batches in between.
         """
-        committed = table.last_batch(spark)
-        if committed is None or committed < 0:
-            return
-        planned = filesystem.highest_number(spark, f"{self.checkpoint}/offsets")
-        if planned is None or planned < committed:
+        written, planned, finished = (
+            -1 if batch_id is None else batch_id
+            for batch_id in (
+                table.last_batch(spark),
+                filesystem.highest_number(spark, f"{self.checkpoint}/offsets"),
+                filesystem.highest_number(spark, f"{self.checkpoint}/commits"),
+            )
+        )
+        if not finished <= written <= planned:
             raise CheckpointMismatchError(
-                f"{table.path} has committed batch {committed}, which {self.checkpoint} does not "
-                "know; restore the checkpoint or write to a new table"
+                f"{table.path} holds {written + 1} batches, but {self.checkpoint} has finished "
+                f"{finished + 1}; restore the one that is behind, or start both afresh"
             )
 
 

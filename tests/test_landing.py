@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from sensorweir import schemas
 from sensorweir.plans import landing as jobs
+from sensorweir.plans.maintenance import compact_landed_table
 from sensorweir.sinks.batch_log import BatchLog
 from sensorweir.sinks.file_table import landed_table
 from sensorweir.sources.topics import FolderTopics, Subscription
@@ -89,17 +90,29 @@ def test_files_of_an_unfinished_batch_are_not_read(spark, topic, tmp_path):
     assert rows_of(table.read(spark).select("device_id")) == [("iot_device_1",)]
 
 
-def test_an_empty_checkpoint_is_refused_for_a_table_with_batches(spark, topic, tmp_path):
+def test_a_streamed_table_is_written_only_with_its_own_checkpoint(spark, topic, tmp_path):
     add_file(topic, "messages", [message(0)])
     table = landed_table(str(tmp_path / "table"))
     first, second = (StreamSpec("landing", str(tmp_path / name)) for name in ("kept", "lost"))
     landing.land_readings(follow(spark, topic), table, first).awaitTermination()
     with pytest.raises(CheckpointMismatchError):
         landing.land_readings(follow(spark, topic), table, second)
+    with pytest.raises(CheckpointMismatchError):
+        landing.land_readings(follow(spark, topic), landed_table(f"{tmp_path}/other"), first)
     with pytest.raises(ValueError, match="belongs to a stream"):
         table.replace_folders(table.read(spark))
 
 
+def test_jobs_write_to_any_hadoop_file_system(spark, topic, tmp_path):
+    (tmp_path / "bucket").mkdir()
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.store.link./bucket", (tmp_path / "bucket").as_uri())
+    add_file(topic, "messages", [message(0), message(1), message(2), message(3, "topic-json")])
+    out = "viewfs://store/bucket/out"
+    assert jobs.run_landing_services(spark, str(tmp_path), out).count() == 2
+    assert rows_of(compact_landed_table(spark, str(tmp_path), out))[0][2:] == (3, 150, 3, 1)
+
+
 def test_services_run_at_once_under_their_names(spark, topic, tmp_path, monkeypatch):
     names = []
 

@@ -5,11 +5,13 @@ from pyspark.sql.types import StructType
 
 from sensorweir import schemas
 from sensorweir.deployment import ProducerSettings
+from sensorweir.functions.payload import rejection_reason
 from sensorweir.operators import readings
 from sensorweir.sinks.file_table import FileTable
 from sensorweir.sinks.object_store import ObjectStore, endpoint_of
 from sensorweir.sources.topics import FolderTopics, KafkaTopics, Subscription, from_kafka_records
 from sensorweir.streaming.control import StreamSpec, append_to
+from sensorweir.streaming.publishing import publish_stream, steady_load
 from tests.support import add_file, assert_same_rows, frame, message, rows_of
 
 BROKER = KafkaTopics("broker.example:9092")
@@ -61,6 +63,19 @@ def test_published_readings_come_back_unchanged_at_unique_offsets(spark, tmp_pat
     assert published.select("msg_partition", "msg_offset").distinct().count() == 200
 
 
+def test_a_steady_load_publishes_sound_readings(spark, tmp_path):
+    topics = FolderTopics(str(tmp_path / "topics"))
+    spec = StreamSpec("load", str(tmp_path / "checkpoint"), "1 second")
+    query = publish_stream(steady_load(spark, 20), topics, "a", ProducerSettings(), spec)
+    try:
+        while not any(progress.numInputRows for progress in query.recentProgress):
+            query.awaitTermination(1)
+    finally:
+        query.stop()
+    published = readings.flatten_readings(topics.read(spark))
+    assert rows_of(published.select(rejection_reason()).distinct()) == [(None,)]
+
+
 def test_a_latest_subscription_skips_history_and_misses_nothing_later(spark, tmp_path):
     folder = tmp_path / "topics"
     table = FileTable(str(tmp_path / "table"), "msg_partition int, msg_offset bigint")
