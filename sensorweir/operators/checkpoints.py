@@ -26,6 +26,17 @@ _BATCH = ["checkpoint", "batch_id"]
 _BATCHES_PER_CHUNK = 1 << 12
 
 
+def log_files(listing: DataFrame, log: str) -> DataFrame:
+    """The numbered files in each checkpoint's `offsets` or `commits` folder."""
+    path = rf"(?s)(.+)/{log}/(0|[1-9][0-9]{{0,17}})"
+    return listing.where(matches_wholly("file_path", path)).select(
+        F.regexp_extract("file_path", whole(path), 1).alias("checkpoint"),
+        F.regexp_extract("file_path", whole(path), 2).try_cast("bigint").alias("batch_id"),
+        "modified_at",
+        "file_text",
+    )
+
+
 def batch_files(listing: DataFrame) -> DataFrame:
     """One row per batch file. `batch_ts` and the array `positions` are null if it is unreadable."""
     lines = F.split("file_text", "\n", 4)
@@ -36,7 +47,7 @@ def batch_files(listing: DataFrame) -> DataFrame:
         F.timestamp_micros(F.try_multiply(header.batchTimestampMs, F.lit(1000))).alias("batch_ts"),
         _as_positions(offsets).alias("positions"),
     )
-    parsed = _log_entries(listing, "offsets").withColumn("content", evaluated_once(content))
+    parsed = log_files(listing, "offsets").withColumn("content", evaluated_once(content))
     readable = (
         (F.col("content.version") == "v1")
         & F.col("content.batch_ts").isNotNull()
@@ -56,7 +67,7 @@ def latest_batches(listing: DataFrame, count: int = 2) -> DataFrame:
     """The newest batch files of each checkpoint, readable or not."""
     newest_first = [F.desc("modified_at"), F.desc("batch_id")]
     newest = top_rows(batch_files(listing), ["checkpoint"], newest_first, count, "recency")
-    commits = _log_entries(listing, "commits").select(*_BATCH, F.lit(True).alias("committed"))
+    commits = log_files(listing, "commits").select(*_BATCH, F.lit(True).alias("committed"))
     offset_total = F.aggregate(
         "positions", F.lit(0).cast("bigint"), lambda total, p: F.try_add(total, p.next_offset)
     )
@@ -73,7 +84,7 @@ def latest_batches(listing: DataFrame, count: int = 2) -> DataFrame:
 
 def committed_positions(listing: DataFrame) -> DataFrame:
     """How far any consumer has safely read each partition."""
-    committed = batch_files(listing).join(_log_entries(listing, "commits"), _BATCH, "left_semi")
+    committed = batch_files(listing).join(log_files(listing, "commits"), _BATCH, "left_semi")
     return furthest(committed.select(F.inline("positions")))
 
 
@@ -134,7 +145,7 @@ def batch_progress(listing: DataFrame) -> DataFrame:
     steps, ranges = _steps_and_ranges(listing)
     advance = F.greatest(F.col("range_end") - F.col("range_start"), F.lit(0))
     inputs = ranges.groupBy(*_BATCH).agg(F.sum(advance).alias("offsets"))
-    commits = _log_entries(listing, "commits").withColumnRenamed("modified_at", "done_at")
+    commits = log_files(listing, "commits").withColumnRenamed("modified_at", "done_at")
     duration = seconds_between("batch_ts", "done_at")
     return (
         steps.join(inputs, _BATCH, "left")
@@ -175,16 +186,6 @@ def _per_second(amount: str, seconds: Column) -> Column:
     return F.when(seconds > 0, F.try_divide(amount, seconds))
 
 
-def _log_entries(listing: DataFrame, log: str) -> DataFrame:
-    path = rf"(?s)(.+)/{log}/(0|[1-9][0-9]{{0,17}})"
-    return listing.where(matches_wholly("file_path", path)).select(
-        F.regexp_extract("file_path", whole(path), 1).alias("checkpoint"),
-        F.regexp_extract("file_path", whole(path), 2).try_cast("bigint").alias("batch_id"),
-        "modified_at",
-        "file_text",
-    )
-
-
 def _readable_batches(listing: DataFrame) -> DataFrame:
     return batch_files(listing).where(F.col("batch_ts").isNotNull())
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from sensorweir.functions.clock import minute_start
 from sensorweir.functions.columns import matches_wholly
-from sensorweir.functions.labels import label
 from sensorweir.operators.ordered import so_far, with_neighbour_within
 from sensorweir.operators.series import LOOKBACK, identity_of, series_points, with_target_labels
 
@@ -46,11 +45,18 @@ def ends_with_word(*words: str) -> Column:
     return found
 
 
-def counter_rates(samples: DataFrame, targets: DataFrame, by: str = "job") -> DataFrame:
+def metric_increases(samples: DataFrame) -> DataFrame:
+    """The increases of all series, with the bucket label `le` as a column.
+
+    The functions below pick their metrics from these, and Spark moves that choice to the scan.
+    """
+    return increases(series_points(samples, ["le"]))
+
+
+def counter_rates(grown: DataFrame, targets: DataFrame, by: str = "job") -> DataFrame:
     """The increase and rate of every counter per minute, summed by a label of the targets."""
-    counters = samples.where(ends_with_word("count", "total"))
     per_target = (
-        increases(series_points(counters))
+        grown.where(ends_with_word("count", "total"))
         .groupBy("target_id", "metric", "minute_start")
         .agg(F.sum("increase").alias("increase"), F.count_if("reset").alias("resets"))
     )
@@ -62,12 +68,12 @@ def counter_rates(samples: DataFrame, targets: DataFrame, by: str = "job") -> Da
     )
 
 
-def summary_means(samples: DataFrame, by: Sequence[str] = ("target_id",)) -> DataFrame:
+def summary_means(grown: DataFrame, by: Sequence[str] = ("target_id",)) -> DataFrame:
     """The mean observation per minute: the increase of `<base>_sum` over that of `<base>_count`."""
     is_sum, is_count = F.col("metric").endswith("_sum"), F.col("metric").endswith("_count")
     base = F.regexp_replace("metric", r"_(sum|count)\z", "").alias("base")
     totals = (
-        increases(series_points(samples.where(is_sum | is_count)))
+        grown.where(is_sum | is_count)
         .groupBy(base, *by, "minute_start")
         .agg(
             F.sum(F.when(is_sum, F.col("increase"))).alias("sum_increase"),
@@ -78,13 +84,10 @@ def summary_means(samples: DataFrame, by: Sequence[str] = ("target_id",)) -> Dat
     return observed.withColumn("mean", F.try_divide("sum_increase", "count_increase"))
 
 
-def bucket_totals(samples: DataFrame) -> DataFrame:
+def bucket_totals(grown: DataFrame) -> DataFrame:
     """Observations per histogram, minute and upper bound `le`, over all targets and labels."""
-    buckets = samples.where(
-        F.col("metric").endswith("_bucket") & matches_wholly(label("le"), _BOUND)
-    )
     totals = (
-        increases(series_points(buckets, ["le"]))
+        grown.where(F.col("metric").endswith("_bucket") & matches_wholly("le", _BOUND))
         .groupBy("metric", "minute_start", "le")
         .agg(F.sum("increase").alias("total"))
     )

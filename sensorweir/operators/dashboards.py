@@ -10,6 +10,7 @@ from sensorweir.deployment import ERROR_RATE, MESSAGE_RATE
 from sensorweir.functions.clock import MINUTE, minute_start, shifted
 from sensorweir.functions.labels import label
 from sensorweir.operators import counters
+from sensorweir.operators.ordered import latest_time
 from sensorweir.operators.series import (
     LOOKBACK,
     SERIES,
@@ -19,6 +20,7 @@ from sensorweir.operators.series import (
     series_points,
     sum_by,
 )
+from sensorweir.session import checkpointed
 
 
 def tuning_panels(samples: DataFrame, topic: str, period: timedelta = 15 * MINUTE) -> DataFrame:
@@ -28,8 +30,7 @@ def tuning_panels(samples: DataFrame, topic: str, period: timedelta = 15 * MINUT
     The period ends at the latest sample. That time is looked up first, so that it reaches the
     scan as a constant and older files are skipped.
     """
-    latest = samples.agg(F.unix_micros(F.max("ts"))).first()[0]
-    now = F.timestamp_micros(F.lit(latest).cast("bigint"))
+    now = latest_time(samples, "ts")
     is_rate = F.col("metric") == MESSAGE_RATE
     needed = select_metrics(samples, MESSAGE_RATE, ERROR_RATE).where(
         (F.col("ts") > shifted(now, -period - LOOKBACK)) & (is_rate | (label("topic") == topic))
@@ -79,9 +80,13 @@ def metric_previews(samples: DataFrame) -> DataFrame:
         return rows.groupBy("metric", "minute_start").agg(value.alias("value"))
 
     statuses = finite_samples(samples.where(kind == "status")).select("*", minute_start())
-    increases = counters.increases(series_points(samples.where(kind == "rate")))
-    means = counters.summary_means(samples, by=())
-    medians = counters.histogram_percentiles(counters.bucket_totals(samples), [50])
+    grown = checkpointed(
+        counters.metric_increases(samples.where(kind.isin("rate", "mean", "median")))
+        .groupBy("metric", "minute_start", "le")
+        .agg(F.sum("increase").alias("increase"))
+    )
+    means = counters.summary_means(grown, by=())
+    medians = counters.histogram_percentiles(counters.bucket_totals(grown), [50])
     series_means = (
         series_points(samples.where(kind == "average"))
         .groupBy(*SERIES, minute_start())
@@ -90,7 +95,7 @@ def metric_previews(samples: DataFrame) -> DataFrame:
     curves = [
         samples.select("metric", minute_start(), F.lit(None).cast("double").alias("value")),
         curve(statuses, F.min("value")),
-        curve(increases, F.sum("increase") / counters.SECONDS_PER_MINUTE),
+        curve(grown.where(kind == "rate"), F.sum("increase") / counters.SECONDS_PER_MINUTE),
         means.select(F.concat("base", F.lit("_sum")), "minute_start", "mean"),
         medians.select("metric", "minute_start", "p50"),
         curve(series_means, F.avg("value")),

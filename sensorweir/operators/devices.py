@@ -23,6 +23,7 @@ from sensorweir.functions.numbers import floor_div
 from sensorweir.operators.ordered import (
     Ordering,
     before,
+    latest_time,
     runs,
     so_far,
     with_next,
@@ -30,6 +31,7 @@ from sensorweir.operators.ordered import (
     with_previous,
 )
 from sensorweir.operators.readings import device_events
+from sensorweir.session import checkpointed
 
 SESSION_GAP = timedelta(minutes=5)
 PROFILE_HOURS = 6
@@ -65,8 +67,8 @@ def daily_summary(readings: DataFrame, zone: str = SITE_ZONE) -> DataFrame:
 
 def silences(events: DataFrame, longer_than: timedelta = 6 * HOUR) -> DataFrame:
     """Long pauses of each device. One that has not ended lasts until the fleet's latest reading."""
-    instants = events.select("device_id", "event_ts").distinct()
-    horizon = events.agg(F.max("event_ts")).scalar()
+    instants = checkpointed(events.select("device_id", "event_ts").distinct())
+    horizon = latest_time(instants, "event_ts")
     paired = with_next(instants, _timeline(), resumed_at="event_ts").withColumn(
         "silent_us", micros_between("event_ts", F.coalesce("resumed_at", horizon))
     )

@@ -76,6 +76,12 @@ def before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def latest_time(rows: DataFrame, ts: str) -> Column:
+    """The latest `ts` of all rows, looked up now so that it can be used as a constant."""
+    latest = rows.agg(F.unix_micros(F.max(ts))).first()[0]
+    return F.timestamp_micros(F.lit(latest).cast("bigint"))
+
+
 def with_next(rows: DataFrame, ordering: Ordering, **columns: str) -> DataFrame:
     """`lead`: add each named column with its source's value in the key's next row."""
     return _with_neighbour(rows, ordering, columns, step=1)

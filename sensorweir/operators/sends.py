@@ -131,15 +131,14 @@ def arrival_gaps(sends: DataFrame) -> DataFrame:
         source=sends,
         run_start="ts",
     )
-    last_copies = timed.select(
+    gaps = timed.select(
         *MESSAGE,
         "ts",
         micros_between("ts", "next_ts").alias("gap_us"),
         micros_between("run_start", "ts").alias("elapsed_us"),
-        (F.col("copies") - 1).alias("repeats"),
+        "copies",
     )
-    other_copies = _repeated(last_copies.withColumn("gap_us", F.lit(0)), "repeats")
-    return last_copies.drop("repeats").unionByName(other_copies)
+    return _with_copies_restored(gaps)
 
 
 def pauses(sends: DataFrame) -> DataFrame:
@@ -189,11 +188,24 @@ def _mean_delay() -> Column:
     return F.col("total_delay_us") / micros(SECOND) / F.col("msg_count")
 
 
-def _repeated(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column `times` says. Large counts are shared out among tasks."""
-    block_starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(_COPIES_PER_BLOCK))
-    blocks = rows.where(F.col(times) > 0).withColumn("_done", F.explode(block_starts))
-    # A fixed number of partitions, since the few block rows would be coalesced into one task.
-    spread = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *blocks.columns)
-    size = F.least(F.col(times) - F.col("_done"), F.lit(_COPIES_PER_BLOCK))
-    return spread.withColumn("_done", F.explode(F.sequence(F.lit(1), size))).drop(times, "_done")
+def _with_copies_restored(gaps: DataFrame) -> DataFrame:
+    """Each row as often as it has `copies`, all but one with gap 0.
+
+    Copies beyond a first block are made in further blocks, which are shared out among tasks.
+    """
+    block, last = F.lit(_COPIES_PER_BLOCK), F.col("copies") - 1
+    # A fixed number of partitions, since these few rows would be coalesced into one task.
+    tasks = gaps.sparkSession.sparkContext.defaultParallelism
+    further_blocks = (
+        gaps.where(last >= block)
+        .withColumns({"gap_us": F.lit(0), "first": F.explode(F.sequence(block, last, block))})
+        .repartition(tasks, *MESSAGE, "first")
+    )
+    copies = F.sequence("first", F.least(F.col("first") + block - 1, last))
+    return (
+        gaps.withColumn("first", F.lit(0))
+        .unionByName(further_blocks)
+        .withColumn("copy", F.explode(copies))
+        .withColumn("gap_us", F.when(F.col("copy") == 0, F.col("gap_us")).otherwise(0))
+        .drop("copies", "first", "copy")
+    )

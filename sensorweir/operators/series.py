@@ -15,6 +15,7 @@ from sensorweir.functions.clock import ceil_time, micros, minute_start, shifted
 from sensorweir.functions.labels import label, label_matches, label_text, merge_labels
 from sensorweir.functions.numbers import is_finite
 from sensorweir.operators.ordered import with_neighbour_within
+from sensorweir.session import checkpointed
 
 SERIES = ["target_id", "metric", "series"]
 
@@ -169,17 +170,17 @@ def current_shares(
         .groupBy(*SERIES, by)
         .agg(F.max(F.struct("ts", "value")).value.alias("value"))
     )
-    slices = latest.groupBy(F.col(by).alias("slice")).agg(F.sum("value").alias("value"))
-    total = slices.agg(F.sum("value")).scalar()
-    sized = slices.withColumn("total", total).withColumn(
-        "small", (F.try_divide("value", "total") <= small_share).eqNullSafe(True)
+    slices = checkpointed(
+        latest.groupBy(F.col(by).alias("slice")).agg(F.sum("value").alias("value"))
     )
+    total = F.lit(slices.agg(F.sum("value")).first()[0] or 0.0)
+    small = (F.try_divide("value", total) <= small_share).eqNullSafe(True)
     merged = F.count("*") > 1
-    final = sized.groupBy("total", "small", F.when(~F.col("small"), F.col("slice")).alias("kept"))
+    final = slices.groupBy(small.alias("small"), F.when(~small, F.col("slice")).alias("kept"))
     return final.agg(
         F.when(merged, merged_name).otherwise(F.max("slice")).alias("slice"),
         merged.alias("merged"),
         F.count("*").alias("members"),
         F.sum("value").alias("value"),
-        F.try_divide(100 * F.sum("value"), "total").alias("percent"),
-    ).drop("total", "small", "kept")
+        F.try_divide(100 * F.sum("value"), total).alias("percent"),
+    ).drop("small", "kept")

@@ -15,6 +15,7 @@ from sensorweir.functions.numbers import parse_decimal, parse_integer
 from sensorweir.operators.joins import join_on
 from sensorweir.operators.ordered import Ordering, fill_forward, with_next
 from sensorweir.operators.sends import REPORT_INTERVAL, pauses
+from sensorweir.session import checkpointed
 
 # Messages per second and thread, and threads, until a valid edit says otherwise.
 DEFAULTS = {"rate": 5.0, "threads": 2}
@@ -49,7 +50,7 @@ def rate_vs_target(
     )
     threads = F.when(F.col("impl") == SINGLE_THREADED, 1).otherwise(F.col("threads"))
     target = F.col("rate") * threads
-    return with_settings(windows, changes).select(
+    return with_settings(checkpointed(windows), changes).select(
         "run_id",
         "impl",
         "window_start",
@@ -90,7 +91,7 @@ def thread_scaling(
     windows = sends.groupBy("run_id", floor_time("ts", length).alias("window_start")).agg(
         F.min("ts").alias("ts"), F.count_distinct(F.struct("client_id")).alias("active_threads")
     )
-    return with_settings(windows, changes).select(
+    return with_settings(checkpointed(windows), changes).select(
         "run_id", "window_start", "active_threads", F.col("threads").alias("target_threads")
     )
 

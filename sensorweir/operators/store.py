@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sensorweir.deployment import SERVICES, LandingService
 from sensorweir.functions.columns import ColumnOrName, evaluated_once, whole
 from sensorweir.functions.numbers import ceil_div
-from sensorweir.operators.checkpoints import batch_files
+from sensorweir.operators.checkpoints import log_files
 from sensorweir.operators.offsets import topic_summary
 from sensorweir.operators.ordered import top_rows
 
@@ -119,7 +119,7 @@ def stack_health(
         "topic", "partitions", "messages", F.col("last_ts").alias("last_message_at")
     )
     progress = per_service(
-        batch_files(checkpoint_listing),
+        log_files(checkpoint_listing, "offsets"),
         lambda service: F.col("checkpoint").endswith(f"/{service.checkpoint_folder}"),
         "batches",
         "last_batch_at",

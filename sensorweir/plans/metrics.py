@@ -77,23 +77,23 @@ def reduce_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-second rate of every counter by job and minute, safe against resets."""
     return counters.counter_rates(
-        _samples(spark, data_dir), read_table(spark, data_dir, "scrape_targets")
+        _increases(spark, data_dir), read_table(spark, data_dir, "scrape_targets")
     )
 
 
 def summary_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean observed value per minute, from each pair of `_sum` and `_count` counters."""
-    return counters.summary_means(_samples(spark, data_dir))
+    return counters.summary_means(_increases(spark, data_dir))
 
 
 def histogram_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate of observations in each histogram bucket and minute."""
-    return counters.histogram_heatmap(counters.bucket_totals(_samples(spark, data_dir)))
+    return counters.histogram_heatmap(counters.bucket_totals(_increases(spark, data_dir)))
 
 
 def histogram_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50th, 90th and 99th percentile of each histogram per minute."""
-    return counters.histogram_percentiles(counters.bucket_totals(_samples(spark, data_dir)))
+    return counters.histogram_percentiles(counters.bucket_totals(_increases(spark, data_dir)))
 
 
 def rank_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +130,7 @@ def label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_samples")
+
+
+def _increases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counters.metric_increases(_samples(spark, data_dir))

@@ -96,6 +96,8 @@ def test_rules_skip_invalid_patterns_and_fill_templates_once(spark):
     [
         (dashboards.rate_by_topic, "EqualTo(metric"),
         (dashboards.tuning_dashboard, "GreaterThan(ts"),
+        (metrics.counter_rate, "StringEndsWith(metric"),
+        (metrics.summary_mean, "StringEndsWith(metric"),
         (metrics.histogram_heatmap, "StringEndsWith(metric"),
     ],
 )
