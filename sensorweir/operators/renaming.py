@@ -27,7 +27,8 @@ def rename_metrics(samples: DataFrame, rules: DataFrame) -> DataFrame:
 
 def rule_matches(beans: DataFrame, rules: DataFrame) -> DataFrame:
     """Each bean with every rule of its agent that matches all of it."""
-    return beans.join(_usable(rules), "agent").where(F.regexp_like("bean", F.col("regex")))
+    usable = broadcast_if_small(_usable(rules))
+    return beans.join(usable, "agent").where(F.regexp_like("bean", F.col("regex")))
 
 
 def rule_coverage(samples: DataFrame, rules: DataFrame) -> DataFrame:

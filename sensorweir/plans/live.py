@@ -1,4 +1,4 @@
-"""Jobs that run a live table over stored history, in several batches with a restart after each.
+"""Jobs that run a live table over stored history, in several batches and from a checkpoint.
 
 To follow a real source instead, pass its stream to the `start` method of the same table.
 """
@@ -13,8 +13,8 @@ from sensorweir.deployment import ERROR_RATE
 from sensorweir.operators.availability import AlertRule
 from sensorweir.operators.series import select_metrics
 from sensorweir.session import job_folder
-from sensorweir.sources.replay import replay
-from sensorweir.sources.tables import read_archive, read_table
+from sensorweir.sources.replay import History
+from sensorweir.sources.tables import as_readings, read_archive
 from sensorweir.sources.topics import Subscription, stored_topics
 from sensorweir.streaming.alerts import BatteryAlerts, GaugeAlerts
 from sensorweir.streaming.control import StreamSpec
@@ -29,7 +29,7 @@ def stream_window_stats(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Live message rate, errors, drops and mean delay per topic, client name and 10 seconds."""
-    sends = read_table(spark, data_dir, "sends")
+    sends = History(spark, data_dir, "sends")
     return _replayed(sends, ClientWindowStats, "window_stats", out_dir)
 
 
@@ -37,7 +37,7 @@ def stream_sliding_topic_rate(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Live message and byte rate of each topic over 15 minutes, every 5 minutes."""
-    messages = read_table(spark, data_dir, "messages").select("topic", "ingest_ts", "msg_value")
+    messages = History(spark, data_dir, "messages")
     return _replayed(messages, SlidingTopicRates, "topic_rates", out_dir)
 
 
@@ -45,7 +45,7 @@ def stream_dedupe_retries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Pass on each message of a send stream once, however late its retries come."""
-    sends = read_table(spark, data_dir, "sends")
+    sends = History(spark, data_dir, "sends")
     return _replayed(sends, DistinctMessages, "distinct_messages", out_dir)
 
 
@@ -53,21 +53,22 @@ def stream_failed_send_recovery(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Tell failed sends that a retry delivered within the timeout from those that were lost."""
-    return _replayed(read_table(spark, data_dir, "sends"), FailedSends, "failed_sends", out_dir)
+    return _replayed(History(spark, data_dir, "sends"), FailedSends, "failed_sends", out_dir)
 
 
 def stream_motion_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Group each device's motion readings into sessions that end after 5 quiet minutes."""
-    return _replayed(read_archive(spark, data_dir), MotionSessions, "motion_sessions", out_dir)
+    readings = History(spark, data_dir, "readings", as_readings)
+    return _replayed(readings, MotionSessions, "motion_sessions", out_dir)
 
 
 def stream_low_battery_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Open an alert when a device's battery falls to 30, and clear it when it is back at 50."""
-    messages = read_table(spark, data_dir, "messages").select("msg_value")
+    messages = History(spark, data_dir, "messages", lambda rows: rows.select("msg_value"))
     return _replayed(messages, BatteryAlerts, "battery_alerts", out_dir)
 
 
@@ -81,7 +82,9 @@ def stream_error_alerts(
     """Alert when a client's errors per second stay above the threshold for the hold time."""
     rule = AlertRule(threshold, timedelta(seconds=hold_seconds))
     alerts = partial(GaugeAlerts, metric=ERROR_RATE, rule=rule)
-    samples = select_metrics(read_table(spark, data_dir, "metric_samples"), ERROR_RATE)
+    samples = History(
+        spark, data_dir, "metric_samples", lambda rows: select_metrics(rows, ERROR_RATE)
+    )
     return _replayed(samples, alerts, "error_alerts", out_dir)
 
 
@@ -89,7 +92,7 @@ def stream_metric_rollups(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep one-minute rollups of all series, so that long time ranges need no raw samples."""
-    samples = read_table(spark, data_dir, "metric_samples")
+    samples = History(spark, data_dir, "metric_samples")
     return _replayed(samples, MetricRollups, "metric_rollups", out_dir)
 
 
@@ -107,11 +110,11 @@ def upsert_device_state(
 
 
 def _replayed(
-    history: DataFrame, table_at: Callable[[str], LiveTable], name: str, out_dir: str | None
+    history: History, table_at: Callable[[str], LiveTable], name: str, out_dir: str | None
 ) -> DataFrame:
-    spark = history.sparkSession
+    spark = history.spark
     folder = job_folder(spark, out_dir)
     table = table_at(f"{folder}/{name}")
     spec = StreamSpec(name, f"{folder}/checkpoints/{name}")
-    replay(history, f"{folder}/feeds/{name}", lambda stream: table.start(stream, spec))
+    history.replay(lambda stream: table.start(stream, spec), f"{folder}/feeds/{name}")
     return table.read(spark)

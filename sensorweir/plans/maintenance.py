@@ -16,7 +16,7 @@ from sensorweir.plans import landing
 from sensorweir.session import job_folder
 from sensorweir.sinks.compaction import CompactedTable, RowsChangedError
 from sensorweir.sinks.file_table import FileTable, landed_table
-from sensorweir.sources.replay import replay
+from sensorweir.sources.replay import History
 from sensorweir.sources.tables import read_archive, read_table
 from sensorweir.streaming.control import StreamSpec
 from sensorweir.streaming.landing import land_readings
@@ -90,8 +90,8 @@ def compact_landed_table(
     folder = job_folder(spark, out_dir)
     landed = landed_table(f"{folder}/streamed")
     spec = StreamSpec(f"{topic}_batched_sink", f"{folder}/checkpoints/streamed")
-    messages = read_table(spark, data_dir, "messages").where(F.col("topic") == topic)
-    replay(messages, f"{folder}/feeds/streamed", lambda stream: land_readings(stream, landed, spec))
+    history = History(spark, data_dir, "messages", lambda rows: rows.where(F.col("topic") == topic))
+    history.replay(lambda stream: land_readings(stream, landed, spec), f"{folder}/feeds/streamed")
 
     table = CompactedTable(landed, f"{folder}/compacted")
     file_counts = table.compact(spark)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from sensorweir import filesystem
 from sensorweir.sinks.commit_log import CommitLog, new_folder_name
-from sensorweir.sources.tables import stream_parquet
+from sensorweir.sources.tables import read_table, stream_parquet, table_path
 
 INSTALMENTS = 3
 
@@ -51,21 +51,33 @@ class Feed:
         return stream_parquet(self.spark, self.inbox, self.schema)
 
 
-def replay(
-    table: DataFrame,
-    folder: str,
-    start: Callable[[DataFrame], StreamingQuery],
-    instalments: int = INSTALMENTS,
-) -> None:
-    """Run a streaming query over a whole table, one batch per instalment.
-
-    `start` must start a query that stops when its input is used up. It is started again for each
-    instalment and continues from its checkpoint, as a scheduled incremental job does.
-    """
-    feed = Feed.prepare(table, folder, instalments)
-    for instalment in range(instalments):
-        feed.deliver(instalment)
-        start(feed.stream()).awaitTermination()
+@dataclass(frozen=True)
+class History:
+    """An input table, and the rows and columns of it that a streaming query needs."""
+
+    spark: SparkSession
+    data_dir: str
+    table: str
+    needed: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def replay(self, start: Callable[[DataFrame], StreamingQuery], feed_folder: str) -> None:
+        """Run a query over the whole table in several batches. It must stop when it has caught up.
+
+        A table of many files is streamed in place, and a later replay picks up its new files. One
+        with too few files is first cut into a feed, and the query restarted for each instalment.
+        """
+        stored = read_table(self.spark, self.data_dir, self.table)
+        files_per_batch = len(stored.inputFiles()) // INSTALMENTS
+        if files_per_batch and not filesystem.exists(self.spark, feed_folder):
+            path = table_path(self.data_dir, self.table)
+            options = {"maxFilesPerTrigger": str(files_per_batch)}
+            stream = stream_parquet(self.spark, path, stored.schema, options)
+            start(self.needed(stream)).awaitTermination()
+            return
+        feed = Feed.prepare(self.needed(stored), feed_folder, INSTALMENTS)
+        for instalment in range(INSTALMENTS):
+            feed.deliver(instalment)
+            start(feed.stream()).awaitTermination()
 
 
 def _instalment(rows: DataFrame, instalments: int) -> Column:

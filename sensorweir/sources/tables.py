@@ -18,8 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat archive of readings, under the field names that payloads use."""
-    return read_table(spark, data_dir, "readings").withColumnRenamed("timestamp_text", "timestamp")
+    return as_readings(read_table(spark, data_dir, "readings"))
+
+
+def as_readings(archive: DataFrame) -> DataFrame:
+    """Rows of the flat archive under the field names that payloads use."""
+    return archive.withColumnRenamed("timestamp_text", "timestamp")
 
 
 def stream_parquet(

@@ -75,8 +75,10 @@ class KafkaTopics:
         return {"kafka.bootstrap.servers": self.servers, "topic": topic, **client}
 
     def subscribe(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.source_options(subscription))
-        return from_kafka_records(reader.load())
+        """Unless the subscription says otherwise, a busy partition is read by many tasks."""
+        spread = {"minPartitions": str(spark.sparkContext.defaultParallelism)}
+        options = {**spread, **self.source_options(subscription)}
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, topic: str, settings: ProducerSettings) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))

@@ -182,3 +182,16 @@ def test_a_job_that_is_run_again_continues_where_it_was(spark, tmp_path):
     first = rows_of(live.stream_window_stats(spark, data_dir, str(out_dir)))
     assert rows_of(live.stream_window_stats(spark, data_dir, str(out_dir))) == first
     assert len(list((out_dir / "checkpoints/window_stats/commits").glob("[0-9]"))) == 3
+
+
+def test_a_table_of_many_files_is_streamed_in_place_and_may_grow(spark, tmp_path):
+    def sends_counted() -> int:
+        result = live.stream_window_stats(spark, str(tmp_path), str(tmp_path / "out"))
+        return sum(count for (count,) in rows_of(result.select("msg_count")))
+
+    for seq in range(3):
+        add_file(tmp_path / "sends.parquet", "sends", [send(seq, seq)])
+    assert sends_counted() == 3
+    add_file(tmp_path / "sends.parquet", "sends", [send(3, 0)])
+    assert sends_counted() == 4
+    assert not (tmp_path / "out" / "feeds").exists()
