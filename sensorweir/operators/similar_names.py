@@ -9,6 +9,7 @@ ranges. Each metric descends only into ranges whose lowest possible score meets
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorweir.functions.columns import evaluated_once
 from sensorweir.functions.numbers import floor_div
 from sensorweir.operators.ordered import top_rows, with_row_number
 from sensorweir.session import checkpointed
@@ -37,24 +38,23 @@ def shortlist(candidates: DataFrame, count: int, fan_out: int) -> DataFrame:
         width *= fan_out
 
     low, high = F.col("low"), F.col("high")
-    lowest_score = sum(_least_distance(F.col(f"{text}_outline")) for text in _TEXTS)
-    best_possible = F.struct(lowest_score.alias("score"), F.col("first_name").alias("related"))
-    # The rows are small but costly, so their size must not decide on the number of tasks.
-    tasks = candidates.sparkSession.sparkContext.defaultParallelism
-
     frontier = _bars(candidates, count).withColumns({"low": F.lit(0), "high": F.lit(total - 1)})
     while width > 1:
         nodes = F.explode(F.sequence(floor_div(low, width), floor_div(high, width)))
-        frontier = (
+        inner_ranges = (
             frontier.withColumn("node", nodes)
             .join(_ranges(leaves, width), "node")
-            .where(F.col("first").between(low, high) & (best_possible <= F.col("bar")))
+            .where(F.col("first").between(low, high))
+        )
+        frontier = (
+            _spread(inner_ranges)
+            .withColumn("promising", evaluated_once(_may_meet_bar()))
+            .where("promising")
             .select("metric", "bar", F.col("first").alias("low"), F.col("last").alias("high"))
-            .repartition(tasks, "metric")
         )
         width //= fan_out
     positions = frontier.select("metric", F.explode(F.sequence(low, high)).alias("position"))
-    return positions.join(leaves, "position").where(F.col("related") != F.col("metric"))
+    return _spread(positions.join(leaves, "position").where(F.col("related") != F.col("metric")))
 
 
 def in_look_alike_order(names: DataFrame) -> DataFrame:
@@ -81,6 +81,15 @@ def in_look_alike_order(names: DataFrame) -> DataFrame:
     )
 
 
+def _spread(pairs: DataFrame) -> DataFrame:
+    """Pairs are small but costly to score, so their size must not decide on the number of tasks.
+
+    By `metric` itself, Spark would reuse an earlier shuffle and coalesce that.
+    """
+    tasks = pairs.sparkSession.sparkContext.defaultParallelism
+    return pairs.repartition(tasks, F.xxhash64("metric"))
+
+
 def _score() -> Column:
     return sum(F.levenshtein(text, "metric") for text in _TEXTS)
 
@@ -93,7 +102,8 @@ def _bars(candidates: DataFrame, count: int) -> DataFrame:
         F.col("related").alias("metric"), "from_end", F.explode(nearby).alias("position")
     ).join(candidates, _PLACE)
     ranked = F.sort_array(F.collect_set(F.struct(_score().alias("score"), "related")))
-    return neighbours.groupBy("metric").agg(F.array_max(F.slice(ranked, 1, count)).alias("bar"))
+    bar = F.array_max(F.slice(ranked, 1, count))
+    return _spread(neighbours).groupBy("metric").agg(bar.alias("bar"))
 
 
 def _ranges(candidates: DataFrame, width: int) -> DataFrame:
@@ -138,15 +148,24 @@ def _outline(text: Column) -> Column:
     )
 
 
-def _least_distance(outline: Column) -> Column:
-    """No outlined text is nearer to the metric, by the triangle inequality and by its length."""
+def _may_meet_bar() -> Column:
+    """Whether a range can hold a name that ranks no worse than the metric's bar.
+
+    By the triangle inequality, no outlined text is nearer than its pivot less the radius.
+    """
+    metric, names, heads = F.col("metric"), F.col("related_outline"), F.col("head_outline")
+    # Most of a score is the head's missing length, which leaves few edits worth searching for.
+    edits = F.col("bar.score") - _length_gap(heads) + names.radius
+    to_name_pivot = F.call_function("levenshtein", names.pivot, metric, edits)
+    to_names = F.greatest(to_name_pivot - names.radius, _length_gap(names))
+    to_heads = F.greatest(F.levenshtein(heads.pivot, metric) - heads.radius, _length_gap(heads))
+    best = F.struct((to_names + to_heads).alias("score"), F.col("first_name").alias("related"))
+    return (to_name_pivot >= 0) & (best <= F.col("bar"))
+
+
+def _length_gap(outline: Column) -> Column:
     length = F.length("metric")
-    return F.greatest(
-        F.levenshtein(outline.pivot, "metric") - outline.radius,
-        outline.shortest - length,
-        length - outline.longest,
-        F.lit(0),
-    )
+    return F.greatest(outline.shortest - length, length - outline.longest, F.lit(0))
 
 
 def _common_length(first: Column, last: Column) -> Column:
