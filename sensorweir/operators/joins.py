@@ -14,6 +14,7 @@ from sensorweir.functions.numbers import ceil_div, floor_div
 Combiner = Callable[[ColumnOrName], Column]
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+_SALTS = 16
 _LISTED_VALUES_LIMIT = 32
 
 _BLOCK_BITS = 4
@@ -27,14 +28,19 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how="inner")
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure one side of a join, and mark it for broadcast or else for a shuffled join.
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how="inner") -> DataFrame:
+    """`join_on` for many rows, possibly with a hot key, and a much smaller `lookup`.
 
-    Deciding before the join starts spares the large side a shuffle that adaptive execution would
-    already have begun. `rows` is evaluated here, so it should be stored or checkpointed.
+    The lookup is measured first, so it should be stored or checkpointed. If it is small it is
+    broadcast, and the rows are not shuffled at all. Otherwise it is repeated for a number of
+    salts, and the rows are salted by the task that read them, which also parts identical rows.
     """
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= limit_bytes else rows.hint("merge")
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= BROADCAST_LIMIT_BYTES:
+        return join_on(rows, F.broadcast(lookup), keys, how)
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(_SALTS)))
+    repeated = lookup.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
+    return join_on(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def covering(rows: DataFrame, column: str) -> Column:

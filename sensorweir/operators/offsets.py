@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorweir.functions.payload import payload_bytes
-from sensorweir.operators.joins import broadcast_if_small
+from sensorweir.operators.joins import lookup_join
 from sensorweir.operators.ordered import Ordering, with_next
 from sensorweir.session import checkpointed
 
@@ -55,8 +55,8 @@ def furthest(positions: DataFrame) -> DataFrame:
 def at_or_after(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """The messages still to read from `positions`. A partition without one is read whole."""
     unread = F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
-    start = broadcast_if_small(checkpointed(positions))
-    return messages.join(start, PARTITION, "left").where(unread).select(*messages.columns)
+    placed = lookup_join(messages, checkpointed(positions), PARTITION, "left")
+    return placed.where(unread).select(*messages.columns)
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sensorweir.functions.labels import entries_text
 from sensorweir.functions.numbers import is_finite
-from sensorweir.operators.joins import broadcast_if_small
+from sensorweir.operators.joins import lookup_join
 from sensorweir.session import checkpointed
 
 _BEAN = ["agent", "bean"]
@@ -20,15 +20,15 @@ def rename_metrics(samples: DataFrame, rules: DataFrame) -> DataFrame:
     """
     finite = samples.where(is_finite("value"))
     names = checkpointed(resolve_names(finite.select(*_BEAN).distinct(), rules))
-    return finite.join(broadcast_if_small(names), _BEAN).select(
+    return lookup_join(finite, names, _BEAN).select(
         "target_id", "bean", "metric", "labels", "metric_type", "ts", "value"
     )
 
 
 def rule_matches(beans: DataFrame, rules: DataFrame) -> DataFrame:
     """Each bean with every rule of its agent that matches all of it."""
-    usable = broadcast_if_small(_usable(rules))
-    return beans.join(usable, "agent").where(F.regexp_like("bean", F.col("regex")))
+    attempts = lookup_join(beans, _usable(rules), ["agent"])
+    return attempts.where(F.regexp_like("bean", F.col("regex")))
 
 
 def rule_coverage(samples: DataFrame, rules: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from sensorweir.deployment import AVERAGE_DELAY, DROPPED_MESSAGES, ERROR_RATE, M
 from sensorweir.functions.clock import MINUTE, SECOND, micros, micros_between, seconds_between
 from sensorweir.functions.numbers import decimal_ratio
 from sensorweir.operators.chained_windows import chained_windows
-from sensorweir.operators.joins import broadcast_if_small, join_on
+from sensorweir.operators.joins import lookup_join
 from sensorweir.operators.ordered import Ordering, with_next, with_overall, with_running
 from sensorweir.session import checkpointed
 
@@ -108,7 +108,7 @@ def failure_outcomes(sends: DataFrame, timeout: timedelta = DELIVERY_TIMEOUT) ->
     successes = sends.where(~F.col("is_error")).select(*MESSAGE, "ts")
     in_time = micros_between("failed_at", "ts").between(1, micros(timeout))
     # An inner join, unlike an outer one, lets the failures be broadcast when they are few.
-    recoveries = join_on(successes, broadcast_if_small(failures), MESSAGE).where(in_time)
+    recoveries = lookup_join(successes, failures, MESSAGE).where(in_time)
     return (
         failures.unionByName(recoveries, allowMissingColumns=True)
         .groupBy(*MESSAGE, "failed_at")

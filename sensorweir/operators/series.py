@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sensorweir.functions.clock import ceil_time, micros, minute_start, shifted
 from sensorweir.functions.labels import label, label_matches, label_text, merge_labels
 from sensorweir.functions.numbers import is_finite
+from sensorweir.operators.joins import lookup_join
 from sensorweir.operators.ordered import with_neighbour_within
 from sensorweir.session import checkpointed
 
@@ -86,7 +87,7 @@ def attach_target_labels(samples: DataFrame, targets: DataFrame) -> DataFrame:
     address = F.create_map(*[part for n in _TARGET_COLUMNS for part in (F.lit(n), F.col(n))])
     assigned = targets.select("target_id", merge_labels(address, "labels").alias("assigned"))
     merged = merge_labels("assigned", F.map_from_entries("own"))
-    return points.join(assigned, "target_id", "left").select(
+    return lookup_join(points, assigned, ["target_id"], "left").select(
         *SERIES, label_text(merged).alias("labels"), "ts", "value"
     )
 

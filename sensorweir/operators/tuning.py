@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorweir.deployment import SINGLE_THREADED, ProducerSettings
 from sensorweir.functions.clock import SECOND, micros, micros_between, period_number, shifted
-from sensorweir.operators.joins import broadcast_if_small
+from sensorweir.operators.joins import lookup_join
 from sensorweir.operators.reports import LINE
 from sensorweir.session import checkpointed
 
@@ -65,7 +65,7 @@ def throughput_model(reports: DataFrame, runs: DataFrame, penalty: float = 1.0)
     terms = {"one": F.lit(1), **features, "label": F.log(F.col("msg_count") / F.col("seconds"))}
     figures = ["msg_count", "seconds", "avg_delay"]
     usable = reports.where(F.least(*figures) > 0).select(*LINE, *figures).distinct()
-    examples = usable.join(broadcast_if_small(configurations(runs)), "run_id").select(
+    examples = lookup_join(usable, configurations(runs), ["run_id"]).select(
         "run_id", *[term.cast("double").alias(name) for name, term in terms.items()]
     )
     products = [
@@ -102,7 +102,7 @@ def _measured_periods(sends: DataFrame, warm_up: timedelta) -> DataFrame:
     early_sends = sends.select("run_id", period_number("ts", span).alias("span"), "ts", "is_error")
     warming_up = F.col("ts") < F.col("start")
     return (
-        early_sends.join(broadcast_if_small(beginnings), ["run_id", "span"])
+        lookup_join(early_sends, beginnings, ["run_id", "span"])
         .groupBy("run_id", "length_us", "all_messages", "all_errors")
         .agg(
             (F.col("all_messages") - F.count_if(warming_up)).alias("messages"),

@@ -12,7 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorweir.operators.joins import broadcast_if_small, join_on
+from sensorweir.operators.joins import join_on, lookup_join
 from sensorweir.operators.store import TARGET_FILE_BYTES, wanted_files
 from sensorweir.session import checkpointed
 from sensorweir.sinks.commit_log import CommitLog, new_folder_name
@@ -112,7 +112,7 @@ class CompactedTable:
         # A folder's writers are consecutive, so that no two of its files fall to the same task.
         first_writer = F.pmod(F.xxhash64(*folder), F.lit(writers))
         writer = first_writer + F.pmod(F.xxhash64("_file"), "_wanted")
-        dealt = join_on(rows, broadcast_if_small(sizes), folder).repartitionById(
+        dealt = lookup_join(rows, sizes, folder).repartitionById(
             writers, (writer % writers).cast("int")
         )
         target = f"{self.path}/generation={new_folder_name('merged')}"

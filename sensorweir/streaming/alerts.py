@@ -17,7 +17,7 @@ from sensorweir.deployment import FULL_BATTERY
 from sensorweir.functions.clock import HOUR, period_number, shifted
 from sensorweir.operators import devices, series
 from sensorweir.operators.availability import AlertRule, threshold_alerts
-from sensorweir.operators.joins import broadcast_if_small, join_on
+from sensorweir.operators.joins import join_on, lookup_join
 from sensorweir.operators.readings import device_events, flatten_readings
 from sensorweir.session import checkpointed
 from sensorweir.sinks.batch_log import BatchLog, KeyedTable
@@ -51,17 +51,13 @@ class _AlertTable(LiveTable):
         stored = self.result.read(spark)
         rewind = checkpointed(self._rewind(self.observations.read_batch(spark, batch_id), stored))
         first_hour = rewind.agg(F.min(period_number("since", HOUR))).first()[0]
-        rewind = broadcast_if_small(rewind)
+        recent = self.observations.read(spark).where(F.col("hour") >= first_hour)
 
-        def from_rewind(rows: DataFrame, ts: str) -> DataFrame:
-            later = join_on(rows, rewind, self.keys).where(F.col(ts) >= F.col("since"))
-            return later.drop("since")
-
-        recent = self.observations.read(spark).where(F.col("hour") >= first_hour).drop("hour")
+        since = F.col("since")
+        evidence = lookup_join(recent, rewind, self.keys).where(F.col(self.observed_at) >= since)
+        outdated = join_on(stored, rewind, self.keys).where(F.col(self.start_column) >= since)
         self.result.upsert(
-            batch_id,
-            self.detect(from_rewind(recent, self.observed_at)),
-            replacing=from_rewind(stored, self.start_column),
+            batch_id, self.detect(evidence.drop("hour", "since")), outdated.drop("since")
         )
 
     def _rewind(self, fresh: DataFrame, stored: DataFrame) -> DataFrame:

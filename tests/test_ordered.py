@@ -122,10 +122,19 @@ def test_range_totals_cover_each_point_once(spark):
     assert_same_rows(tiles.groupBy("id").sum("n"), [row for row in enumerate(counts) if row[1]])
 
 
-def test_only_a_side_that_measures_small_is_broadcast(spark):
-    large, small = spark.range(1000), spark.range(50)
-    assert "Broadcast" in physical_plan(large.join(joins.broadcast_if_small(small), "id"))
-    assert "Broadcast" not in physical_plan(large.join(joins.broadcast_if_small(small, 10), "id"))
+def test_a_lookup_is_broadcast_if_it_measures_small_and_else_salted(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(16_000, numPartitions=16).select(F.lit(7).alias("key"))
+    lookup = session.range(50).select(F.col("id").alias("key"), F.col("id").alias("found"))
+    assert "Broadcast" in physical_plan(joins.lookup_join(rows, lookup, ["key"]))
+
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10)
+    joined = joins.lookup_join(rows, lookup, ["key"])
+    assert "Broadcast" not in physical_plan(joined)
+    shares = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(shares) == 16_000
+    assert max(shares) < 8_000
 
 
 @pytest.mark.parametrize("count", [0, 3, 2000])
