@@ -1,8 +1,10 @@
 """Session settings, and the shared folder in which jobs keep intermediate data."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +26,9 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with `settings`, and with the SQL defaults that the cluster has not set itself."""
@@ -34,6 +39,18 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return spark
 
 
+@contextmanager
+def shuffling_into_at_most(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Lower the session's number of shuffle partitions for the streams started inside the block."""
+    with _SETTINGS_LOCK:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), partitions))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 

@@ -5,9 +5,12 @@ changed. A `watermark` such as "1 day" frees the state of older windows and drop
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from sensorweir.operators import sends, traffic
+from sensorweir.session import shuffling_into_at_most
 from sensorweir.sinks.batch_log import KeyedTable
+from sensorweir.streaming.control import StreamSpec
 from sensorweir.streaming.live_table import LiveTable
 
 
@@ -15,6 +18,12 @@ class _WindowedAggregate(LiveTable):
     output_mode = "update"
     watermark: str | None
 
+    def start(self, stream: DataFrame, spec: StreamSpec) -> StreamingQuery:
+        """Every state partition writes files in every batch, so there is at most one per core."""
+        spark = stream.sparkSession
+        with shuffling_into_at_most(spark, spark.sparkContext.defaultParallelism):
+            return super().start(stream, spec)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.result.has_batch(batch.sparkSession, batch_id):
             # The state store only moves on when the batch is computed.

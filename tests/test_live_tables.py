@@ -83,6 +83,15 @@ def test_a_very_late_send_still_updates_its_window(harness):
         windows.run("another checkpoint")
 
 
+def test_window_state_has_one_partition_per_core_and_leaves_the_session_alone(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    Harness(session, tmp_path, ClientWindowStats, "sends").feed(send(0, 1))
+    partitions = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_a_watermark_drops_only_rows_that_are_later_than_it(harness):
     windows = harness(partial(ClientWindowStats, watermark="1 minute"), "sends")
     windows.feed(send(0, 1), send(1, 1000))
