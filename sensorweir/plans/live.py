@@ -37,7 +37,9 @@ def stream_sliding_topic_rate(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Live message and byte rate of each topic over 15 minutes, every 5 minutes."""
-    messages = History(spark, data_dir, "messages")
+    messages = History(
+        spark, data_dir, "messages", lambda rows: rows.select("topic", "ingest_ts", "msg_value")
+    )
     return _replayed(messages, SlidingTopicRates, "topic_rates", out_dir)
 
 

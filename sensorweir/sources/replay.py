@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -14,6 +14,8 @@ from sensorweir.sources.tables import read_table, stream_parquet, table_path
 
 INSTALMENTS = 3
 
+_MIN_ROWS_PER_FILE = 20_000
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -34,10 +36,8 @@ class Feed:
         spark = table.sparkSession
         commits = CommitLog(folder)
         if commits.last_id(spark) is None:
-            rows = table.withColumn("_row", F.col("_metadata.row_index"))
             name = new_folder_name("waiting")
-            cut = rows.withColumn("instalment", _instalment(rows, instalments)).drop("_row")
-            cut.write.partitionBy("instalment").parquet(f"{folder}/{name}")
+            _write_instalments(table, f"{folder}/{name}", instalments)
             commits.commit(spark, 0, name)
         return cls(spark, table.schema, f"{folder}/{commits.latest(spark)}", f"{folder}/inbox")
 
@@ -80,8 +80,13 @@ class History:
             start(feed.stream()).awaitTermination()
 
 
-def _instalment(rows: DataFrame, instalments: int) -> Column:
-    """Number each row by its `_row`, so that the instalments are about equally large."""
-    shares = [number / instalments for number in range(1, instalments)]
-    cuts = rows.agg(F.percentile_approx("_row", shares, 100)).first()[0] if shares else None
-    return sum(((F.col("_row") > cut).cast("int") for cut in cuts or []), F.lit(0))
+def _write_instalments(table: DataFrame, path: str, instalments: int) -> None:
+    """Write instalments of about equal size, each in enough files to keep all cores busy."""
+    rows = table.withColumn("_row", F.col("_metadata.row_index"))
+    shares = [number / instalments for number in range(1, instalments + 1)]
+    count, ends = rows.agg(F.count("*"), F.percentile_approx("_row", shares, 100)).first()
+    cuts = ends[:-1] if count else []
+    instalment = sum(((F.col("_row") > cut).cast("int") for cut in cuts), F.lit(0))
+    files = instalments * table.sparkSession.sparkContext.defaultParallelism
+    writer = rows.withColumn("instalment", instalment).drop("_row").write.partitionBy("instalment")
+    writer.option("maxRecordsPerFile", max(count // files, _MIN_ROWS_PER_FILE)).parquet(path)
