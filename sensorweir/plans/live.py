@@ -1,6 +1,7 @@
 """Jobs that run a live table over stored history, in several batches and from a checkpoint.
 
 To follow a real source instead, pass its stream to the `start` method of the same table.
+Where a job takes a `watermark`, such as "1 day", giving one bounds its memory and drops later rows.
 """
 
 from collections.abc import Callable
@@ -21,34 +22,37 @@ from sensorweir.streaming.control import StreamSpec
 from sensorweir.streaming.fleet import DeviceStates, MotionSessions
 from sensorweir.streaming.live_table import LiveTable
 from sensorweir.streaming.rates import ClientWindowStats, SlidingTopicRates
-from sensorweir.streaming.retries import DistinctMessages, FailedSends
+from sensorweir.streaming.retries import DistinctMessages, FailedSends, RecentlyDistinctMessages
 from sensorweir.streaming.rollups import MetricRollups
 
 
 def stream_window_stats(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, watermark: str | None = None
 ) -> DataFrame:
     """Live message rate, errors, drops and mean delay per topic, client name and 10 seconds."""
     sends = History(spark, data_dir, "sends")
-    return _replayed(sends, ClientWindowStats, "window_stats", out_dir)
+    windows = partial(ClientWindowStats, watermark=watermark)
+    return _replayed(sends, windows, "window_stats", out_dir)
 
 
 def stream_sliding_topic_rate(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, watermark: str | None = None
 ) -> DataFrame:
     """Live message and byte rate of each topic over 15 minutes, every 5 minutes."""
     messages = History(
         spark, data_dir, "messages", lambda rows: rows.select("topic", "ingest_ts", "msg_value")
     )
-    return _replayed(messages, SlidingTopicRates, "topic_rates", out_dir)
+    rates = partial(SlidingTopicRates, watermark=watermark)
+    return _replayed(messages, rates, "topic_rates", out_dir)
 
 
 def stream_dedupe_retries(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, watermark: str | None = None
 ) -> DataFrame:
     """Pass on each message of a send stream once, however late its retries come."""
     sends = History(spark, data_dir, "sends")
-    return _replayed(sends, DistinctMessages, "distinct_messages", out_dir)
+    recent = partial(RecentlyDistinctMessages, watermark=watermark)
+    return _replayed(sends, recent if watermark else DistinctMessages, "distinct_messages", out_dir)
 
 
 def stream_failed_send_recovery(

@@ -1,4 +1,4 @@
-"""Merge the small files of a streamed Parquet table while the stream keeps appending to it.
+"""Merge the small files of a streamed table while the stream keeps appending to it.
 
 A stream's commit log cannot be told that files were replaced, so merged files live in a folder of
 their own. A commit there names the merged files in use and the streamed files they stand for.
@@ -83,8 +83,8 @@ class CompactedTable:
         rows = no_rows(spark, f"{self.landed.schema}, _file string, _file_bytes bigint")
         for base, files in ((self.landed.path, streamed), (self.path, merged)):
             if files:
-                reader = spark.read.schema(self.landed.schema).option("basePath", base)
-                part = reader.parquet(*map(unquote, files)).select(
+                reader = self.landed.reader(spark).option("basePath", base)
+                part = reader.load([unquote(file) for file in files]).select(
                     *column_names(self.landed.schema), "_metadata.file_path", "_metadata.file_size"
                 )
                 rows = rows.union(part)
@@ -116,8 +116,9 @@ class CompactedTable:
             writers, (writer % writers).cast("int")
         )
         target = f"{self.path}/generation={new_folder_name('merged')}"
-        dealt.select(*column_names(self.landed.schema)).write.partitionBy(*folder).parquet(target)
-        return rows.sparkSession.read.schema(self.landed.schema).parquet(target).inputFiles()
+        output = dealt.select(*column_names(self.landed.schema)).write.partitionBy(*folder)
+        output.save(target, self.landed.format, **self.landed.options)
+        return self.landed.reader(rows.sparkSession).load(target).inputFiles()
 
 
 def _require_same_rows(before: DataFrame, after: DataFrame, folder: Sequence[str]) -> None:

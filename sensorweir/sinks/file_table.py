@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -39,12 +39,18 @@ class FileTable:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
 
+    @property
+    def options(self) -> dict[str, str]:
+        return _FORMAT_OPTIONS[self.format]
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows; of a streamed table, those of committed batches only."""
         if not filesystem.exists(spark, self.path):
             return no_rows(spark, self.schema)
-        rows = spark.read.load(self.path, self.format, self.schema, **_FORMAT_OPTIONS[self.format])
-        return rows.select(*column_names(self.schema))
+        return self.reader(spark).load(self.path).select(*column_names(self.schema))
+
+    def reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.format(self.format).schema(self.schema).options(**self.options)
 
     def last_batch(self, spark: SparkSession) -> int | None:
         """The last batch that a stream committed to the table."""
@@ -52,7 +58,7 @@ class FileTable:
 
     def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = self._arranged(stream).writeStream.outputMode("append").format(self.format)
-        writer = writer.options(path=self.path, **_FORMAT_OPTIONS[self.format])
+        writer = writer.options(path=self.path, **self.options)
         return writer.partitionBy(*self.partition_by)
 
     def replace_folders(self, rows: DataFrame) -> None:
@@ -80,7 +86,7 @@ class FileTable:
         if self.last_batch(rows.sparkSession) is not None:
             raise ValueError(f"{self.path} belongs to a stream; its readers would miss these rows")
         writer = self._arranged(rows).write.format(self.format).partitionBy(*self.partition_by)
-        return writer.options(path=self.path, **_FORMAT_OPTIONS[self.format])
+        return writer.options(path=self.path, **self.options)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*column_names(self.schema))

@@ -34,3 +34,13 @@ class LiveTable(ABC):
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.result.read(spark)
+
+    def catch_up_state(self, batch: DataFrame, batch_id: int) -> bool:
+        """Whether the result already has this batch of a stateful query.
+
+        If so, the batch is computed and discarded, since only that moves the state store on.
+        """
+        replayed = self.result.has_batch(batch.sparkSession, batch_id)
+        if replayed:
+            batch.write.format("noop").mode("append").save()
+        return replayed

@@ -25,10 +25,7 @@ class _WindowedAggregate(LiveTable):
             return super().start(stream, spec)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.result.has_batch(batch.sparkSession, batch_id):
-            # The state store only moves on when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if not self.catch_up_state(batch, batch_id):
             self.result.upsert(batch_id, batch)
 
     def _watermarked(self, stream: DataFrame, ts: str) -> DataFrame:

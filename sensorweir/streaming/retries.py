@@ -16,11 +16,6 @@ from sensorweir.streaming.live_table import LiveTable
 _MESSAGE = "run_id bigint, client_id string, seq bigint"
 
 
-def drop_recent_retries(sends: DataFrame, watermark: str) -> DataFrame:
-    """Drop retries in the state store, for streams in which no row is later than `watermark`."""
-    return sends.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(MESSAGE)
-
-
 class DistinctMessages(LiveTable):
     """Each message once: the earliest attempt in the first batch that has one."""
 
@@ -44,6 +39,25 @@ class DistinctMessages(LiveTable):
         self.result.append(batch_id, messages.where("is_new").select(*MESSAGE, "earliest.*"))
 
 
+class RecentlyDistinctMessages(DistinctMessages):
+    """Each message once, for streams in which no row is later than `watermark`.
+
+    Messages are remembered in the state store for that long only, and later rows are dropped.
+    """
+
+    def __init__(self, path: str, watermark: str):
+        super().__init__(path)
+        self.watermark = watermark
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        attempts = super().prepare(stream).withWatermark("ts", self.watermark)
+        return attempts.dropDuplicatesWithinWatermark(MESSAGE)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.catch_up_state(batch, batch_id):
+            self.result.append(batch_id, batch)
+
+
 class FailedSends(LiveTable):
     """Each failed message, and whether a retry got it through within the delivery timeout."""
 

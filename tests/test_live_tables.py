@@ -11,13 +11,12 @@ from sensorweir import schemas
 from sensorweir.functions.clock import SECOND
 from sensorweir.operators.availability import AlertRule
 from sensorweir.plans import live
-from sensorweir.sinks.file_table import FileTable
 from sensorweir.sources.tables import stream_parquet
 from sensorweir.streaming.alerts import BatteryAlerts, GaugeAlerts
-from sensorweir.streaming.control import CheckpointMismatchError, StreamSpec, append_to
+from sensorweir.streaming.control import CheckpointMismatchError, StreamSpec
 from sensorweir.streaming.fleet import DeviceStates, MotionSessions
 from sensorweir.streaming.rates import ClientWindowStats
-from sensorweir.streaming.retries import DistinctMessages, FailedSends, drop_recent_retries
+from sensorweir.streaming.retries import DistinctMessages, FailedSends, RecentlyDistinctMessages
 from sensorweir.streaming.rollups import MetricRollups
 from tests import awkward_tables
 from tests.support import (
@@ -115,14 +114,12 @@ def test_each_message_is_passed_on_once_as_one_of_its_rows(spark, tmp_path):
     assert Counter(row[:3] for row in passed) == Counter({attempt[:3] for attempt in attempts})
 
 
-def test_recent_retries_can_be_dropped_in_the_state_store(spark, tmp_path):
-    table = FileTable(str(tmp_path / "table"), "seq bigint")
-    for rows in ([send(0, 1), send(0, 2)], [send(0, 30), send(1, 31)]):
-        add_file(tmp_path / "input", "sends", rows)
-        stream = stream_parquet(spark, str(tmp_path / "input"), schemas.TABLES["sends"])
-        spec = StreamSpec("retries", str(tmp_path / "checkpoint"))
-        append_to(drop_recent_retries(stream, "1 minute"), table, spec).awaitTermination()
-    assert rows_of(table.read(spark)) == [(0,), (1,)]
+def test_recent_retries_can_be_dropped_in_the_state_store(harness):
+    messages = harness(partial(RecentlyDistinctMessages, watermark="1 minute"), "sends")
+    messages.feed(send(0, 1), send(0, 2))
+    passed = messages.feed(send(0, 30), send(1, 31))
+    assert [row[2] for row in passed] == [0, 1]
+    assert messages.replay_last_batch() == passed
 
 
 def test_an_earlier_failure_can_turn_a_recovered_message_into_a_lost_one(harness):

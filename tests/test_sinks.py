@@ -148,8 +148,9 @@ def test_a_time_range_opens_only_the_dates_that_can_hold_it(spark, few_rows, tmp
 
 class TestCompaction:
     @pytest.fixture
-    def table(self, tmp_path) -> CompactedTable:
-        return CompactedTable(landed_table(f"{tmp_path}/landed files"), f"{tmp_path}/merged files")
+    def table(self, request, tmp_path) -> CompactedTable:
+        landed = landed_table(f"{tmp_path}/landed files", getattr(request, "param", "parquet"))
+        return CompactedTable(landed, f"{tmp_path}/merged files")
 
     @pytest.fixture
     def land(self, spark, tmp_path, table):
@@ -176,6 +177,14 @@ class TestCompaction:
         assert len(table.read(spark).inputFiles()) == 3
         assert rows_of(table.read(spark)) == rows_of(table.landed.read(spark))
 
+    @pytest.mark.parametrize("table", ["json"], indirect=True)
+    def test_a_json_table_stays_json(self, spark, table, land):
+        land([message(0)], [message(1, device_id=None)])
+        table.compact(spark)
+        (file,) = table.read(spark).inputFiles()
+        assert file.endswith(".json")
+        assert rows_of(table.read(spark)) == rows_of(table.landed.read(spark))
+
     def test_a_large_folder_keeps_several_files(self, spark, table, land):
         land(*[[message(offset)] for offset in range(12)])
         ((_, _, before, after),) = rows_of(table.compact(spark, target_bytes=4000))
