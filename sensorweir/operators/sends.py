@@ -16,7 +16,7 @@ from sensorweir.functions.numbers import decimal_ratio
 from sensorweir.operators.chained_windows import chained_windows
 from sensorweir.operators.joins import lookup_join
 from sensorweir.operators.ordered import Ordering, with_next, with_overall, with_running
-from sensorweir.session import checkpointed
+from sensorweir.session import checkpointed, task_slots
 
 # Client names are reused by other runs, and a single-threaded run has the one client null.
 CLIENT = ["run_id", "client_id"]
@@ -195,7 +195,7 @@ def _with_copies_restored(gaps: DataFrame) -> DataFrame:
     """
     block, last = F.lit(_COPIES_PER_BLOCK), F.col("copies") - 1
     # A fixed number of partitions, since these few rows would be coalesced into one task.
-    tasks = gaps.sparkSession.sparkContext.defaultParallelism
+    tasks = task_slots(gaps.sparkSession)
     further_blocks = (
         gaps.where(last >= block)
         .withColumns({"gap_us": F.lit(0), "first": F.explode(F.sequence(block, last, block))})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sensorweir.functions.columns import evaluated_once
 from sensorweir.functions.numbers import floor_div
 from sensorweir.operators.ordered import top_rows, with_row_number
-from sensorweir.session import checkpointed
+from sensorweir.session import checkpointed, task_slots
 
 FAN_OUT = 8
 
@@ -86,8 +86,7 @@ def _spread(pairs: DataFrame) -> DataFrame:
 
     By `metric` itself, Spark would reuse an earlier shuffle and coalesce that.
     """
-    tasks = pairs.sparkSession.sparkContext.defaultParallelism
-    return pairs.repartition(tasks, F.xxhash64("metric"))
+    return pairs.repartition(task_slots(pairs.sparkSession), F.xxhash64("metric"))
 
 
 def _score() -> Column:

@@ -39,6 +39,14 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return spark
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy. One that scales on demand may have no cores yet."""
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return max(cores, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+    return cores
+
+
 @contextmanager
 def shuffling_into_at_most(spark: SparkSession, partitions: int) -> Iterator[None]:
     """Lower the session's number of shuffle partitions for the streams started inside the block."""

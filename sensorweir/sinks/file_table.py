@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from sensorweir import filesystem, schemas
 from sensorweir.operators.joins import covering, join_on
-from sensorweir.session import checkpointed
+from sensorweir.session import checkpointed, task_slots
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -91,8 +91,7 @@ class FileTable:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*column_names(self.schema))
         if self.sort_by:
-            tasks = rows.sparkSession.sparkContext.defaultParallelism
-            whole_folders = rows.repartition(tasks, *self.partition_by)
+            whole_folders = rows.repartition(task_slots(rows.sparkSession), *self.partition_by)
             return whole_folders.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 

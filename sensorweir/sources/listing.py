@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorweir import schemas
+from sensorweir.session import task_slots
 from sensorweir.sinks.object_store import endpoint_of
 
 # Executors run these functions without having the package installed.
@@ -43,7 +44,7 @@ _ARROW_ENTRY = pa.schema(
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under `root`, with paths given without their scheme. A missing root is empty."""
     files, path = _open(spark, root)
-    tasks = spark.sparkContext.defaultParallelism
+    tasks = task_slots(spark)
     entries = spark.range(1).select(
         F.lit(path).alias("file_path"),
         F.lit(None).cast("bigint").alias("size_bytes"),

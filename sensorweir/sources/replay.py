@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sensorweir import filesystem
+from sensorweir.session import task_slots
 from sensorweir.sinks.commit_log import CommitLog, new_folder_name
 from sensorweir.sources.tables import read_table, stream_parquet, table_path
 
@@ -87,6 +88,6 @@ def _write_instalments(table: DataFrame, path: str, instalments: int) -> None:
     count, ends = rows.agg(F.count("*"), F.percentile_approx("_row", shares, 100)).first()
     cuts = ends[:-1] if count else []
     instalment = sum(((F.col("_row") > cut).cast("int") for cut in cuts), F.lit(0))
-    files = instalments * table.sparkSession.sparkContext.defaultParallelism
+    files = instalments * task_slots(table.sparkSession)
     writer = rows.withColumn("instalment", instalment).drop("_row").write.partitionBy("instalment")
     writer.option("maxRecordsPerFile", max(count // files, _MIN_ROWS_PER_FILE)).parquet(path)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sensorweir import filesystem, schemas
 from sensorweir.deployment import ProducerSettings
 from sensorweir.operators import offsets
+from sensorweir.session import task_slots
 from sensorweir.sinks.batch_log import BatchLog
 from sensorweir.sinks.file_table import no_rows
 from sensorweir.sources.tables import stream_parquet, table_path
@@ -76,7 +77,7 @@ class KafkaTopics:
 
     def subscribe(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
         """Unless the subscription says otherwise, a busy partition is read by many tasks."""
-        spread = {"minPartitions": str(spark.sparkContext.defaultParallelism)}
+        spread = {"minPartitions": str(task_slots(spark))}
         options = {**spread, **self.source_options(subscription)}
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorweir.operators import sends, traffic
-from sensorweir.session import shuffling_into_at_most
+from sensorweir.session import shuffling_into_at_most, task_slots
 from sensorweir.sinks.batch_log import KeyedTable
 from sensorweir.streaming.control import StreamSpec
 from sensorweir.streaming.live_table import LiveTable
@@ -21,7 +21,7 @@ class _WindowedAggregate(LiveTable):
     def start(self, stream: DataFrame, spec: StreamSpec) -> StreamingQuery:
         """Every state partition writes files in every batch, so there is at most one per core."""
         spark = stream.sparkSession
-        with shuffling_into_at_most(spark, spark.sparkContext.defaultParallelism):
+        with shuffling_into_at_most(spark, task_slots(spark)):
             return super().start(stream, spec)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
