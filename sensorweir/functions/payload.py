@@ -10,6 +10,9 @@ from sensorweir.functions.timetext import event_instant
 
 READING_FIELDS = ("device_id", "battery_level", "motion_detected", "timestamp")
 
+# By default, Spark reads a JSON object that holds a string of over 20 MB as all nulls.
+ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 
 def utf8_text(data: ColumnOrName) -> Column:
     """Bytes as text, a bad byte reading as U+FFFD."""
@@ -23,7 +26,7 @@ def payload_bytes(payload: ColumnOrName = "msg_value") -> Column:
 
 def parse_payload(payload: ColumnOrName, schema: str = schemas.READING) -> Column:
     """A payload as a struct. Missing and mistyped fields are null; all are if it is no object."""
-    return F.from_json(as_column(payload).cast("string"), schema)
+    return F.from_json(as_column(payload).cast("string"), schema, ANY_STRING_LENGTH)
 
 
 def encode_payload() -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from sensorweir import filesystem, schemas
+from sensorweir.functions.payload import ANY_STRING_LENGTH
 from sensorweir.operators.joins import covering, join_on
 from sensorweir.session import checkpointed, task_slots
 
@@ -19,6 +20,7 @@ _FORMAT_OPTIONS = {
         "timeZone": "UTC",
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
         "ignoreNullFields": "true",
+        **ANY_STRING_LENGTH,
     },
     "csv": {"header": "true"},
 }

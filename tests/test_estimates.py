@@ -13,7 +13,7 @@ from sensorweir.operators import readings, traffic
 from sensorweir.plans.landing import synthetic_readings
 from sensorweir.sources.tables import read_table
 from tests import awkward_tables
-from tests.support import START, frame, rows_of
+from tests.support import START, frame, message, rows_of
 
 
 @pytest.fixture(scope="module", params=["awkward", "many devices"])
@@ -84,6 +84,12 @@ def test_latency_percentiles_are_real_values_near_their_rank(messages):
             assert any(abs(rank - share * count) <= 0.005 * count + 1 for rank in ranks)
 
 
+def test_the_empty_id_is_a_device(spark):
+    messages = frame(spark, "messages", [message(0, device_id=""), message(1, device_id=None)])
+    assert rows_of(traffic.active_devices(messages).select("messages", "devices")) == [(1, 1)] * 2
+    assert rows_of(traffic.heavy_devices(messages)) == [("topic-parq", "", 1, 1)]
+
+
 def test_synthetic_readings_are_uniform_independent_and_in_time_order(spark, sample_dir):
     result = synthetic_readings(spark, sample_dir).withColumn("ts", event_instant("timestamp"))
     columns = result.toArrow().sort_by("row_id").to_pydict()

@@ -142,6 +142,21 @@ def test_a_failing_query_stops_the_other_and_is_reported(spark, topic, tmp_path)
     assert not spark.streams.active
 
 
+def test_unusual_text_survives_the_json_files(spark, topic, tmp_path):
+    # Made up for the test: control characters, line separators and a 21 MB value.
+    texts = ["\0\r\u2028\x85\\\"", "\ufeff𝄞", " ", "null", "x" * 21_000_000]
+    rows = [message(n, "topic-json", device_id=text) for n, text in enumerate(texts)]
+    add_file(topic, "messages", rows)
+
+    def digests(values) -> list[int]:
+        return sorted(hash(value) for value in values)
+
+    landed = jobs.land_readings_json(spark, str(tmp_path)).toArrow()["device_id"]
+    assert digests(landed.to_pylist()) == digests(texts)
+    archived = jobs.archive_raw_messages(spark, str(tmp_path)).toArrow()["value"]
+    assert digests(archived.to_pylist()) == digests(row["msg_value"].decode() for row in rows)
+
+
 def test_the_console_shows_values_uncut(spark, topic, tmp_path, capsys):
     add_file(topic, "messages", [message(0, "test-topic", device_id="x" * 500)])
     jobs.tail_topic_console(spark, str(tmp_path))

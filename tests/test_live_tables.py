@@ -138,6 +138,13 @@ def test_a_late_reading_joins_two_sessions(harness):
     assert sessions.replay_last_batch() == joined
 
 
+def test_sessions_join_across_midnight_in_either_order(harness):
+    sessions = harness(MotionSessions, schemas.READING)
+    sessions.feed(motion(-300), motion(86_400 + 299))
+    joined = sessions.feed(motion(0), motion(86_400 - 1))
+    assert set(joined) == {("a", at(-300), at(0), 2), ("a", at(86_399), at(86_699), 2)}
+
+
 def test_late_levels_split_and_rejoin_battery_alerts(harness):
     alerts = harness(BatteryAlerts, "messages")
 

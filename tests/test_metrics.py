@@ -70,6 +70,13 @@ def test_of_equally_large_groups_the_lowest_is_the_main_one(spark):
     ]
 
 
+def test_huge_and_negative_values_are_grouped_by_their_true_distance(spark):
+    values = {"a": -1.5, "b": -1e-300, "c": 3.0, "d": 1e300, "e": -1e300, "f": 6.000000000000001}
+    samples = gauge(spark, *[(client, 0, value) for client, value in values.items()])
+    outliers = ranking.outlier_series(samples, "topic", tolerance=3).where("intervals > 0")
+    assert rows_of(outliers.select("series")) == [("client=d",), ("client=e",), ("client=f",)]
+
+
 def test_rules_skip_invalid_patterns_and_fill_templates_once(spark):
     rules = [
         (1, "x", "(unclosed", "never", None, "GAUGE"),

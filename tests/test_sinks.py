@@ -138,6 +138,13 @@ def test_statistics_files_have_a_header_and_fixed_decimals(spark, few_rows, tmp_
     ]
 
 
+def test_any_topic_name_survives_as_a_statistics_folder(spark, tmp_path):
+    topics = ["007", "a/b=c", "50% *", " padded ", "Topic", "topic", "été", "_x", "2024-11-03"]
+    sends = [(-1, t, "kpython", None, 0, at(s), None, None, None) for t in topics for s in (0, 10)]
+    result = producers.producer_stats_csv(spark, write_tables(tmp_path, sends=sends))
+    assert rows_of(result.select("run_id", "topic")) == rows_of((-1, topic) for topic in topics)
+
+
 def test_a_time_range_opens_only_the_dates_that_can_hold_it(spark, few_rows, tmp_path):
     result = maintenance.read_landed_time_range(spark, few_rows, str(tmp_path))
     for file in tmp_path.glob("backfilled/date=2024-1[01]-[20][98]/*/part-*"):
