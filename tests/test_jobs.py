@@ -77,6 +77,13 @@ def test_matches_its_statement_on_awkward_tables(on_awkward, job):
     assert_matches_statement(on_awkward, job)
 
 
+@pytest.mark.parametrize("job", ["compact_landed_table"])
+def test_small_folders_end_as_one_file(on_sample, job):
+    counts = on_sample[job].rows.to_pydict()
+    assert max(counts["files_before"]) >= 3
+    assert set(counts["files_after"]) == {1}
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_copes_with_empty_tables(on_empty, job):
     always_reported = 2 if job == "stack_health_report" else 0

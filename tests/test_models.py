@@ -9,7 +9,9 @@ import pytest
 from sensorweir.functions.clock import HOUR
 from sensorweir.operators import devices
 from sensorweir.operators.clustering import with_clusters
+from sensorweir.operators.readings import device_events
 from sensorweir.plans import fleet, producers, sql, topics
+from sensorweir.sources.tables import read_archive
 from tests import awkward_tables
 from tests.support import assert_same_rows, at, frame, message, rows_of, run_sql, write_tables
 
@@ -76,8 +78,23 @@ def assert_settled(rows, clusters_used: int) -> None:
     assert (distances - to_means.min(axis=1)).max() <= 0.01
 
 
-def test_devices_are_nearest_to_their_own_cluster(spark, sample_dir):
-    assert_settled(rows_of(fleet.cluster_device_activity(spark, sample_dir).drop("device_id")), 4)
+def test_devices_have_their_true_profile_and_nearest_cluster(spark, sample_dir):
+    clustered = rows_of(fleet.cluster_device_activity(spark, sample_dir))
+    assert_settled([row[1:] for row in clustered], 4)
+
+    motions = defaultdict(list)
+    events = device_events(read_archive(spark, sample_dir)).dropna(subset="motion_detected")
+    for device, ts, motion in rows_of(events.select("device_id", "event_ts", "motion_detected")):
+        motions[device].append((ts.hour // 6, motion))
+
+    def share(seen, quarter) -> float:
+        return float(np.mean([m for q, m in seen if q == quarter] or [m for _, m in seen]))
+
+    busy = {device: seen for device, seen in motions.items() if len(seen) >= 20}
+    assert_same_rows(
+        [row[:5] for row in clustered],
+        [(device, *[share(seen, q) for q in range(4)]) for device, seen in busy.items()],
+    )
 
 
 @pytest.mark.parametrize("rare", [[], [0.9], [0.1001, 0.1002, 0.1003]], ids=len)
