@@ -35,6 +35,11 @@ class LiveTable(ABC):
     def read(self, spark: SparkSession) -> DataFrame:
         return self.result.read(spark)
 
+    def live_folders(self, spark: SparkSession) -> list[str]:
+        """The data folders still needed, for the result and for any history kept beside it."""
+        tables = [part for part in vars(self).values() if isinstance(part, BatchLog | KeyedTable)]
+        return [folder for table in tables for folder in table.live_folders(spark)]
+
     def catch_up_state(self, batch: DataFrame, batch_id: int) -> bool:
         """Whether the result already has this batch of a stateful query.
 

@@ -178,6 +178,14 @@ def test_rollups_ignore_repeats_and_take_the_greater_value(harness):
     assert rollups.replay_last_batch() == updated
 
 
+def test_live_folders_include_the_history_beside_the_result(spark, harness, tmp_path):
+    rollups = harness(MetricRollups, "metric_samples")
+    rollups.feed(sample(0, 1))
+    written = sorted(map(str, tmp_path.glob("table/*/batch-*")))
+    assert len(written) == 2
+    assert sorted(rollups.table.live_folders(spark)) == written
+
+
 def test_an_older_reading_never_replaces_a_device_state(spark, harness):
     states = harness(DeviceStates, "messages")
     archive = frame(spark, schemas.READING, [("iot_device_1", 80, None, time_text(100))])
