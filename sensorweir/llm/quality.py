@@ -103,7 +103,8 @@ def fit_quality_model(
     fourier = FourierFeatures.draw(centre, widths, features, seed)
 
     gram, moment = _normal_equations(examples, fourier)
-    inverse = np.linalg.inv(gram + ridge * np.eye(fourier.size))
+    # Not `inv`: OpenBLAS's threaded LU can deadlock in a process that has forked the JVM.
+    inverse = np.linalg.pinv(gram + ridge * np.eye(fourier.size), hermitian=True)
     weights = inverse @ moment
 
     def left_out_score(statistics: pa.Array, label: pa.Array) -> pa.Array:
