@@ -12,11 +12,15 @@ SLICE_BYTES = 1 << 20
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive whole texts of up to `max_bytes` together; a longer text comes alone."""
-    offsets = offsets_of(pc.binary_length(texts).to_numpy())
-    start = 0
-    while start < len(texts):
-        stop = max(start + 1, int(offsets.searchsorted(offsets[start] + max_bytes, "right")) - 1)
-        yield texts[start:stop]
+    return (texts[part] for part in packed(pc.binary_length(texts).to_numpy(), max_bytes))
+
+
+def packed(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive items whose sizes add up to at most `limit`; a larger item comes alone."""
+    offsets, start = offsets_of(sizes), 0
+    while start < len(sizes):
+        stop = max(start + 1, int(offsets.searchsorted(offsets[start] + limit, "right")) - 1)
+        yield slice(start, stop)
         start = stop
 
 

@@ -1,6 +1,7 @@
 """Column helpers shared by the corpus operators."""
 
-from collections.abc import Callable, Iterable
+import json
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -41,5 +42,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """An array that is one node of the plan, where `lit` would build a node for each element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def sha256(value: ColumnOrName) -> Column:
     return F.sha2(as_column(value).cast("binary"), 256)

@@ -1,12 +1,15 @@
-"""Intermediate tables, and joins that stay balanced when one key holds many of the rows."""
+"""Intermediate tables, and joins and orderings that stay spread over all tasks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sensorweir.llm.columns import constant_array
 from sensorweir.session import job_folder
 
 # A key with fewer rows than this is not worth splitting.
 _SMALLEST_SHARE = 128
+# Groups are dealt to partitions by hash, which is even only if each partition gets several.
+GROUPS_PER_PARTITION = 16
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -25,7 +28,7 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join stored `rows` to stored `groups`: one row per non-null key, with its `size` in rows.
+    """Join `rows` to stored `groups`: one row per non-null key, with its `size` in rows.
 
     A key with more than one partition's share of the rows gets a salt for each share, and its rows
     take the salts by the task that read them. Fewer keys than partitions can be that large, which
@@ -40,3 +43,47 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner"
     )
     repeated = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("salts").join(repeated, [key, "salt"], how).drop("salt")
+
+
+def with_next(rows: DataFrame, key: str, tie_breaker: str, column: str, name: str) -> DataFrame:
+    """Add as `name` the `column` of the next row by an integer `key`; the first follows the last.
+
+    Null keys come first, and rows with one key are ordered by `tie_breaker` in a single task. The
+    keys are cut into blocks at their quantiles. The rows at the start of a block also visit the end
+    of the block before, so one shuffle is enough and no window spans the table.
+    """
+    order = F.coalesce(F.col(key).cast("bigint"), F.lit(-(1 << 63)))
+    wanted = GROUPS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    shares = constant_array([block / wanted for block in range(wanted)], "double")
+    least, quantiles = rows.agg(F.min(order), F.percentile_approx(order, shares, 4 * wanted)).first()
+    # Quantiles pass through doubles, so a very large one may be no key any more.
+    guesses = sorted({least or 0, *(quantiles or [])})
+    starts = sorted(start for _, start in rows.groupBy(_block(order, guesses)).agg(F.min(order)).collect())
+
+    home = _block(order, starts)
+    own_seat = F.struct(home.alias("block"), F.lit(False).alias("visiting"))
+    before = F.pmod(home - 1, F.lit(max(len(starts), 1)))
+    visit = F.struct(before.alias("block"), F.lit(True).alias("visiting"))
+    opens_block = F.get(constant_array(starts, "bigint"), home) == order
+    seats = F.when(opens_block, F.array(own_seat, visit)).otherwise(F.array(own_seat))
+
+    row = F.col("row")
+    in_block = Window.partitionBy("block").orderBy("visiting", row[key], row[tie_breaker])
+    return (
+        rows.drop(name)
+        .select(F.struct("*").alias("row"), F.inline(seats))
+        .withColumn("following", F.lead(row[column]).over(in_block))
+        .where(~F.col("visiting"))
+        .select("row.*", F.col("following").alias(name))
+    )
+
+
+def _block(value: Column, starts: list[int]) -> Column:
+    """The place of the last of the ascending `starts` that is not above `value`, by bisection."""
+    known = constant_array(starts, "bigint")
+    steps = [1 << power for power in range(len(starts).bit_length(), -1, -1)]
+    return F.aggregate(
+        constant_array(steps, "int"),
+        F.lit(0),
+        lambda at, step: F.when(F.get(known, at + step) <= value, at + step).otherwise(at),
+    )

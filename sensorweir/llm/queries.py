@@ -3,11 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorweir.llm.columns import sha256
+from sensorweir.llm.chat import DEFAULT_TEMPLATE, format_conversations, masked_texts
+from sensorweir.llm.columns import sha256, text_bytes, text_or_empty
+from sensorweir.llm.dataflow import stored, with_next
 from sensorweir.llm.decontamination import find_contamination
+from sensorweir.llm.imatch import add_fingerprints, likeness
 from sensorweir.llm.language_id import fit_language_model, identify_languages
+from sensorweir.llm.mixing import mix_sources
 from sensorweir.llm.quality import score_quality
 from sensorweir.llm.secret_scan import GENERIC_RULES, find_secrets
+from sensorweir.llm.simhash import near_duplicate_groups
+from sensorweir.llm.substring_dedup import remove_repeats
 from sensorweir.llm.tables import read_corpus_table
 from sensorweir.llm.token_counts import count_tokens, tokenizer_path
 
@@ -42,6 +48,50 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_report(conversations: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the trained text as read back from the output.
+
+    Parts are parsed where they were formatted. Only for the digests, which cannot be computed in
+    pieces, do the parts of a long conversation meet.
+    """
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    trained = masked_texts(F.col("formatted"), F.col("loss_mask"))
+    read_back = F.struct(
+        "part", F.array_join(lines, "").alias("turns"), F.array_join(trained, "").alias("loss")
+    )
+    whole = (
+        format_conversations(conversations)
+        .withColumn("turns", DEFAULT_TEMPLATE.parse(F.col("formatted")))
+        .groupBy("conv_id")
+        .agg(
+            F.sum(F.size("turns")).alias("n_turns"),
+            F.sum(F.length("formatted")).alias("formatted_chars"),
+            F.sort_array(F.collect_list(read_back)).alias("parts"),
+        )
+    )
+    loss = F.array_join("parts.loss", "")
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        sha256(F.array_join("parts.turns", "")).alias("turns_sha256"),
+        F.length(loss).cast("bigint").alias("loss_chars"),
+        sha256(loss).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def near_duplicates(
+    spark: SparkSession, data_dir: str, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
+    """The SimHash of each document, and the least id among its near duplicates."""
+    return near_duplicate_groups(_documents(spark, data_dir), shingle_words, max_distance).select(
+        "doc_id",
+        F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+        "component_id",
+        "group_size",
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """The quality of each document. The labels of a fifth of the ids are held out."""
     held_out = _in_fold(0, of=5)
@@ -81,6 +131,43 @@ def contamination_report(spark: SparkSession, data_dir: str, window: int = 10) -
     )
 
 
+def revision_likeness(revisions: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """How like the fingerprint of each `text` is to its `edited_text`'s and to the next document's.
+
+    The first follows the last `doc_id`, and rows with one id go by the hash of their text.
+    """
+    columns = {"fingerprint": "text", "edited_fingerprint": "edited_text"}
+    prints = add_fingerprints(revisions, lexicon, columns).select(
+        "doc_id",
+        F.length(text_or_empty("text")).cast("bigint").alias("n_chars"),
+        sha256(text_bytes("edited_text")).alias("edited_sha256"),
+        *columns,
+        F.xxhash64("text").alias("text_hash"),
+    )
+    return with_next(stored(prints), "doc_id", "text_hash", "fingerprint", "next").select(
+        *prints.drop("text_hash").columns,
+        likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        likeness("fingerprint", "next").alias("near_next"),
+    )
+
+
+def source_mixture(spark: SparkSession, data_dir: str, size_exponent: float = 0.5) -> DataFrame:
+    """Every document with its places in a mixture that evens out the sizes of the sources."""
+    return mix_sources(_documents(spark, data_dir), size_exponent=size_exponent)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
+    """What is left of each document without the long passages that occur more than once."""
+    n_bytes = F.length(text_bytes("text")).cast("bigint")
+    return remove_repeats(_documents(spark, data_dir).select("doc_id", "text"), min_bytes).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        sha256("kept").alias("kept_sha256"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
