@@ -36,7 +36,7 @@ class ChatTemplate:
 
     def header(self, role: Column) -> Column:
         other = F.concat(F.lit(_OTHER_ROLE), F.url_encode(role))
-        label = F.coalesce(_looked_up(role, self.labels), other)
+        label = F.coalesce(_found(role, self.labels), other)
         return F.concat(F.lit(self.opening), label, F.lit(_AFTER_LABEL))
 
     @property
@@ -66,8 +66,8 @@ class ChatTemplate:
         roles = {label: role for role, label in self.labels.items()}
 
         def turn(label: Column, body: Column) -> Column:
-            encoded = F.when(label.startswith(_OTHER_ROLE), F.substr(label, F.lit(len(_OTHER_ROLE) + 1)))
-            role = F.coalesce(_looked_up(label, roles), F.try_url_decode(encoded))
+            decoded = F.try_url_decode(F.substr(label, F.lit(len(_OTHER_ROLE) + 1)))
+            role = F.when(label.startswith(_OTHER_ROLE), decoded).otherwise(_found(label, roles))
             sound = role.isNotNull() & ~body.contains(self.opening) & ~body.contains(self.closing)
             text = F.when(body.contains("\\"), self.unescaped(body)).otherwise(body)
             return F.when(sound, F.struct(role.alias("role"), text.alias("text")))
@@ -110,7 +110,7 @@ def format_conversations(
     role = text_or_empty("role")
     rendered = turns.select(
         "conv_id",
-        part_of(F.col("turn"), turns_per_part).alias("part"),
+        F.greatest(F.call_function("div", "turn", F.lit(turns_per_part)), F.lit(0)).alias("part"),
         "turn",
         F.when(role.isin(*trained_roles), F.octet_length(template.header(role))).alias("header"),
         _rendered_until_identical(role, text_or_empty("text"), template).alias("rendered"),
@@ -134,10 +134,6 @@ def format_conversations(
     )
 
 
-def part_of(turn: Column, turns_per_part: int) -> Column:
-    return F.greatest(F.call_function("div", turn, F.lit(turns_per_part)), F.lit(0))
-
-
 def masked_texts(
     formatted: Column, loss_mask: Column, template: ChatTemplate = DEFAULT_TEMPLATE
 ) -> Column:
@@ -168,5 +164,5 @@ def _rendered_until_identical(role: Column, text: Column, template: ChatTemplate
     return let(F.struct(role.alias("role"), text.alias("text")), first_faithful)
 
 
-def _looked_up(key: Column, table: Mapping[str, str]) -> Column:
+def _found(key: Column, table: Mapping[str, str]) -> Column:
     return F.coalesce(*[F.when(key == name, value) for name, value in table.items()], F.lit(None))

@@ -53,13 +53,7 @@ def with_next(rows: DataFrame, key: str, tie_breaker: str, column: str, name: st
     of the block before, so one shuffle is enough and no window spans the table.
     """
     order = F.coalesce(F.col(key).cast("bigint"), F.lit(-(1 << 63)))
-    wanted = GROUPS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    shares = constant_array([block / wanted for block in range(wanted)], "double")
-    least, quantiles = rows.agg(F.min(order), F.percentile_approx(order, shares, 4 * wanted)).first()
-    # Quantiles pass through doubles, so a very large one may be no key any more.
-    guesses = sorted({least or 0, *(quantiles or [])})
-    starts = sorted(start for _, start in rows.groupBy(_block(order, guesses)).agg(F.min(order)).collect())
-
+    starts = _block_starts(rows, order)
     home = _block(order, starts)
     own_seat = F.struct(home.alias("block"), F.lit(False).alias("visiting"))
     before = F.pmod(home - 1, F.lit(max(len(starts), 1)))
@@ -78,6 +72,16 @@ def with_next(rows: DataFrame, key: str, tie_breaker: str, column: str, name: st
     )
 
 
+def _block_starts(rows: DataFrame, key: Column) -> list[int]:
+    """Keys that cut the rows into blocks of like size, a few for each partition."""
+    wanted = GROUPS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    shares = constant_array([block / wanted for block in range(wanted)], "double")
+    quantiles = rows.agg(F.percentile_approx(key, shares, 4 * wanted)).first()[0] or []
+    # Quantiles pass through doubles, so a very large one may no longer be a key.
+    blocks = rows.groupBy(_block(key, sorted(set(quantiles)))).agg(F.min(key))
+    return sorted(start for _, start in blocks.collect())
+
+
 def _block(value: Column, starts: list[int]) -> Column:
     """The place of the last of the ascending `starts` that is not above `value`, by bisection."""
     known = constant_array(starts, "bigint")

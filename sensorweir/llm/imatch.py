@@ -69,7 +69,8 @@ def idf_lexicon(docs: DataFrame, min_idf: float = 1.5, max_idf: float = 7.0) ->
     All rows count, null texts and repeats too. The lexicon cannot grow with the corpus: it has at
     most e ** `max_idf` times as many terms as the average document.
     """
-    frequencies = docs.select(F.explode(distinct_terms("text")).alias("term")).groupBy("term").count()
+    held = docs.select(F.explode(distinct_terms("text")).alias("term"))
+    frequencies = held.groupBy("term").count()
     idf = F.log(docs.count() / F.col("count"))
     return stored(frequencies.where(idf.between(min_idf, max_idf)).select("term"))
 

@@ -35,7 +35,8 @@ _EXCLUDED = 1000.0
 # Bytes of text times languages that are scored at once.
 _SLICE_CELLS = 8 << 20
 
-_LABELS = "struct<lang_pred string, score double, spans array<struct<lang string, start bigint, end bigint>>>"
+_SPAN = "struct<lang string, start bigint, end bigint>"
+_LABELS = f"struct<lang_pred string, score double, spans array<{_SPAN}>>"
 
 
 class LanguageModel(NamedTuple):

@@ -41,7 +41,7 @@ def mix_sources(
     shuffle_by: Sequence[str] = ("doc_id",),
     seed: int = 0,
 ) -> DataFrame:
-    """Give the documents their places in a mixture of `total_docs`, by default as many as there are.
+    """Place the documents in a mixture of `total_docs`, by default as many as there are.
 
     `weights` are by `source`; one that is left out gets none. Without them, a source weighs its
     number of documents to the power `size_exponent`. Each source is shuffled by a seeded hash of
@@ -70,7 +70,8 @@ def mix_sources(
         "shares_before": [*accumulate(shares, initial=0)][:-1],
         "draws": [_draws(own, sum(shares), total, block_docs) for own in slots],
     }
-    ranked = _ranked(docs.drop(*SCHEDULE_COLUMNS), names, plan, F.xxhash64(F.lit(seed), *shuffle_by))
+    lot = F.xxhash64(F.lit(seed), *shuffle_by)
+    ranked = _ranked(docs.drop(*SCHEDULE_COLUMNS), names, plan, lot)
 
     rank, size, share = F.col("rank"), F.col("size"), F.nullif("share", F.lit(0))
     last_epoch = floor_div(F.col("draws") - 1 - rank, size)
@@ -158,6 +159,7 @@ def _ranked(
 
     counts = dict(placed.groupBy("cell").count().collect())
     before = [*accumulate((counts.get(cell, 0) for cell in range(sum(cells))), initial=0)]
-    in_cell = Window.partitionBy("cell").orderBy("lot", F.xxhash64(F.col("document").cast("string")))
-    place = F.get(constant_array(before, "bigint"), F.col("cell")) + F.row_number().over(in_cell) - 1
+    content = F.xxhash64(F.col("document").cast("string"))
+    in_cell = F.row_number().over(Window.partitionBy("cell").orderBy("lot", content)) - 1
+    place = F.get(constant_array(before, "bigint"), F.col("cell")) + in_cell
     return placed.withColumn("rank", place - F.col("docs_before"))

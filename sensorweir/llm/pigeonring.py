@@ -64,8 +64,8 @@ class _Ring:
             fingerprints, bits = (column.to_numpy() for column in batch.columns)
             chains, ring = self._chains(bits)
             for start in range(self.segments):
-                equal = ~bits | chains[ring, start, self.budgets.count(0) - 1]
-                bucket = records(bits=bits, start=np.full_like(bits, start), key=fingerprints & equal)
+                key = fingerprints & (~bits | chains[ring, start, self.budgets.count(0) - 1])
+                bucket = records(bits=bits, start=np.full_like(bits, start), key=key)
                 yield pa.record_batch({"fingerprint": fingerprints, "bucket": bucket})
 
     def links(self, buckets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

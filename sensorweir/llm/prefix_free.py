@@ -43,9 +43,9 @@ def parse(
 ) -> Parse:
     """Parse non-empty texts laid end to end, with a trigger about every `phrase_bytes`."""
     triggers = np.flatnonzero(~rolling_hashes(data, trigger_bytes) <= (1 << 32) // phrase_bytes)
-    triggers = triggers[triggers + trigger_bytes <= offsets[offsets.searchsorted(triggers, "right")]]
+    in_one_text = triggers + trigger_bytes <= offsets[offsets.searchsorted(triggers, "right")]
     is_start = np.zeros(len(data), bool)
-    is_start[triggers] = is_start[offsets[:-1]] = True
+    is_start[triggers[in_one_text]] = is_start[offsets[:-1]] = True
 
     starts = np.flatnonzero(is_start)
     texts = offsets.searchsorted(starts, "right") - 1

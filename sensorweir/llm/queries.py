@@ -36,7 +36,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda found: found["kind"].isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        spans = F.transform(secrets, lambda at: F.concat_ws(":", at.kind, at.start, at.end))
         return F.array_join(spans, ",")
 
     generic = [rule.kind for rule in GENERIC_RULES]
@@ -54,7 +54,7 @@ def chat_report(conversations: DataFrame) -> DataFrame:
     Parts are parsed where they were formatted. Only for the digests, which cannot be computed in
     pieces, do the parts of a long conversation meet.
     """
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     trained = masked_texts(F.col("formatted"), F.col("loss_mask"))
     read_back = F.struct(
         "part", F.array_join(lines, "").alias("turns"), F.array_join(trained, "").alias("loss")

@@ -30,7 +30,8 @@ def script_table() -> np.ndarray:
     """The script code of every code point, from the ranges of the Unicode database."""
     every_point = np.arange(sys.maxunicode + 1, dtype="<u4")
     characters = every_point.tobytes().decode("utf-32-le", "surrogatepass")
-    classes = [(rf"\p{{{name}}}", code) for code, name in enumerate(_SPACED + _UNSPACED, _FIRST_NAMED)]
+    named = enumerate(_SPACED + _UNSPACED, _FIRST_NAMED)
+    classes = [(rf"\p{{{name}}}", code) for code, name in named]
     table = np.full(len(characters), _OTHER_LETTER, np.uint8)
     for members, code in [*classes, (r"\P{L}", _NO_LETTER), (r"\p{M}", _MARK)]:
         for found in regex.finditer(f"{members}+", characters):

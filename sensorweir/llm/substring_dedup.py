@@ -85,7 +85,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_limit: int = 40
 def _repeated_windows(
     texts: DataFrame, window_bytes: int, anchor_lengths: Sequence[int], bucket_limit: int
 ) -> DataFrame:
-    """`_MARKS`: runs of repeated windows in the texts, except in those that are `marked` already."""
+    """`_MARKS`: runs of repeated windows in the texts, except in those already `marked`."""
     anchor_bytes, *longer = anchor_lengths
     cut = partial(_excerpt_rows, window_bytes=window_bytes, anchor_bytes=anchor_bytes)
     excerpts = stored(texts.mapInArrow(cut, _EXCERPTS))
@@ -107,7 +107,8 @@ def _repeated_windows(
     undecided = F.bool_or(~F.col("marked")).alias("undecided")
     buckets = distinct.groupBy("anchor").agg(size, periodic, undecided)
     buckets = stored(buckets.where(can_repeat & F.col("undecided")).select("anchor", "size"))
-    contested = _with_text(join_groups(distinct.drop("size"), buckets, "anchor"), texts, window_bytes)
+    wanted = join_groups(distinct.drop("size"), buckets, "anchor")
+    contested = _with_text(wanted, texts, window_bytes)
 
     too_large = F.col("size") > bucket_limit
     if longer and not buckets.where(too_large).isEmpty():
