@@ -109,8 +109,6 @@ class _SentencePieceTokenizer:
         keeps_spaces = library.normalize("a  b ") == " a  b ".replace(" ", _SPACE_SYMBOL)
         spans_words = any(_SPACE_SYMBOL in token.lstrip(_SPACE_SYMBOL) for token in tokens)
         self._by_spaces = keeps_spaces and not spans_words
-        if self._by_spaces:
-            library.override_normalizer_spec(add_dummy_prefix=False)
 
     def split(self, texts: pa.Array) -> Pieces:
         if not self._by_spaces:
@@ -119,7 +117,11 @@ class _SentencePieceTokenizer:
         return _split_before_spaces(pc.if_else(pc.equal(texts, ""), texts, spaced))
 
     def lengths(self, pieces: Sequence[str]) -> list[int]:
-        return list(map(len, self._library.encode(list(pieces), num_threads=1)))
+        if not self._by_spaces:
+            return list(map(len, self._library.encode(list(pieces), num_threads=1)))
+        # The library puts each piece's first space back, unless that space is all there is.
+        encoded = self._library.encode([piece[1:] for piece in pieces], num_threads=1)
+        return [len(tokens) or 1 for tokens in encoded]
 
 
 def _split_words(texts: pa.Array, ends_word: np.ndarray) -> Pieces:
