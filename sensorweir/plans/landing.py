@@ -19,7 +19,7 @@ from sensorweir.operators import checkpoints, devices, readings
 from sensorweir.session import job_folder
 from sensorweir.sinks.batch_log import BatchLog
 from sensorweir.sinks.file_table import FileTable, landed_table
-from sensorweir.sources.replay import Feed
+from sensorweir.sources.replay import History
 from sensorweir.sources.tables import read_archive, read_table
 from sensorweir.sources.topics import FolderTopics, KafkaTopics, Subscription, stored_topics
 from sensorweir.streaming import landing
@@ -105,18 +105,14 @@ def resume_landing(
     The table keeps partition and offset, so it shows that each message landed exactly once.
     """
     folder = job_folder(spark, out_dir)
-    feed = Feed.prepare(_stored_topic(spark, data_dir, topic), f"{folder}/feeds/resumed", 2)
+    history = History(
+        spark, data_dir, "messages", lambda rows: rows.where(F.col("topic") == topic), instalments=2
+    )
     table = landed_table(f"{folder}/resumed", columns=_TRACEABLE_READING)
     spec = StreamSpec(f"{topic}_resumed_sink", f"{folder}/checkpoints/resumed")
-
-    def run_until_caught_up() -> None:
-        landing.land_readings(feed.stream(), table, spec).awaitTermination()
-
-    feed.deliver(0)
-    run_until_caught_up()
-    run_until_caught_up()
-    feed.deliver(1)
-    run_until_caught_up()
+    for instalment in (0, 0, 1):
+        messages = history.released_through(instalment, f"{folder}/instalments/resumed")
+        landing.land_readings(messages, table, spec).awaitTermination()
     return table.read(spark)
 
 
@@ -132,17 +128,14 @@ def subscribe_live_topic(
 ) -> DataFrame:
     """Subscribe to a topic at its latest offsets, and land what is published from then on.
 
-    With `servers`, the topic is on that Kafka cluster. Without, a folder stands in for the broker,
-    and the topic's stored messages are played into it once the subscription exists.
+    With `servers`, the topic is on that Kafka cluster. Without, the `messages` table is followed
+    in place. Either way the first run only joins and so lands nothing that was there already, and
+    each later run on the same `out_dir` lands what has been published since.
     """
     folder = job_folder(spark, out_dir)
     subscription = Subscription([topic], "latest", group_id, client_options)
-    if servers:
-        messages = KafkaTopics(servers).subscribe(spark, subscription)
-    else:
-        feed = Feed.prepare(_stored_topic(spark, data_dir, topic), f"{folder}/feeds/live", 1)
-        messages = FolderTopics(feed.inbox).subscribe(spark, subscription)
-        feed.deliver(0)
+    source = KafkaTopics(servers) if servers else stored_topics(data_dir, f"{folder}/groups")
+    messages = source.subscribe(spark, subscription)
     table = landed_table(f"{folder}/live", columns=f"topic string, {_TRACEABLE_READING}")
     spec = StreamSpec(f"{topic}_live_sink", f"{folder}/checkpoints/live", trigger)
     landing.land_readings(messages, table, spec).awaitTermination()
@@ -202,10 +195,6 @@ def _follow(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     return stored_topics(data_dir).subscribe(spark, Subscription(topics))
 
 
-def _stored_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    return read_table(spark, data_dir, "messages").where(F.col("topic") == topic)
-
-
 def _run_services(
     spark: SparkSession, data_dir: str, out_dir: str | None, *services: LandingService
 ) -> list[DataFrame]:

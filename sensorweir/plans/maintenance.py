@@ -91,7 +91,8 @@ def compact_landed_table(
     landed = landed_table(f"{folder}/streamed")
     spec = StreamSpec(f"{topic}_batched_sink", f"{folder}/checkpoints/streamed")
     history = History(spark, data_dir, "messages", lambda rows: rows.where(F.col("topic") == topic))
-    history.replay(lambda stream: land_readings(stream, landed, spec), f"{folder}/feeds/streamed")
+    instalments = f"{folder}/instalments/streamed"
+    history.replay(lambda stream: land_readings(stream, landed, spec), instalments)
 
     table = CompactedTable(landed, f"{folder}/compacted")
     file_counts = table.compact(spark)

@@ -1,93 +1,82 @@
-"""Replay a stored table as a live feed, to rebuild a streaming result from history."""
+"""Replay a stored table as a stream in several batches, and keep following it as it grows."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from sensorweir import filesystem
-from sensorweir.session import task_slots
-from sensorweir.sinks.commit_log import CommitLog, new_folder_name
-from sensorweir.sources.tables import read_table, stream_parquet, table_path
+from sensorweir import schemas
+from sensorweir.sinks.commit_log import CommitLog
+from sensorweir.sources.tables import UNPACED, read_table, stream_parquet, table_path
 
 INSTALMENTS = 3
 
-_MIN_ROWS_PER_FILE = 20_000
+# Spark never lists a file whose name starts with a dot.
+_NO_FILE = ".none"
 
 
 @dataclass(frozen=True)
-class Feed:
-    """A table cut into instalments, which become visible to a stream one at a time."""
-
-    spark: SparkSession
-    schema: StructType
-    waiting: str
-    inbox: str
-
-    @classmethod
-    def prepare(cls, table: DataFrame, folder: str, instalments: int) -> "Feed":
-        """Cut a Parquet table in stored order, so that late rows stay late.
-
-        Every file is cut at the same row numbers, which needs no shuffle. A feed that was
-        prepared in `folder` before is picked up where it was left.
-        """
-        spark = table.sparkSession
-        commits = CommitLog(folder)
-        if commits.last_id(spark) is None:
-            name = new_folder_name("waiting")
-            _write_instalments(table, f"{folder}/{name}", instalments)
-            commits.commit(spark, 0, name)
-        return cls(spark, table.schema, f"{folder}/{commits.latest(spark)}", f"{folder}/inbox")
-
-    def deliver(self, instalment: int) -> None:
-        """Let an instalment arrive. An empty or already delivered one changes nothing."""
-        source = f"{self.waiting}/instalment={instalment}"
-        if filesystem.exists(self.spark, source):
-            filesystem.move(self.spark, source, f"{self.inbox}/{instalment}")
+class History:
+    """An input table, and the rows and columns of it that a streaming query needs.
 
-    def stream(self) -> DataFrame:
-        return stream_parquet(self.spark, self.inbox, self.schema)
+    The table is read in place, in instalments that are released one after another. Each is a source
+    of its own that keeps its share of the rows. All but the last are stretches of one file, so even
+    a table of one file comes in several batches. The last is everything else, including every file
+    that is added later. `folder` records where the cuts are and how many have been released.
 
-
-@dataclass(frozen=True)
-class History:
-    """An input table, and the rows and columns of it that a streaming query needs."""
+    With `in_order_of`, instalments are stretches of that time column in all files. A batch then
+    holds whole instants, and later ones than the batch before.
+    """
 
     spark: SparkSession
     data_dir: str
     table: str
     needed: Callable[[DataFrame], DataFrame] = lambda rows: rows
-
-    def replay(self, start: Callable[[DataFrame], StreamingQuery], feed_folder: str) -> None:
-        """Run a query over the whole table in several batches. It must stop when it has caught up.
-
-        A table of many files is streamed in place, and a later replay picks up its new files. One
-        with too few files is first cut into a feed, and the query restarted for each instalment.
-        """
-        stored = read_table(self.spark, self.data_dir, self.table)
-        files_per_batch = len(stored.inputFiles()) // INSTALMENTS
-        if files_per_batch and not filesystem.exists(self.spark, feed_folder):
-            path = table_path(self.data_dir, self.table)
-            options = {"maxFilesPerTrigger": str(files_per_batch)}
-            stream = stream_parquet(self.spark, path, stored.schema, options)
-            start(self.needed(stream)).awaitTermination()
-            return
-        feed = Feed.prepare(self.needed(stored), feed_folder, INSTALMENTS)
-        for instalment in range(INSTALMENTS):
-            feed.deliver(instalment)
-            start(feed.stream()).awaitTermination()
-
-
-def _write_instalments(table: DataFrame, path: str, instalments: int) -> None:
-    """Write instalments of about equal size, each in enough files to keep all cores busy."""
-    rows = table.withColumn("_row", F.col("_metadata.row_index"))
-    shares = [number / instalments for number in range(1, instalments + 1)]
-    count, ends = rows.agg(F.count("*"), F.percentile_approx("_row", shares, 100)).first()
-    cuts = ends[:-1] if count else []
-    instalment = sum(((F.col("_row") > cut).cast("int") for cut in cuts), F.lit(0))
-    files = instalments * task_slots(table.sparkSession)
-    writer = rows.withColumn("instalment", instalment).drop("_row").write.partitionBy("instalment")
-    writer.option("maxRecordsPerFile", max(count // files, _MIN_ROWS_PER_FILE)).parquet(path)
+    instalments: int = INSTALMENTS
+    in_order_of: str | None = None
+
+    def replay(self, start: Callable[[DataFrame], StreamingQuery], folder: str) -> None:
+        """Run a query that stops when it has caught up, until it has seen the whole table."""
+        for instalment in range(CommitLog(folder).last_id(self.spark) or 0, self.instalments):
+            start(self.released_through(instalment, folder)).awaitTermination()
+
+    def released_through(self, instalment: int, folder: str) -> DataFrame:
+        """The stream with this instalment and all before it. None is ever taken back."""
+        releases = CommitLog(folder)
+        division = releases.latest(self.spark) or self._divide()
+        for number in range(releases.next_id(self.spark), instalment + 1):
+            releases.commit(self.spark, number, division)
+        last = releases.last_id(self.spark)
+        sources = [self._source(n, n <= last, **division) for n in range(self.instalments)]
+        return self.needed(reduce(DataFrame.union, sources))
+
+    @property
+    def _position(self) -> Column:
+        return F.unix_micros(self.in_order_of) if self.in_order_of else F.col("_metadata.row_index")
+
+    def _divide(self) -> dict:
+        """A file with needed rows, and the positions that part them evenly."""
+        rows = self.needed(read_table(self.spark, self.data_dir, self.table))
+        file = None
+        if not self.in_order_of:
+            (file,) = rows.select("_metadata.file_name").first() or [_NO_FILE]
+            rows = rows.where(F.col("_metadata.file_name") == file)
+        shares = [number / self.instalments for number in range(1, self.instalments)]
+        cuts = rows.agg(F.percentile_approx(self._position, shares, 100)).first()[0]
+        return {"file": file, "cuts": cuts or []}
+
+    def _source(self, number: int, released: bool, file: str | None, cuts: list[int]) -> DataFrame:
+        last = self.instalments - 1
+        instalment = sum(((self._position > cut).cast("int") for cut in cuts), F.lit(0))
+        options = {} if file else dict(UNPACED)
+        if file:
+            instalment = F.when(F.col("_metadata.file_name") == file, instalment).otherwise(last)
+        if not released or (file and number < last):
+            options["pathGlobFilter"] = re.sub(r"\W", r"\\\g<0>", file) if released else _NO_FILE
+        path = table_path(self.data_dir, self.table)
+        stream = stream_parquet(self.spark, path, schemas.TABLES[self.table], options)
+        return stream.where(instalment == number)

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sensorweir import schemas
+from sensorweir.session import task_slots
+
+# A backlog is taken in batches of this much for each core, so a failure repeats only one of them.
+BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+UNPACED = {"maxBytesPerTrigger": str(2**62)}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,5 +40,8 @@ def stream_parquet(
     """Follow a single Parquet file, or all that appear anywhere under a folder, as a stream."""
     # As a glob, the path may be a file and need not exist yet.
     folder, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).options(**(options or {}))
+    options = dict(options or {})
+    if not any(option.lower().endswith("pertrigger") for option in options):
+        options["maxBytesPerTrigger"] = str(BATCH_BYTES_PER_CORE * task_slots(spark))
+    reader = spark.readStream.schema(schema).options(**options)
     return reader.parquet(f"{folder}{slash}{{{name}}}", recursiveFileLookup=True)

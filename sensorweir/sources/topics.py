@@ -89,9 +89,13 @@ class KafkaTopics:
 
 @dataclass(frozen=True)
 class FolderTopics:
-    """Topics kept as Parquet files of messages, for replays and for work without a broker."""
+    """Topics kept as Parquet files of messages, for replays and for work without a broker.
+
+    Where each consumer group joined is kept in `groups_path`, by default beside the messages.
+    """
 
     path: str
+    groups_path: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
@@ -128,14 +132,15 @@ class FolderTopics:
         """The end of every partition when the group first subscribed, kept for its restarts."""
         if not group_id:
             raise ValueError("starting at the latest offsets of a folder needs a group_id")
-        stored = BatchLog(f"{self.path}/_groups/{group_id}", schemas.POSITIONS)
+        groups = self.groups_path or f"{self.path}/_groups"
+        stored = BatchLog(f"{groups}/{group_id}", schemas.POSITIONS)
         stored.append(0, offsets.end_positions(self.read(spark)))
         return stored.read(spark)
 
 
-def stored_topics(data_dir: str) -> FolderTopics:
+def stored_topics(data_dir: str, groups_path: str | None = None) -> FolderTopics:
     """The `messages` table as a source of topics."""
-    return FolderTopics(table_path(data_dir, "messages"))
+    return FolderTopics(table_path(data_dir, "messages"), groups_path)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
