@@ -33,6 +33,8 @@ from sensorweir.operators.ordered import (
 from sensorweir.operators.readings import device_events
 from sensorweir.session import checkpointed
 
+LOW_LEVEL = 30
+RECHARGED_LEVEL = 50
 SESSION_GAP = timedelta(minutes=5)
 PROFILE_HOURS = 6
 PROFILE = {f"share_{hour:02}": hour for hour in range(0, 24, PROFILE_HOURS)}
@@ -146,21 +148,29 @@ def lowest_levels(events: DataFrame) -> DataFrame:
     )
 
 
-def battery_alerts(events: DataFrame, low: int = 30, recharged: int = 50) -> DataFrame:
+def decisive_levels(
+    events: DataFrame, low: int = LOW_LEVEL, recharged: int = RECHARGED_LEVEL
+) -> DataFrame:
+    """The lowest level of each instant, if it `is_low` or recharged."""
+    level = F.col("battery_level")
+    decisive = lowest_levels(events).where((level <= low) | (level >= recharged))
+    return decisive.withColumn("is_low", level <= low)
+
+
+def battery_alerts(
+    events: DataFrame, low: int = LOW_LEVEL, recharged: int = RECHARGED_LEVEL
+) -> DataFrame:
     """Alerts that open when a level falls to `low` and clear only when it is back at `recharged`.
 
     Levels between the two change nothing, so an alert is a run of low levels among the others.
     """
-    level = F.col("battery_level")
-    decisive = lowest_levels(events).where((level <= low) | (level >= recharged))
-    stretches = runs(
-        decisive.withColumn("is_low", level <= low), _timeline(), "is_low", {"battery_level": F.min}
-    )
+    decisive = decisive_levels(events, low, recharged)
+    stretches = runs(decisive, _timeline(), "is_low", {"battery_level": F.min})
     return stretches.where("is_low").select(
         "device_id",
         F.col("first_ts").alias("opened_at"),
         F.col("next_ts").alias("cleared_at"),
-        level.alias("min_battery"),
+        F.col("battery_level").alias("min_battery"),
     )
 
 

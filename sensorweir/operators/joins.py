@@ -1,8 +1,8 @@
 """Join helpers: null-safe keys, measured broadcasts, scan pruning and range aggregation."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from operator import or_
+from heapq import nlargest
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ Combiner = Callable[[ColumnOrName], Column]
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 _SALTS = 16
-_LISTED_VALUES_LIMIT = 32
+_LISTED_VALUES = 10_000
+_LISTED_RANGES = 256
 
 _BLOCK_BITS = 4
 _BLOCK_LEVELS = 16
@@ -51,19 +52,30 @@ def covering(rows: DataFrame, column: str) -> Column:
 def overlapping(values: DataFrame, first: str, last: str) -> Column:
     """A constant predicate for rows whose span from `first` to `last` holds any of `values`.
 
-    It names the values if they are few, and their whole range otherwise.
+    The values are integers or dates. They are named as a bounded number of ranges that leave out
+    the widest gaps, so a stray old value does not bring in all that lies between.
     """
     ((column, kind),) = values.dtypes
-    # Values come back as text, since Python cannot represent all of Spark's dates.
-    distinct = values.dropna().distinct().select(F.col(column).cast("string"))
-    ranges = [(value, value) for (value,) in distinct.take(_LISTED_VALUES_LIMIT + 1)]
-    if len(ranges) > _LISTED_VALUES_LIMIT:
-        ranges = [values.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()]
-    overlaps = [
-        (F.col(first) <= F.lit(high).cast(kind)) & (F.col(last) >= F.lit(low).cast(kind))
-        for low, high in ranges
+    number = F.unix_date(column) if kind == "date" else F.col(column)
+    literal = ("date_from_unix_date({})" if kind == "date" else "{}").format
+    terms = [
+        f"`{first}` <= {literal(high)} AND `{last}` >= {literal(low)}"
+        for low, high in _ranges(values.dropna(), number.cast("bigint"))
     ]
-    return reduce(or_, overlaps, F.lit(False))
+    return F.expr(" OR ".join(terms) or "false")
+
+
+def _ranges(values: DataFrame, number: Column) -> list[tuple[int, int]]:
+    """Ranges that hold all the numbers. If those are too many to list, blocks of them are."""
+    for shift in range(0, 64, _BLOCK_BITS):
+        listed = values.select(F.shiftright(number, shift)).distinct().take(_LISTED_VALUES + 1)
+        if len(listed) <= _LISTED_VALUES:
+            break
+    blocks = sorted(block for (block,) in listed)
+    gaps = [(after - before, before, after) for before, after in pairwise(blocks)]
+    widest = sorted(gap[1:] for gap in nlargest(_LISTED_RANGES - 1, gaps) if gap[0] > 1)
+    edges = [*blocks[:1], *chain.from_iterable(widest), *blocks[-1:]]
+    return [(low << shift, (high + 1 << shift) - 1) for low, high in zip(edges[::2], edges[1::2])]
 
 
 def range_totals(

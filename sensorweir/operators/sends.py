@@ -14,8 +14,8 @@ from sensorweir.deployment import AVERAGE_DELAY, DROPPED_MESSAGES, ERROR_RATE, M
 from sensorweir.functions.clock import MINUTE, SECOND, micros, micros_between, seconds_between
 from sensorweir.functions.numbers import decimal_ratio
 from sensorweir.operators.chained_windows import chained_windows
-from sensorweir.operators.joins import lookup_join
-from sensorweir.operators.ordered import Ordering, with_next, with_overall, with_running
+from sensorweir.operators.joins import join_on, lookup_join
+from sensorweir.operators.ordered import Ordering, top_rows, with_next, with_overall, with_running
 from sensorweir.session import checkpointed, task_slots
 
 # Client names are reused by other runs, and a single-threaded run has the one client null.
@@ -33,20 +33,27 @@ def window_stats(
     sends: DataFrame, by: Sequence[str], length: timedelta = REPORT_INTERVAL
 ) -> DataFrame:
     """Counts, rates per second and the mean delay in fixed windows, on a batch or a stream."""
+    return window_rates(window_totals(sends, by, length=length), length)
+
+
+def window_totals(
+    sends: DataFrame, by: Sequence[str], *more: Column, length: timedelta = REPORT_INTERVAL
+) -> DataFrame:
+    """The sums behind `window_stats`, which add up over any split of the sends, and `more`."""
     window = F.window("ts", f"{micros(length)} microseconds")
-    totals = sends.groupBy(*by, window).agg(
-        *[F.sum(value).alias(name) for name, value in _tallies().items()]
-    )
-    return totals.select(
-        *by,
-        F.col("window.start").alias("window_start"),
-        "msg_count",
-        "error_count",
-        "dropped_count",
-        (F.col("msg_count") / length.total_seconds()).alias("rate"),
-        (F.col("error_count") / length.total_seconds()).alias("error_rate"),
-        _mean_delay().alias("avg_delay"),
-    )
+    sums = [F.sum(value).alias(name) for name, value in _tallies().items()]
+    totals = sends.groupBy(*by, window).agg(*sums, *more)
+    started = totals.withColumn("window", F.col("window.start"))
+    return started.withColumnRenamed("window", "window_start")
+
+
+def window_rates(totals: DataFrame, length: timedelta = REPORT_INTERVAL) -> DataFrame:
+    rates = {
+        "rate": F.col("msg_count") / length.total_seconds(),
+        "error_rate": F.col("error_count") / length.total_seconds(),
+        "avg_delay": _mean_delay(),
+    }
+    return totals.withColumns(rates).drop("total_delay_us")
 
 
 def periodic_statistics(sends: DataFrame, interval: timedelta = REPORT_INTERVAL) -> DataFrame:
@@ -72,18 +79,27 @@ def client_gauges(
     interval: timedelta = REPORT_INTERVAL,
 ) -> DataFrame:
     """The four gauges that each client sets at its first send after each interval."""
-    seconds = seconds_between("opened_at", "closed_at")
-    gauges = chained_windows(sends, by, interval, _tallies()).select(
-        *by,
-        F.col("closed_at").alias("ts"),
-        (F.col("msg_count") / seconds).alias(MESSAGE_RATE),
-        (F.col("error_count") / seconds).alias(ERROR_RATE),
-        F.col("dropped_count").cast("double").alias(DROPPED_MESSAGES),
-        _mean_delay().alias(AVERAGE_DELAY),
-    )
+    windows = chained_windows(sends, by, interval, _tallies())
+    gauges = windows.select(*by, F.col("closed_at").alias("ts"), *_gauges())
     return gauges.unpivot([*by, "ts"], None, "metric", "value").select(*by, "metric", "ts", "value")
 
 
+def stopped_gauges(
+    sends: DataFrame,
+    by: Sequence[str] = ("run_id", "topic", "client_id"),
+    interval: timedelta = REPORT_INTERVAL,
+) -> DataFrame:
+    """Each client's gauges as last reported and after its last send, when all but drops are 0."""
+    windows = chained_windows(sends, by, interval, _tallies())
+    last_windows = top_rows(windows, by, [F.desc("closed_at")], 1, "recency")
+    stops = sends.groupBy(*by).agg(F.max("ts").alias("stopped_at"))
+    gauges = join_on(stops, last_windows, by, "left").select(*by, "stopped_at", *_gauges())
+    kept = F.when(F.col("metric") == DROPPED_MESSAGES, F.col("last_value")).otherwise(0.0)
+    return gauges.unpivot([*by, "stopped_at"], None, "metric", "last_value").select(
+        *by, "metric", "stopped_at", "last_value", kept.alias("value")
+    )
+
+
 def first_attempts(sends: DataFrame) -> DataFrame:
     """The earliest attempt of each message, and the number of its `copies`.
 
@@ -184,6 +200,17 @@ def _tallies() -> dict[str, Column]:
     }
 
 
+def _gauges() -> list[Column]:
+    """What a client reports when it closes a window."""
+    seconds = seconds_between("opened_at", "closed_at")
+    return [
+        (F.col("msg_count") / seconds).alias(MESSAGE_RATE),
+        (F.col("error_count") / seconds).alias(ERROR_RATE),
+        F.col("dropped_count").cast("double").alias(DROPPED_MESSAGES),
+        _mean_delay().alias(AVERAGE_DELAY),
+    ]
+
+
 def _mean_delay() -> Column:
     return F.col("total_delay_us") / micros(SECOND) / F.col("msg_count")
 

@@ -34,29 +34,30 @@ _HLL_BITS = 14
 _TRACKED_DEVICES = 10_000
 _RANK_ACCURACY = 1_000
 
+_SLIDING_LENGTH = 15 * MINUTE
 _HOURS_PER_DAY = 24
 _CYCLE_HOURS = (24, 12)
 
 
-def sliding_rates(
-    messages: DataFrame, length: timedelta = 15 * MINUTE, every: timedelta = 5 * MINUTE
+def sliding_totals(
+    sizes: DataFrame, length: timedelta = _SLIDING_LENGTH, every: timedelta = 5 * MINUTE
 ) -> DataFrame:
-    """Messages and bytes of each topic in overlapping windows, on a batch or a stream."""
+    """Messages and their `size` per topic in overlapping windows, on a batch or a stream."""
     window = F.window(
         "ingest_ts", f"{micros(length)} microseconds", f"{micros(every)} microseconds"
     )
-    totals = (
-        messages.select("topic", "ingest_ts", payload_bytes().alias("size"))
-        .groupBy("topic", window)
-        .agg(F.count("*").alias("messages"), F.sum("size").alias("payload_bytes"))
+    totals = sizes.groupBy("topic", window).agg(
+        F.count("*").alias("messages"), F.sum("size").alias("payload_bytes")
     )
-    return totals.select(
-        "topic",
-        F.col("window.start").alias("window_start"),
-        "messages",
-        "payload_bytes",
-        (F.col("messages") / length.total_seconds()).alias("message_rate"),
-        (F.col("payload_bytes") / length.total_seconds()).alias("byte_rate"),
+    start = F.col("window.start").alias("window_start")
+    return totals.select("topic", start, "messages", "payload_bytes")
+
+
+def sliding_rates(totals: DataFrame, length: timedelta = _SLIDING_LENGTH) -> DataFrame:
+    """`sliding_totals` with their messages and bytes per second."""
+    seconds = length.total_seconds()
+    return totals.withColumns(
+        {"message_rate": F.col("messages") / seconds, "byte_rate": F.col("payload_bytes") / seconds}
     )
 
 

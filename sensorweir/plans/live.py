@@ -1,7 +1,8 @@
 """Jobs that run a live table over stored history, in several batches and from a checkpoint.
 
-To follow a real source instead, pass its stream to the `start` method of the same table.
-Where a job takes a `watermark`, such as "1 day", giving one bounds its memory and drops later rows.
+Run again on the same `out_dir`, a job takes in the files that its input has gained. To follow a
+broker instead, pass its stream to the `start` method of the same table. Where a job takes a
+`watermark`, such as "1 day", giving one drops the rows that are later than that.
 """
 
 from collections.abc import Callable
@@ -21,7 +22,7 @@ from sensorweir.streaming.alerts import BatteryAlerts, GaugeAlerts
 from sensorweir.streaming.control import StreamSpec
 from sensorweir.streaming.fleet import DeviceStates, MotionSessions
 from sensorweir.streaming.live_table import LiveTable
-from sensorweir.streaming.rates import ClientWindowStats, SlidingTopicRates
+from sensorweir.streaming.rates import ClientWindowStats, ClosedWindowStats, SlidingTopicRates
 from sensorweir.streaming.retries import DistinctMessages, FailedSends, RecentlyDistinctMessages
 from sensorweir.streaming.rollups import MetricRollups
 
@@ -35,6 +36,15 @@ def stream_window_stats(
     return _replayed(sends, windows, "window_stats", out_dir)
 
 
+def stream_closed_window_stats(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness_seconds: int = 60
+) -> DataFrame:
+    """Publish each client's 10-second statistics for good once closed, and drop later sends."""
+    deliveries = History(spark, data_dir, "send_deliveries", in_order_of="delivered_at")
+    windows = partial(ClosedWindowStats, lateness=timedelta(seconds=lateness_seconds))
+    return _replayed(deliveries, windows, "closed_windows", out_dir)
+
+
 def stream_sliding_topic_rate(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, watermark: str | None = None
 ) -> DataFrame:
@@ -122,5 +132,5 @@ def _replayed(
     folder = job_folder(spark, out_dir)
     table = table_at(f"{folder}/{name}")
     spec = StreamSpec(name, f"{folder}/checkpoints/{name}")
-    history.replay(lambda stream: table.start(stream, spec), f"{folder}/feeds/{name}")
+    history.replay(lambda stream: table.start(stream, spec), f"{folder}/instalments/{name}")
     return table.read(spark)

@@ -5,6 +5,10 @@ MESSAGE = (
     "ingest_ts timestamp, timestamp_type int"
 )
 READING = "device_id string, battery_level int, motion_detected boolean, timestamp string"
+SEND = (
+    "run_id bigint, topic string, impl string, client_id string, seq bigint, ts timestamp, "
+    "is_error boolean, is_dropped boolean, delay_us bigint"
+)
 RAW_ARCHIVE = "value string, timestamp timestamp"
 POSITIONS = "topic string, msg_partition int, next_offset bigint"
 LISTING = "file_path string, size_bytes bigint, modified_at timestamp, file_text string"
@@ -26,10 +30,8 @@ TABLES = {
         "change_id bigint, run_id bigint, valid_from timestamp, rate_text string, "
         "producers_text string"
     ),
-    "sends": (
-        "run_id bigint, topic string, impl string, client_id string, seq bigint, ts timestamp, "
-        "is_error boolean, is_dropped boolean, delay_us bigint"
-    ),
+    "sends": SEND,
+    "send_deliveries": f"{SEND}, delivered_at timestamp",
     "producer_logs": "run_id bigint, file_name string, line_no bigint, line_text string",
     "scrape_targets": (
         "target_id bigint, job string, instance string, interval_s int, labels map<string,string>"

@@ -15,6 +15,9 @@ from sensorweir.operators.joins import covering, join_on
 from sensorweir.sinks.commit_log import CommitLog, new_folder_name
 from sensorweir.sinks.file_table import column_names, no_rows
 
+# Parquet skips by page, so a file with one wanted row costs a reader no more than this many.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -22,7 +25,7 @@ class BatchLog:
 
     Whenever `merge_every` folders hold equally many batches they are rewritten as one, which keeps
     the number of folders logarithmic in the number of batches. Rows are kept in order of the
-    integer column `cluster_by`, so that Parquet statistics let `read_near` skip most files.
+    integer column `cluster_by`, so that Parquet statistics let `read_near` skip most of them.
     """
 
     path: str
@@ -54,6 +57,10 @@ class BatchLog:
         """At least the stored rows that share a `cluster_by` value with `rows`."""
         return self.read(rows.sparkSession).where(covering(rows, self.cluster_by))
 
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows that equal a row of `wanted` in its columns, `cluster_by` among them."""
+        return join_on(self.read_near(wanted), wanted, wanted.columns, "left_semi")
+
     def append(self, batch_id: int, rows: DataFrame) -> None:
         spark = rows.sparkSession
         if self.has_batch(spark, batch_id):
@@ -79,7 +86,7 @@ class BatchLog:
         rows = rows.select(*column_names(self.schema))
         if self.cluster_by:
             rows = rows.sortWithinPartitions(self.cluster_by)
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.write.options(**_SMALL_PAGES).parquet(f"{self.path}/{folder}")
         return folder
 
     def _with_merges(self, spark: SparkSession, entries: list[dict]) -> list[dict]:

@@ -1,88 +1,70 @@
 """Live alert tables that stay right when rows come late.
 
-A late row can start an alert earlier, end it, split it or join two. So the observations are kept,
-in order of their hour, and each batch detects the alerts of the keys it touches again. It goes
-back only as far as the new rows can matter: to the earliest of them, or to the start of a stored
-alert that reaches it.
+A late row can start an alert earlier, end it, split it or join two. So observations are kept by
+their hour, and alerts are stored as their turning points within each hour. A batch works those out
+again for just the keys and hours that it touches, and a read joins them across the hours.
 """
 
 from abc import abstractmethod
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorweir.deployment import FULL_BATTERY
-from sensorweir.functions.clock import HOUR, period_number, shifted
+from sensorweir.functions.clock import HOUR, period_number
 from sensorweir.operators import devices, series
 from sensorweir.operators.availability import AlertRule, threshold_alerts
-from sensorweir.operators.joins import join_on, lookup_join
+from sensorweir.operators.joins import covering, join_on
+from sensorweir.operators.ordered import so_far
 from sensorweir.operators.readings import device_events, flatten_readings
-from sensorweir.session import checkpointed
 from sensorweir.sinks.batch_log import BatchLog, KeyedTable
 from sensorweir.streaming.live_table import LiveTable
 
 
 class _AlertTable(LiveTable):
     keys: Sequence[str]
-    # The columns with an observation's time, an alert's start, and its end (null while open).
     observed_at: str
-    start_column: str
-    end_column: str
-    # How long before an observation something may have begun that it turns into an alert.
-    lead_time = timedelta(0)
-
-    def __init__(self, path: str, observation_schema: str, alert_schema: str):
-        self.observations = BatchLog(
-            f"{path}/observations", f"{observation_schema}, hour bigint", cluster_by="hour"
+
+    def __init__(self, path: str, observation_schema: str):
+        schema = f"{observation_schema}, hour bigint"
+        self.observations = BatchLog(f"{path}/observations", schema, cluster_by="hour")
+        self.result = KeyedTable(
+            f"{path}/turning_points", schema, [*self.keys, self.observed_at], cluster_by="hour"
         )
-        self.result = KeyedTable(f"{path}/alerts", alert_schema, [*self.keys, self.start_column])
 
     @abstractmethod
     def detect(self, observations: DataFrame) -> DataFrame:
-        """The alerts in observations that may repeat an instant."""
+        """The alerts in observations that have one row per key and instant."""
+
+    @abstractmethod
+    def turning_points(self, observations: DataFrame) -> DataFrame:
+        """For each key and hour, a few observations that `detect` cannot tell from all of them."""
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.detect(self.result.read(spark).drop("hour"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, span = batch.sparkSession, [*self.keys, "hour"]
         hour = period_number(self.observed_at, HOUR)
         self.observations.append(batch_id, batch.withColumn("hour", hour))
 
-        stored = self.result.read(spark)
-        rewind = checkpointed(self._rewind(self.observations.read_batch(spark, batch_id), stored))
-        first_hour = rewind.agg(F.min(period_number("since", HOUR))).first()[0]
-        recent = self.observations.read(spark).where(F.col("hour") >= first_hour)
-
-        since = F.col("since")
-        evidence = lookup_join(recent, rewind, self.keys).where(F.col(self.observed_at) >= since)
-        outdated = join_on(stored, rewind, self.keys).where(F.col(self.start_column) >= since)
+        touched = self.observations.read_batch(spark, batch_id).select(span).distinct()
+        stored = self.result.read(spark, where=covering(touched, "hour"))
         self.result.upsert(
-            batch_id, self.detect(evidence.drop("hour", "since")), outdated.drop("since")
-        )
-
-    def _rewind(self, fresh: DataFrame, stored: DataFrame) -> DataFrame:
-        """For each key with fresh observations, the time `since` which its alerts may change."""
-        earliest = fresh.groupBy(*self.keys).agg(
-            shifted(F.min(self.observed_at), -self.lead_time).alias("since")
+            batch_id,
+            self.turning_points(self.observations.read_matching(touched)),
+            replacing=join_on(stored, touched, span, "left_semi"),
         )
-        reaches = F.coalesce(F.col(self.end_column) >= F.col("since"), F.lit(True))
-        since = F.least("since", F.when(reaches, F.col(self.start_column)))
-        with_alerts = join_on(earliest, stored, self.keys, "left")
-        return with_alerts.groupBy(*self.keys).agg(F.min(since).alias("since"))
 
 
 class BatteryAlerts(_AlertTable):
     """Open and cleared low-battery alerts, from a stream of messages."""
 
-    keys = ("device_id",)
-    observed_at, start_column, end_column = "event_ts", "opened_at", "cleared_at"
+    keys, observed_at = ("device_id",), "event_ts"
 
     def __init__(self, path: str):
-        super().__init__(
-            path,
-            "device_id string, event_ts timestamp, battery_level int",
-            "device_id string, opened_at timestamp, cleared_at timestamp, min_battery int",
-        )
+        super().__init__(path, "device_id string, event_ts timestamp, battery_level int")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         readings = flatten_readings(stream).where(F.col("battery_level").between(0, FULL_BATTERY))
@@ -91,27 +73,41 @@ class BatteryAlerts(_AlertTable):
     def detect(self, observations: DataFrame) -> DataFrame:
         return devices.battery_alerts(observations)
 
+    def turning_points(self, observations: DataFrame) -> DataFrame:
+        """Each run of low or of recharged levels, as its lowest level at its first instant."""
+        in_hour = Window.partitionBy("device_id", "hour").orderBy("event_ts")
+        turns = (F.lag("is_low").over(in_hour) != F.col("is_low")).alias("turns")
+        return (
+            devices.decisive_levels(observations)
+            .withColumn("hour", period_number("event_ts", HOUR))
+            .select("*", turns)
+            .withColumn("run", F.count_if("turns").over(so_far(in_hour)))
+            .groupBy("device_id", "hour", "run")
+            .agg(*[F.min(name).alias(name) for name in ("event_ts", "battery_level")])
+            .drop("run")
+        )
+
 
 class GaugeAlerts(_AlertTable):
     """Episodes in which a series of one metric broke a rule, from a stream of samples."""
 
-    keys = ("target_id", "series")
-    observed_at, start_column, end_column = "ts", "started_at", "last_ts"
+    keys, observed_at = ("target_id", "series"), "ts"
 
     def __init__(self, path: str, metric: str, rule: AlertRule):
-        super().__init__(
-            path,
-            "target_id bigint, series string, ts timestamp, value double",
-            "target_id bigint, series string, started_at timestamp, fired_at timestamp, "
-            "last_ts timestamp, peak double",
-        )
+        super().__init__(path, "target_id bigint, series string, ts timestamp, value double")
         self.metric, self.rule = metric, rule
-        # An episode that is not stored is shorter than the hold, and a sample can prolong it from
-        # up to one pause after its end.
-        self.lead_time = rule.hold + rule.max_pause
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return series.finite_samples(series.select_metrics(stream, self.metric)).drop("metric")
 
     def detect(self, observations: DataFrame) -> DataFrame:
-        return threshold_alerts(series.greatest_per_instant(observations), self.rule)
+        return threshold_alerts(observations, self.rule)
+
+    def turning_points(self, observations: DataFrame) -> DataFrame:
+        """All samples but the normal ones that follow a normal one."""
+        normal = F.col("value") <= self.rule.threshold
+        follows_normal = F.lag(normal, 1, False).over(
+            Window.partitionBy(*self.keys, "hour").orderBy("ts")
+        )
+        points = series.greatest_per_instant(observations)
+        return points.withColumn("quiet", normal & follows_normal).where("NOT quiet").drop("quiet")

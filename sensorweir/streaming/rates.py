@@ -1,65 +1,185 @@
-"""Live windowed aggregates, kept in Spark's state store.
+"""Live windowed totals, and the rates that follow from them.
 
-The state has one small row per window and key, and each batch writes only the windows that it
-changed. A `watermark` such as "1 day" frees the state of older windows and drops their late rows.
+Totals add up, so each batch appends its own and nothing is kept in the state store, however late
+rows come. With a `watermark` such as "1 day", recent windows are kept there instead, and the rows
+of older ones are dropped.
 """
 
-from pyspark.sql import DataFrame
+from abc import abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sensorweir.functions.clock import DAY, MINUTE, micros
+from sensorweir.functions.payload import payload_bytes
 from sensorweir.operators import sends, traffic
-from sensorweir.session import shuffling_into_at_most, task_slots
-from sensorweir.sinks.batch_log import KeyedTable
+from sensorweir.operators.joins import lookup_join
+from sensorweir.operators.ordered import Ordering, with_previous, with_running
+from sensorweir.session import checkpointed, shuffling_into_at_most, task_slots
+from sensorweir.sinks.batch_log import BatchLog, KeyedTable
+from sensorweir.sinks.commit_log import CommitLog, new_folder_name
 from sensorweir.streaming.control import StreamSpec
 from sensorweir.streaming.live_table import LiveTable
 
+_CLIENT = ["topic", "client_id"]
+_CLIENT_WINDOW = [*_CLIENT, "window_start"]
+_SEND_COLUMNS = [*_CLIENT, "ts", "is_error", "is_dropped", "delay_us"]
+_SEND_TOTALS = (
+    "topic string, client_id string, window_start timestamp, msg_count bigint, "
+    "error_count bigint, dropped_count bigint, total_delay_us bigint"
+)
+
+
+@dataclass(frozen=True, kw_only=True)
+class _PartialTotals(BatchLog):
+    keys: Sequence[str]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._condensed(super().read(spark))
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        return _added_up(rows, self.keys)
+
+
+class _WindowTotals(LiveTable):
+    ts: str
+
+    def __init__(self, path: str, schema: str, keys: Sequence[str], watermark: str | None):
+        self.watermark = watermark
+        self.output_mode = "update" if watermark else "append"
+        self.result = (KeyedTable if watermark else _PartialTotals)(path, schema, keys=keys)
+
+    @abstractmethod
+    def counted(self, stream: DataFrame) -> DataFrame:
+        """The columns that `totals` needs."""
 
-class _WindowedAggregate(LiveTable):
-    output_mode = "update"
-    watermark: str | None
+    @abstractmethod
+    def totals(self, rows: DataFrame) -> DataFrame:
+        """Sums per key and window, of a batch or a stream."""
 
     def start(self, stream: DataFrame, spec: StreamSpec) -> StreamingQuery:
         """Every state partition writes files in every batch, so there is at most one per core."""
-        spark = stream.sparkSession
-        with shuffling_into_at_most(spark, task_slots(spark)):
+        if not self.watermark:
+            return super().start(stream, spec)
+        with shuffling_into_at_most(stream.sparkSession, task_slots(stream.sparkSession)):
             return super().start(stream, spec)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        rows = self.counted(stream)
+        return self.totals(rows.withWatermark(self.ts, self.watermark)) if self.watermark else rows
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.catch_up_state(batch, batch_id):
+        if not self.watermark:
+            self.result.append(batch_id, self.totals(batch))
+        elif not self.catch_up_state(batch, batch_id):
             self.result.upsert(batch_id, batch)
 
-    def _watermarked(self, stream: DataFrame, ts: str) -> DataFrame:
-        return stream.withWatermark(ts, self.watermark) if self.watermark else stream
-
 
-class ClientWindowStats(_WindowedAggregate):
+class ClientWindowStats(_WindowTotals):
     """Message rate, errors, drops and mean delay per topic, client name and 10 seconds of sends."""
 
+    ts = "ts"
+
     def __init__(self, path: str, watermark: str | None = None):
-        self.watermark = watermark
-        self.result = KeyedTable(
-            path,
-            "topic string, client_id string, window_start timestamp, msg_count bigint, "
-            "error_count bigint, dropped_count bigint, rate double, error_rate double, "
-            "avg_delay double",
-            keys=["topic", "client_id", "window_start"],
-        )
+        super().__init__(path, _SEND_TOTALS, _CLIENT_WINDOW, watermark)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return sends.window_stats(self._watermarked(stream, "ts"), by=["topic", "client_id"])
+    def counted(self, stream: DataFrame) -> DataFrame:
+        return stream.select(_SEND_COLUMNS)
 
+    def totals(self, rows: DataFrame) -> DataFrame:
+        return sends.window_totals(rows, _CLIENT)
 
-class SlidingTopicRates(_WindowedAggregate):
+    def read(self, spark: SparkSession) -> DataFrame:
+        return sends.window_rates(self.result.read(spark))
+
+
+class SlidingTopicRates(_WindowTotals):
     """Message and byte rate per topic over 15 minutes of record time, every 5 minutes."""
 
+    ts = "ingest_ts"
+
     def __init__(self, path: str, watermark: str | None = None):
-        self.watermark = watermark
-        self.result = KeyedTable(
-            path,
-            "topic string, window_start timestamp, messages bigint, payload_bytes bigint, "
-            "message_rate double, byte_rate double",
-            keys=["topic", "window_start"],
-        )
+        schema = "topic string, window_start timestamp, messages bigint, payload_bytes bigint"
+        super().__init__(path, schema, ["topic", "window_start"], watermark)
+
+    def counted(self, stream: DataFrame) -> DataFrame:
+        return stream.select("topic", "ingest_ts", payload_bytes().alias("size"))
+
+    def totals(self, rows: DataFrame) -> DataFrame:
+        return traffic.sliding_totals(rows)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return traffic.sliding_rates(self.result.read(spark))
+
+
+class ClosedWindowStats(LiveTable):
+    """Each client's 10-second statistics, appended for good when the watermark closes the window.
+
+    Sends with one `delivered_at` arrive together, and batches must bring them in that order. After
+    each delivery the watermark is the latest `ts` so far less `lateness`. Spark's own moves only
+    between batches, which would let their boundaries decide which rows are dropped. What is carried
+    from batch to batch is that latest time and the totals of the open windows.
+    """
+
+    def __init__(self, path: str, lateness: timedelta = MINUTE):
+        self.result = BatchLog(f"{path}/closed", _SEND_TOTALS)
+        self._open_path = f"{path}/open"
+        self._carried = CommitLog(self._open_path)
+        self._closes_after = lateness + sends.REPORT_INTERVAL
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return traffic.sliding_rates(self._watermarked(stream, "ingest_ts"))
+        return stream.select(*_SEND_COLUMNS, "delivered_at")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return sends.window_rates(self.result.read(spark))
+
+    def live_folders(self, spark: SparkSession) -> list[str]:
+        """The last batch may be replayed, so the open windows from before it are needed too."""
+        newest = range(self._carried.next_id(spark))[-2:]
+        carried = [self._carried.read(spark, batch_id)["folder"] for batch_id in newest]
+        return [*super().live_folders(spark), *[f"{self._open_path}/{name}" for name in carried]]
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if self.result.has_batch(spark, batch_id):
+            return
+        carried = self._carried.read(spark, batch_id - 1) if batch_id else {}
+        latest_before = F.lit(carried.get("latest_us")).cast("bigint")
+        latest = F.unix_micros(F.max("ts")).alias("latest_us")
+        arrived = checkpointed(sends.window_totals(batch, [*_CLIENT, "delivered_at"], latest))
+
+        closes_at = F.unix_micros("window_start") + micros(self._closes_after)
+        was_closed = closes_at <= F.greatest("seen_us", latest_before)
+        in_time = (
+            lookup_join(arrived, _latest_before_each_delivery(arrived), ["delivered_at"])
+            .where(~was_closed.eqNullSafe(True))
+            .drop("delivered_at", "latest_us", "seen_us")
+        )
+        if carried:
+            folder = f"{self._open_path}/{carried['folder']}"
+            in_time = in_time.unionByName(spark.read.schema(_SEND_TOTALS).parquet(folder))
+        totals = _added_up(in_time, _CLIENT_WINDOW)
+
+        (latest_us,) = arrived.agg(F.greatest(F.max("latest_us"), latest_before)).first()
+        if self._carried.next_id(spark) == batch_id:
+            name = new_folder_name(f"batch-{batch_id}")
+            totals.where(closes_at > latest_us).write.parquet(f"{self._open_path}/{name}")
+            self._carried.commit(spark, batch_id, {"folder": name, "latest_us": latest_us})
+        self.result.append(batch_id, totals.where(closes_at <= latest_us))
+
+
+def _latest_before_each_delivery(arrived: DataFrame) -> DataFrame:
+    in_order = Ordering.by_time([], "delivered_at", DAY)
+    deliveries = arrived.groupBy("delivered_at").agg(F.max("latest_us").alias("latest_us"))
+    previous = with_previous(deliveries, in_order, previous_us="latest_us")
+    seen = with_running(previous, in_order, F.max, seen_us="previous_us")
+    return checkpointed(seen.select("delivered_at", "seen_us"))
+
+
+def _added_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in totals.columns if name not in keys]
+    return totals.groupBy(*keys).agg(*sums)

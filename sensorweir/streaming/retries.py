@@ -1,30 +1,33 @@
 """Following each message of a live send trace through its retries.
 
 A retry may come at any time, so every message has to be remembered. That memory is a table in
-order of `run_id`, not the state store: a batch reads only the files of the runs it mentions, and
-runs that have ended cost nothing.
+order of run and `seq`, not the state store: a batch reads only the blocks of `seq` that it
+mentions, so neither ended runs nor the past of a long one cost anything.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorweir.operators.joins import covering
 from sensorweir.operators.sends import MESSAGE, failure_outcomes
 from sensorweir.sinks.batch_log import BatchLog, KeyedTable
 from sensorweir.streaming.live_table import LiveTable
 
 _MESSAGE = "run_id bigint, client_id string, seq bigint"
+_BLOCK_BITS = 10
 
 
 class DistinctMessages(LiveTable):
     """Each message once: the earliest attempt in the first batch that has one."""
 
     def __init__(self, path: str):
-        schema = f"{_MESSAGE}, topic string, ts timestamp, is_error boolean"
-        self.result = BatchLog(path, schema, cluster_by="run_id")
+        schema = f"{_MESSAGE}, topic string, ts timestamp, is_error boolean, block bigint"
+        self.result = BatchLog(path, schema, cluster_by="block")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.result.read(spark).drop("block")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*MESSAGE, "topic", "ts", "is_error")
+        return _with_block(stream.select(*MESSAGE, "topic", "ts", "is_error"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         known = self.result.read_near(batch).select(*MESSAGE, F.lit(True).alias("known"))
@@ -36,7 +39,8 @@ class DistinctMessages(LiveTable):
                 (F.count("known") == 0).alias("is_new"),
             )
         )
-        self.result.append(batch_id, messages.where("is_new").select(*MESSAGE, "earliest.*"))
+        new = messages.where("is_new").select(*MESSAGE, "earliest.*")
+        self.result.append(batch_id, _with_block(new))
 
 
 class RecentlyDistinctMessages(DistinctMessages):
@@ -62,22 +66,25 @@ class FailedSends(LiveTable):
     """Each failed message, and whether a retry got it through within the delivery timeout."""
 
     def __init__(self, path: str):
-        self.attempts = BatchLog(
-            f"{path}/attempts", f"{_MESSAGE}, ts timestamp, is_error boolean", cluster_by="run_id"
-        )
+        attempt = f"{_MESSAGE}, ts timestamp, is_error boolean, block bigint"
+        self.attempts = BatchLog(f"{path}/attempts", attempt, cluster_by="block")
         self.result = KeyedTable(
             f"{path}/outcomes",
             f"{_MESSAGE}, failed_at timestamp, recovered_at timestamp, lost boolean",
             keys=MESSAGE,
-            cluster_by="run_id",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("is_error").isNotNull()).select(*MESSAGE, "ts", "is_error")
+        return _with_block(stream.dropna(subset="is_error").select(*MESSAGE, "ts", "is_error"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         self.attempts.append(batch_id, batch.distinct())
-        same_runs = covering(self.attempts.read_batch(spark, batch_id), "run_id")
-        outcomes = failure_outcomes(self.attempts.read(spark).where(same_runs))
-        self.result.upsert(batch_id, outcomes.exceptAll(self.result.read(spark, where=same_runs)))
+        fresh = self.attempts.read_batch(batch.sparkSession, batch_id)
+        touched = self.attempts.read_matching(fresh.select(*MESSAGE, "block"))
+        self.result.upsert(batch_id, failure_outcomes(touched))
+
+
+def _with_block(attempts: DataFrame) -> DataFrame:
+    """Add `block`, one number for a run and a stretch of its `seq`. Runs may share one."""
+    stretch = F.shiftright("seq", _BLOCK_BITS).bitwiseAND((1 << 32) - 1)
+    return attempts.withColumn("block", F.shiftleft("run_id", 32).bitwiseOR(stretch))

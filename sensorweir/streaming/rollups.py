@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from sensorweir.functions.clock import MINUTE, period_number
 from sensorweir.operators import series
-from sensorweir.operators.joins import join_on
 from sensorweir.sinks.batch_log import BatchLog, KeyedTable
 from sensorweir.streaming.live_table import LiveTable
 
@@ -38,7 +37,5 @@ class MetricRollups(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.points.append(batch_id, batch.withColumn("minute", period_number("ts", MINUTE)))
         fresh = self.points.read_batch(batch.sparkSession, batch_id)
-        rollups = series.minute_rollups(series.greatest_per_instant(self.points.read_near(fresh)))
-        # For a batch that is small enough to broadcast, Spark moves this join down to the scan.
-        touched = fresh.select(*series.SERIES, "minute").distinct()
-        self.result.upsert(batch_id, join_on(rollups, touched, touched.columns, "left_semi"))
+        touched = self.points.read_matching(fresh.select(*series.SERIES, "minute").distinct())
+        self.result.upsert(batch_id, series.minute_rollups(series.greatest_per_instant(touched)))

@@ -49,6 +49,7 @@ def build(seed: int) -> dict[str, list]:
         "rename_rules": _rename_rules(),
         "checkpoint_files": _checkpoint_files(rng, messages),
         "store_objects": _store_objects(rng),
+        "send_deliveries": _with_repeats(rng, _send_deliveries(rng)),
     }
 
 
@@ -192,6 +193,13 @@ def _sends(rng):
     return rows
 
 
+def _send_deliveries(rng):
+    def delivered(ts):
+        return at((ts - at(0)).total_seconds() // 40 * 40 + rng.choice([40, 40, 40, 80, 120, 4000]))
+
+    return [(*send, delivered(send[5])) for send in _sends(rng)]
+
+
 def _producer_logs(rng):
     rows = []
     for line_no in range(200):
@@ -253,6 +261,10 @@ def _metric_samples(rng):
         "store_up": ([{}], [0.0, 1.0, -1.0]),
         "backup": ([{}], [0.0]),
         "_site:drift_": ([{"a": "1", "a-b": "2"}], [0.1]),
+        "metrics_app_1_driver_streaming_inputRate_Value": ([None, {"query": "b"}], counts),
+        "metrics_app_1_driver_streaming_latency_Value": ([None], counts),
+        "metrics__driver_streaming_latency_Value": ([None], counts),
+        "worker_heap_used_bytes": ([None, {"pool": "old"}], [1e8, 3e8]),
     }
     counters = {
         "topic_end_offset": partitions,
@@ -284,6 +296,10 @@ def _bean_samples(rng):
         "mq.log<name=Size, topic=été, partition=0><>Value",
         "mq.log<name=Dirty-Share, topic=a><>Value",
         "mq.log<name=Size, topic=a><>ValueAge",
+        *[f"mq.log<type=Segment, name=Size, topic=a>, partition={n}><>Value" for n in "012x"],
+        *[f"mq.server<type=Quota, name=ThrottleMs, client-id={n}><>Value" for n in ("", "a", "a,b")],
+        "mq.server<type=TopicTraffic, name=BytesInPerSec, topic=été><>Value",
+        "mq.request<type=Timing, name=TotalMs, request=Produce><>Value",
     ]
     return [
         (target, agent, bean, ts, value)

@@ -3,19 +3,24 @@
 import random
 from collections import Counter
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sensorweir import schemas
 from sensorweir.functions.clock import SECOND
+from sensorweir.functions.timetext import iso_timestamp
 from sensorweir.operators.availability import AlertRule
 from sensorweir.plans import live
+from sensorweir.sinks.batch_log import BatchLog
 from sensorweir.sources.tables import stream_parquet
 from sensorweir.streaming.alerts import BatteryAlerts, GaugeAlerts
 from sensorweir.streaming.control import CheckpointMismatchError, StreamSpec
 from sensorweir.streaming.fleet import DeviceStates, MotionSessions
-from sensorweir.streaming.rates import ClientWindowStats
+from sensorweir.streaming.rates import ClientWindowStats, ClosedWindowStats
 from sensorweir.streaming.retries import DistinctMessages, FailedSends, RecentlyDistinctMessages
 from sensorweir.streaming.rollups import MetricRollups
 from tests import awkward_tables
@@ -85,7 +90,8 @@ def test_a_very_late_send_still_updates_its_window(harness):
 def test_window_state_has_one_partition_per_core_and_leaves_the_session_alone(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "5000")
-    Harness(session, tmp_path, ClientWindowStats, "sends").feed(send(0, 1))
+    recent_windows = partial(ClientWindowStats, watermark="1 day")
+    Harness(session, tmp_path, recent_windows, "sends").feed(send(0, 1))
     partitions = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
     assert len(partitions) == spark.sparkContext.defaultParallelism
     assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
@@ -205,14 +211,76 @@ def test_a_job_that_is_run_again_continues_where_it_was(spark, tmp_path):
     assert len(list((out_dir / "checkpoints/window_stats/commits").glob("[0-9]"))) == 3
 
 
-def test_a_table_of_many_files_is_streamed_in_place_and_may_grow(spark, tmp_path):
-    def sends_counted() -> int:
-        result = live.stream_window_stats(spark, str(tmp_path), str(tmp_path / "out"))
-        return sum(count for (count,) in rows_of(result.select("msg_count")))
+def test_windows_without_a_watermark_keep_nothing_in_the_state_store(harness, tmp_path):
+    assert harness(ClientWindowStats, "sends").feed(send(0, 1))
+    assert not (tmp_path / "checkpoint" / "state").exists()
 
-    for seq in range(3):
-        add_file(tmp_path / "sends.parquet", "sends", [send(seq, seq)])
-    assert sends_counted() == 3
-    add_file(tmp_path / "sends.parquet", "sends", [send(3, 0)])
-    assert sends_counted() == 4
-    assert not (tmp_path / "out" / "feeds").exists()
+
+def test_closed_windows_are_final_and_each_delivery_moves_the_watermark(harness):
+    windows = harness(ClosedWindowStats, "send_deliveries")
+
+    def deliver(*sends: tuple[int, float]) -> dict:
+        rows = [{**send(0, second), "delivered_at": at(delivery)} for delivery, second in sends]
+        return {row[2]: row[3] for row in windows.feed(*rows)}
+
+    assert deliver((1, 0), (1, 69.999999)) == {}
+    assert deliver((2, 70), (2, 9), (3, 8), (3, 10)) == {at(0): 2}
+    assert len(windows.replay_last_batch()) == 1
+    assert deliver((4, 1), (4, 19), (4, 130)) == {at(0): 2, at(10): 2, at(60): 1}
+    assert windows.spark.read.parquet(windows.table.live_folders(windows.spark)[-1]).count() == 2
+
+
+def event_time() -> Column:
+    """A row every five seconds, and now and then one from a clock that was reset to 1970."""
+    second = F.when(F.col("id") % 5000 == 0, 0).otherwise(1_730_592_000 + 5 * F.col("id"))
+    return F.timestamp_seconds(second)
+
+
+def endless_messages(numbers: DataFrame) -> DataFrame:
+    reading = F.struct(
+        F.lit("a").alias("device_id"),
+        (F.col("id") % 100).alias("battery_level"),
+        iso_timestamp(event_time()).alias("timestamp"),
+    )
+    return numbers.select(F.to_json(reading).alias("msg_value"))
+
+
+def endless_samples(numbers: DataFrame) -> DataFrame:
+    series = ["1L AS target_id", "'errors' AS metric", "map('a', 'b') AS labels"]
+    return numbers.withColumn("ts", event_time()).selectExpr(*series, "ts", "id % 9D AS value")
+
+
+def endless_run(numbers: DataFrame) -> DataFrame:
+    client = ["1L AS run_id", "'t' AS topic", "'c' AS client_id"]
+    timed = numbers.withColumn("ts", event_time())
+    return timed.selectExpr(*client, "id AS seq", "ts", "id % 7 = 0 AS is_error")
+
+
+@pytest.mark.parametrize(
+    ("table_at", "source"),
+    [
+        (BatteryAlerts, endless_messages),
+        (partial(GaugeAlerts, metric="errors", rule=AlertRule(1, 10 * SECOND)), endless_samples),
+        (MetricRollups, endless_samples),
+        (DistinctMessages, endless_run),
+        (FailedSends, endless_run),
+    ],
+    ids=["battery", "gauge", "rollups", "distinct", "failed"],
+)
+def test_a_batch_reads_no_more_when_history_grows_tenfold(
+    spark, tmp_path, monkeypatch, table_at, source
+):
+    table, read_near, scanned = table_at(str(tmp_path)), BatchLog.read_near, []
+
+    def measured(log: BatchLog, rows: DataFrame) -> DataFrame:
+        near = read_near(log, rows)
+        near.collect()
+        scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+        return near
+
+    monkeypatch.setattr(BatchLog, "read_near", measured)
+    # Each short batch has a 1970 reading and touches 60 minutes.
+    for batch_id, (start, end) in enumerate(pairwise([0, 10_000, 10_720, 110_000, 110_720])):
+        table.apply(table.prepare(source(spark.range(start, end, numPartitions=1))), batch_id)
+    assert scanned[3] < 2 * scanned[1] + 2000 < 12_000
