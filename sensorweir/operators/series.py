@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorweir.functions.clock import ceil_time, micros, minute_start, shifted
-from sensorweir.functions.labels import label, label_matches, label_text, merge_labels
+from sensorweir.functions.labels import entries_text, label, label_matches, label_text, merge_labels
 from sensorweir.functions.numbers import is_finite
 from sensorweir.operators.joins import lookup_join
 from sensorweir.operators.ordered import with_neighbour_within
@@ -64,7 +64,7 @@ def series_points(samples: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
 def with_target_labels(rows: DataFrame, targets: DataFrame, *names: str) -> DataFrame:
     """Add labels of each row's target as columns; null if absent or the target is unknown."""
     values = [F.col(n) if n in _TARGET_COLUMNS else label(n).alias(n) for n in names]
-    return rows.join(targets.select("target_id", *values), "target_id", "left")
+    return lookup_join(rows, targets.select("target_id", *values), ["target_id"], "left")
 
 
 def matching(rows: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
@@ -79,17 +79,19 @@ def attach_target_labels(samples: DataFrame, targets: DataFrame) -> DataFrame:
 
     Where names clash, job and instance win over static labels, and those over the sample's own.
     """
-    points = (
-        samples.where(is_finite("value"))
-        .groupBy("target_id", "metric", label_text().alias("series"), "ts")
-        .agg(F.max("value").alias("value"), F.min(F.map_entries("labels")).alias("own"))
+    own = F.map_entries("labels").alias("own")
+    spellings = samples.where(is_finite("value")).select("target_id", own).distinct()
+    label_sets = spellings.groupBy("target_id", entries_text("own").alias("series")).agg(
+        F.min("own").alias("own")
     )
     address = F.create_map(*[part for n in _TARGET_COLUMNS for part in (F.lit(n), F.col(n))])
     assigned = targets.select("target_id", merge_labels(address, "labels").alias("assigned"))
     merged = merge_labels("assigned", F.map_from_entries("own"))
-    return lookup_join(points, assigned, ["target_id"], "left").select(
-        *SERIES, label_text(merged).alias("labels"), "ts", "value"
+    texts = lookup_join(label_sets, assigned, ["target_id"], "left").select(
+        "target_id", "series", label_text(merged).alias("labels")
     )
+    labelled = lookup_join(series_points(samples), checkpointed(texts), ["target_id", "series"])
+    return labelled.select(*SERIES, "labels", "ts", "value")
 
 
 def sample_gauges(

@@ -8,6 +8,7 @@ from sensorweir.deployment import MESSAGE_RATE
 from sensorweir.functions.clock import date_in
 from sensorweir.operators import catalog, counters, dashboards, ranking, renaming, series
 from sensorweir.operators.infrastructure import MEMORY_BYTES
+from sensorweir.operators.joins import lookup_join
 from sensorweir.operators.similar_names import related_names
 from sensorweir.session import job_folder
 from sensorweir.sinks.file_table import FileTable
@@ -17,18 +18,22 @@ from sensorweir.sources.tables import read_table
 def ingest_scraped_samples(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store scraped samples with their target's labels. A sample that is stored stays as it is."""
+    """Store scraped samples with their target's labels. The greatest of an instant counts."""
     table = FileTable(
         f"{job_folder(spark, out_dir)}/metrics",
         "target_id bigint, metric string, series string, labels string, ts timestamp, "
-        "value double, date date",
+        "value double, replaces double, date date",
         partition_by=["date"],
     )
     labelled = series.attach_target_labels(
         _samples(spark, data_dir), read_table(spark, data_dir, "scrape_targets")
     )
-    table.insert_missing(labelled.withColumn("date", date_in("ts", "UTC")), [*series.SERIES, "ts"])
-    return table.read(spark).drop("series", "date")
+    instant = [*series.SERIES, "ts"]
+    table.insert_missing(labelled.withColumn("date", date_in("ts", "UTC")), instant, "value")
+    replaced = table.read(spark).dropna(subset="replaces").select(*instant, "replaces")
+    sample = [*instant, "value"]
+    current = lookup_join(table.read(spark), replaced.toDF(*sample), sample, "left_anti")
+    return current.drop("series", "replaces", "date")
 
 
 def rename_broker_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,28 @@
 """Merge the small files of a streamed table while the stream keeps appending to it.
 
 A stream's commit log cannot be told that files were replaced, so merged files live in a folder of
-their own. A commit there names the merged files in use and the streamed files they stand for.
-`CompactedTable.read` returns the merged files plus whatever has been streamed since.
+their own. A manifest table there has a row for each streamed file that was absorbed, which names
+the folder of merged files that took it in. `CompactedTable.read` returns the newest such folders
+plus whatever has been streamed since. File names stay in Spark; only folders are ever collected.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorweir.operators.joins import join_on, lookup_join
 from sensorweir.operators.store import TARGET_FILE_BYTES, wanted_files
 from sensorweir.session import checkpointed
-from sensorweir.sinks.commit_log import CommitLog, new_folder_name
+from sensorweir.sinks.batch_log import BatchLog
+from sensorweir.sinks.commit_log import new_folder_name
 from sensorweir.sinks.file_table import FileTable, column_names, no_rows
 
-_NOTHING_MERGED = {"merged": [], "absorbed": []}
+_FILE = "_file string, _file_bytes bigint, _modified_ms bigint"
 
 
 class RowsChangedError(RuntimeError):
@@ -33,78 +37,107 @@ class CompactedTable:
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        state = CommitLog(self.path).latest(spark, default=_NOTHING_MERGED)
-        rows = self._scan(spark, self._unmerged_files(spark, state), state["merged"])
-        return rows.drop("_file", "_file_bytes")
+        manifest = self._manifest.read(spark)
+        rows = self._unmerged_rows(manifest).union(self._merged_rows(self._folders(manifest)))
+        return rows.select(*column_names(self.landed.schema))
 
     def compact(self, spark: SparkSession, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
         """Rewrite the folders that have received files since the last compaction.
 
         The new files take over in one commit, and only after their rows have been checked against
-        the old ones. Returns `files_before` and `files_after` for each rewritten folder.
+        the old ones. Returns `files_before` and `files_after` for every folder, rewritten or not.
         """
         folder = self.landed.partition_by
-        commits = CommitLog(self.path)
-        commit_id = commits.next_id(spark)
-        state = commits.latest(spark, default=_NOTHING_MERGED)
-        arrived = self._unmerged_files(spark, state)
-        outdated = self._sharing_a_folder(state["merged"], arrived)
-
-        old_rows = self._scan(spark, arrived, outdated)
-        before = checkpointed(self._census(old_rows))
-        written = self._rewrite(old_rows, before, target_bytes) if arrived else []
-        after = checkpointed(self._census(self._scan(spark, merged=written)))
-        _require_same_rows(before, after, folder)
-
-        if arrived:
-            merged = sorted(set(state["merged"]).difference(outdated).union(written))
-            absorbed = [*state["absorbed"], *arrived]
-            commits.commit(spark, commit_id, {"merged": merged, "absorbed": absorbed})
-        return join_on(
-            before.select(*folder, F.col("files").alias("files_before")),
-            after.select(*folder, F.col("files").alias("files_after")),
-            folder,
+        sequence, through_batch = self._manifest.next_batch(spark), self.landed.last_batch(spark)
+        manifest = self._manifest.read(spark)
+        arrived = self._unmerged_rows(manifest)
+        new_files = checkpointed(self._files(arrived))
+        touched = join_on(self._folders(manifest), new_files.select(*folder), folder, "left_semi")
+        outdated = self._merged_rows(touched)
+        before = checkpointed(self._census(new_files.union(self._files(outdated))))
+
+        if not before.isEmpty():
+            generation = self._rewrite(arrived.union(outdated), before, target_bytes)
+            written = self._scan(spark, self.path, [generation])
+            after = checkpointed(self._census(self._files(written)))
+            _require_same_rows(before, after, folder)
+            absorbed = lookup_join(new_files, after.select(*folder, "location", "files"), folder)
+            stamps = {"sequence": sequence, "through_batch": through_batch}
+            stamped = absorbed.withColumns({k: F.lit(v).cast("bigint") for k, v in stamps.items()})
+            self._manifest.append(sequence, stamped)
+
+        rewritten = before.select(*folder, F.col("files").alias("files_before"))
+        return join_on(self._folders(self._manifest.read(spark)), rewritten, folder, "left").select(
+            *folder,
+            F.coalesce("files_before", "files").alias("files_before"),
+            F.col("files").alias("files_after"),
         )
 
-    def _unmerged_files(self, spark: SparkSession, state: dict) -> list[str]:
-        return sorted(set(self.landed.read(spark).inputFiles()).difference(state["absorbed"]))
-
-    def _sharing_a_folder(self, merged: list[str], arrived: list[str]) -> list[str]:
-        def folder_of(file: str) -> tuple[str, ...]:
-            return tuple(file.split("/")[-1 - len(self.landed.partition_by) : -1])
-
-        touched = set(map(folder_of, arrived))
-        return [file for file in merged if folder_of(file) in touched]
-
-    def _scan(
-        self, spark: SparkSession, streamed: Sequence[str] = (), merged: Sequence[str] = ()
-    ) -> DataFrame:
-        """The rows of these files, each with the path and size of its file."""
-        rows = no_rows(spark, f"{self.landed.schema}, _file string, _file_bytes bigint")
-        for base, files in ((self.landed.path, streamed), (self.path, merged)):
-            if files:
-                reader = self.landed.reader(spark).option("basePath", base)
-                part = reader.load([unquote(file) for file in files]).select(
-                    *column_names(self.landed.schema), "_metadata.file_path", "_metadata.file_size"
-                )
-                rows = rows.union(part)
-        return rows
-
-    def _census(self, rows: DataFrame) -> DataFrame:
-        """Files, bytes, rows and an order-independent checksum of the rows, per folder."""
-        folder = self.landed.partition_by
+    @cached_property
+    def _manifest(self) -> BatchLog:
+        fields = StructType.fromDDL(self.landed.schema)
+        folder = ", ".join(fields[name].simpleString() for name in self.landed.partition_by)
+        merged = "location string, files bigint, sequence bigint, through_batch bigint"
+        return BatchLog(f"{self.path}/manifest", f"{folder.replace(':', ' ')}, {_FILE}, {merged}")
+
+    def _folders(self, manifest: DataFrame) -> DataFrame:
+        """The `location` and number of the merged `files` that stand for each folder now."""
+        newest = [F.max_by(name, "sequence").alias(name) for name in ("location", "files")]
+        return manifest.groupBy(*self.landed.partition_by).agg(*newest)
+
+    def _merged_rows(self, folders: DataFrame) -> DataFrame:
+        locations = [unquote(location) for (location,) in folders.select("location").collect()]
+        return self._scan(folders.sparkSession, self.path, locations)
+
+    def _unmerged_rows(self, manifest: DataFrame) -> DataFrame:
+        """The rows of the streamed files that the manifest lacks. Older files are not opened."""
+        spark, base = manifest.sparkSession, self.landed.path
+        (through_batch,) = manifest.agg(F.max("through_batch")).first()
+        if through_batch == self.landed.last_batch(spark):
+            return self._scan(spark, base, [])
+        rows = self._scan(spark, base, [base])
+        if through_batch is None:
+            return rows
+
+        # Only an RDD can read a stream's commit log. The names of its files are unique.
+        lines = spark.sparkContext.textFile(f"{base}/_spark_metadata/[0-9]*")
+        logged = spark.read.json(lines, "path string, modificationTime bigint")
+        name = F.substring_index("_file", "/", -1).alias("_name")
+        arrived = logged.toDF("_file", "_modified_ms").select(name, "_modified_ms")
+        arrived = arrived.join(manifest.select(name), "_name", "left_anti")
+        recent = F.col("_modified_ms") >= arrived.agg(F.min("_modified_ms")).first()[0]
+        candidates, absorbed = rows.where(recent).select("*", name), manifest.where(recent)
+        return lookup_join(candidates, absorbed.select(name), ["_name"], "left_anti").drop("_name")
+
+    def _scan(self, spark: SparkSession, base: str, folders: Sequence[str]) -> DataFrame:
+        """The rows in these folders, each with the path, size and time of its file."""
+        if not folders:
+            return no_rows(spark, f"{self.landed.schema}, {_FILE}")
+        rows = self.landed.reader(spark).option("basePath", base).load(list(folders))
+        return rows.select(
+            *column_names(self.landed.schema),
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_size").alias("_file_bytes"),
+            F.unix_millis("_metadata.file_modification_time").alias("_modified_ms"),
+        )
+
+    def _files(self, rows: DataFrame) -> DataFrame:
+        """The number of rows in each file, and a checksum of them that ignores their order."""
         row_hash = F.xxhash64(*column_names(self.landed.schema)).cast("decimal(19,0)")
-        per_file = rows.groupBy(*folder, "_file", "_file_bytes").agg(
+        return rows.groupBy(*self.landed.partition_by, *column_names(_FILE)).agg(
             F.count("*").alias("rows"), F.sum(row_hash).alias("checksum")
         )
-        return per_file.groupBy(*folder).agg(
+
+    def _census(self, files: DataFrame) -> DataFrame:
+        return files.groupBy(*self.landed.partition_by).agg(
             F.count("*").alias("files"),
             F.sum("_file_bytes").alias("bytes"),
             F.sum("rows").alias("rows"),
             F.sum("checksum").alias("checksum"),
+            F.regexp_replace(F.min("_file"), "/[^/]*$", "").alias("location"),
         )
 
-    def _rewrite(self, rows: DataFrame, census: DataFrame, target_bytes: int) -> list[str]:
+    def _rewrite(self, rows: DataFrame, census: DataFrame, target_bytes: int) -> str:
         """Deal each folder's files out to as many writers as its size calls for."""
         folder = self.landed.partition_by
         sizes = census.select(*folder, wanted_files("bytes", target_bytes).alias("_wanted"))
@@ -118,7 +151,7 @@ class CompactedTable:
         target = f"{self.path}/generation={new_folder_name('merged')}"
         output = dealt.select(*column_names(self.landed.schema)).write.partitionBy(*folder)
         output.save(target, self.landed.format, **self.landed.options)
-        return self.landed.reader(rows.sparkSession).load(target).inputFiles()
+        return target
 
 
 def _require_same_rows(before: DataFrame, after: DataFrame, folder: Sequence[str]) -> None:

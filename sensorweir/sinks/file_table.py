@@ -69,11 +69,14 @@ class FileTable:
             raise ValueError(f"{self.path} has no folders to replace")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
-    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def insert_missing(
+        self, rows: DataFrame, keys: Sequence[str], or_greater_in: str | None = None
+    ) -> None:
         """Append the rows whose keys the table lacks, reading only the folders they fall into.
 
         `rows` must be unique in `keys`, and the keys must determine the folder. Running it again,
-        also after a failure, adds only what is still missing.
+        also after a failure, adds only what is still missing. A row that exceeds all of its key in
+        the column `or_greater_in` is appended too, with the value that it `replaces`.
         """
         spark = rows.sparkSession
         if filesystem.exists(spark, self.path):
@@ -81,7 +84,12 @@ class FileTable:
             stored = self.read(spark)
             for column in self.partition_by:
                 stored = stored.where(covering(rows, column))
-            rows = join_on(rows, stored.select(*keys), keys, "left_anti")
+            rank = F.col(or_greater_in) if or_greater_in else F.lit(0)
+            held = stored.groupBy(*keys).agg(F.max(rank).alias("replaces"))
+            is_news = F.isnull("replaces") | (rank > F.col("replaces"))
+            rows = join_on(rows, held, keys, "left").where(is_news)
+        elif or_greater_in:
+            rows = rows.withColumn("replaces", F.when(F.lit(False), F.col(or_greater_in)))
         self._writer(rows).mode("append").save()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,6 +105,7 @@ def few_rows(spark, tmp_path_factory) -> str:
         maintenance.backfill_partitioned_readings,
         maintenance.repair_partition_dates,
         maintenance.merge_new_readings,
+        maintenance.compact_landed_table,
         metrics.ingest_scraped_samples,
         producers.producer_stats_csv,
     ],
@@ -114,6 +116,17 @@ def test_running_a_job_again_leaves_the_same_rows(spark, few_rows, tmp_path, job
     assert rows_of(job(spark, few_rows, str(tmp_path))) == first
 
 
+def test_a_later_load_can_raise_a_sample_but_not_lower_it(spark, tmp_path):
+    def load(*values: float) -> list[tuple]:
+        samples = [(1, "up", None, at(0), value) for value in values]
+        data_dir = write_tables(tmp_path / str(sum(values)), metric_samples=samples)
+        stored = metrics.ingest_scraped_samples(spark, data_dir, f"{tmp_path}/out")
+        return rows_of(stored.select("value"))
+
+    assert [load(1.0), load(1.0, 9.0), load(5.0, 9.0)] == [[(1.0,)], [(9.0,)], [(9.0,)]]
+    assert spark.read.parquet(f"{tmp_path}/out/metrics").count() == 2
+
+
 def test_readings_from_the_ends_of_the_calendar_are_kept(spark, tmp_path):
     times = ["0001-01-01T00:00:00+18:00", "1582-10-10", "9999-12-31T23:59:59-18:00"]
     data_dir = write_tables(
@@ -179,11 +192,21 @@ class TestCompaction:
         assert compact() == [(19, 3, 1), (None, 3, 1)]
         land([message(2), message(3600)])
         assert table.read(spark).count() == 8
-        assert compact() == [(19, 2, 1), (20, 1, 1)]
-        assert compact() == []
+        assert compact() == [(19, 2, 1), (20, 1, 1), (None, 1, 1)]
+        assert compact() == [(19, 1, 1), (20, 1, 1), (None, 1, 1)]
+        assert len(list(Path(table.path).glob("generation=*/*/*/part-*"))) == 4
         assert len(table.read(spark).inputFiles()) == 3
         assert rows_of(table.read(spark)) == rows_of(table.landed.read(spark))
 
+    def test_absorbed_files_are_not_opened_again(self, spark, table, land):
+        land([message(0)], [message(1)])
+        table.compact(spark)
+        for file in Path(table.landed.path).rglob("part-*"):
+            file.write_text("made unreadable for the test")
+        land([message(2)])
+        assert table.read(spark).count() == 3
+        assert rows_of(table.compact(spark).drop("date")) == [(19, 2, 1)]
+
     @pytest.mark.parametrize("table", ["json"], indirect=True)
     def test_a_json_table_stays_json(self, spark, table, land):
         land([message(0)], [message(1, device_id=None)])
