@@ -20,6 +20,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full name under which Spark reads and writes `path`."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def resolved(spark: SparkSession, path: str) -> str:
+    """Where an existing `path` really lies, behind any mount point."""
+    files, location = _locate(spark, path)
+    return files.resolvePath(location).toString()
+
+
 def highest_number(spark: SparkSession, folder: str) -> int | None:
     """The newest entry of a log whose files are named `N` or `N.compact`; None if it has none."""
     files, location = _locate(spark, folder)

@@ -80,7 +80,7 @@ def sink_commit_audit(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Orphaned, lost and damaged data files, from comparing the store with its commit logs."""
-    scheme = scheme_prefix(output_root) if output_root else store.STORE_SCHEME
+    scheme = scheme_prefix(spark, output_root) if output_root else store.STORE_SCHEME
     return store.commit_audit(_store_listing(spark, data_dir, output_root), scheme)
 
 

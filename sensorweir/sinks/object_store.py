@@ -35,8 +35,19 @@ class ObjectStore:
 
 def endpoint_of(spark: SparkSession, root: str) -> str | None:
     """The endpoint through which the session reaches `root`, if it is not the default."""
-    attached = spark.conf.get(_bucket_setting(root, "endpoint"), None)
-    return attached or spark.conf.get("spark.hadoop.fs.s3a.endpoint", None)
+    return _setting(spark, root, "endpoint")
+
+
+def uses_path_style(spark: SparkSession, root: str) -> bool:
+    return (_setting(spark, root, "path.style.access") or "").lower() == "true"
+
+
+def _setting(spark: SparkSession, root: str, name: str) -> str | None:
+    """A setting of the bucket of `root`, or else of all buckets."""
+    for key in (_bucket_setting(root, name), f"fs.s3a.{name}"):
+        if value := spark.conf.get(key, None) or spark.conf.get(f"spark.hadoop.{key}", None):
+            return value
+    return None
 
 
 def _bucket_setting(root: str, name: str) -> str:

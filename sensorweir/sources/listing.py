@@ -1,16 +1,15 @@
 """List a folder tree on the executors, as a table of `schemas.LISTING`.
 
 Spark's file sources hide what an audit has to see: empty files, names that start with `_` or
-`.`, and files that a stream never committed. This listing shows them all. It reads through
-Arrow's file systems, so an object store is reached with the executors' own credentials.
+`.`, and files that a stream never committed. This listing shows them all. Hadoop says where the
+root is, as it does for writers. Executors then read it through Arrow's file systems, with their own
+credentials for an object store, and fail if they cannot see it.
 """
 
-import os
 import re
 import sys
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,9 +17,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorweir import schemas
+from sensorweir import filesystem, schemas
 from sensorweir.session import task_slots
-from sensorweir.sinks.object_store import endpoint_of
+from sensorweir.sinks.file_table import no_rows
+from sensorweir.sinks.object_store import endpoint_of, uses_path_style
 
 # Executors run these functions without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SPREAD_LEVELS = 2
 # Only offset logs and commit logs are opened; data files never are.
 _LOG_FILE = re.compile(r"/(offsets|_spark_metadata)/[0-9]+(\.compact)?\Z")
+_FULL_NAME = re.compile(r"(?s)([^:]+):(?://([^/]*))?(.*?)/?")
 
 _ENTRY = "file_path string, size_bytes bigint, modified_us bigint, is_folder boolean"
 _ARROW_ENTRY = pa.schema(
@@ -43,7 +44,9 @@ _ARROW_ENTRY = pa.schema(
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under `root`, with paths given without their scheme. A missing root is empty."""
-    files, path = _open(spark, root)
+    if not filesystem.exists(spark, root):
+        return no_rows(spark, schemas.LISTING)
+    files, path = _open(spark, filesystem.resolved(spark, root))
     tasks = task_slots(spark)
     entries = spark.range(1).select(
         F.lit(path).alias("file_path"),
@@ -52,39 +55,49 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         F.lit(True).alias("is_folder"),
     )
     for level in range(_SPREAD_LEVELS + 1):
-        descend = partial(_descend, files, level == _SPREAD_LEVELS)
+        descend = partial(_descend, files, level)
         entries = entries.mapInArrow(descend, _ENTRY).repartition(tasks, "file_path")
     found = entries.where(~F.col("is_folder")).select(
         "file_path", "size_bytes", F.timestamp_micros("modified_us").alias("modified_at")
     )
-    return found.mapInArrow(partial(_add_log_texts, files), schemas.LISTING)
+    _, known_as = _split(filesystem.qualified(spark, root))
+    as_written = F.concat(F.lit(known_as), F.substr("file_path", F.lit(len(path) + 1)))
+    listed = found.mapInArrow(partial(_add_log_texts, files), schemas.LISTING)
+    return listed.withColumn("file_path", as_written)
 
 
-def scheme_prefix(root: str) -> str:
+def scheme_prefix(spark: SparkSession, root: str) -> str:
     """What commit logs put before the paths that `list_files` gives for this root."""
-    url = urlsplit(root)
-    return f"hdfs://{url.netloc}" if url.scheme == "hdfs" else f"{url.scheme or 'file'}://"
+    return _split(filesystem.qualified(spark, root))[0]
 
 
-def _open(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
-    url = urlsplit(root)
-    if url.scheme in ("", "file"):
-        return fs.LocalFileSystem(), os.path.abspath(url.path)
-    if url.scheme == "s3a":
-        store = fs.S3FileSystem(endpoint_override=endpoint_of(spark, root))
-        return store, f"{url.netloc}{url.path}".rstrip("/")
-    return fs.FileSystem.from_uri(root)
+def _split(full_name: str) -> tuple[str, str]:
+    """The scheme prefix and the path. A bucket belongs to the path, and a host to the prefix."""
+    scheme, host, path = _FULL_NAME.fullmatch(full_name).groups("")
+    return ("s3a://", host + path) if scheme == "s3a" else (f"{scheme}://{host}", path)
+
+
+def _open(spark: SparkSession, full_name: str) -> tuple[fs.FileSystem, str]:
+    prefix, path = _split(full_name)
+    if prefix != "s3a://":
+        return fs.FileSystem.from_uri(f"{prefix}/")[0], path
+    store = fs.S3FileSystem(
+        endpoint_override=endpoint_of(spark, full_name),
+        force_virtual_addressing=not uses_path_style(spark, full_name),
+    )
+    return store, path
 
 
 def _descend(
-    files: fs.FileSystem, recursive: bool, batches: Iterator[pa.RecordBatch]
+    files: fs.FileSystem, level: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each folder by what it holds, and pass files through."""
+    """Replace each folder by what it holds, and pass files through. Only the root must exist."""
+    recursive = level == _SPREAD_LEVELS
     for batch in batches:
         entries = batch.to_pylist()
         yield pa.RecordBatch.from_pylist([e for e in entries if not e["is_folder"]], _ARROW_ENTRY)
         for folder in (e["file_path"] for e in entries if e["is_folder"]):
-            selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
+            selector = fs.FileSelector(folder, allow_not_found=level > 0, recursive=recursive)
             children = [_entry(info) for info in files.get_file_info(selector)]
             yield pa.RecordBatch.from_pylist(children, _ARROW_ENTRY)
 

@@ -95,3 +95,26 @@ def test_only_whole_well_typed_batch_files_are_readable(spark):
     files = checkpoints.batch_files(frame(spark, "checkpoint_files", listing))
     assert files.count() == len(texts)
     assert rows_of(files.dropna().select("batch_id")) == [(0,), (1,), (2,)]
+
+
+def test_a_root_without_a_scheme_is_on_the_default_file_system(spark, tmp_path):
+    (tmp_path / "disk").mkdir()
+    data_dir = f"file://{write_tables(tmp_path / 'data', messages=[message(0)])}"
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.site.link./lake", (tmp_path / "disk").as_uri())
+    run_landing_services(spark, data_dir, "viewfs://site/lake/out")
+
+    session = spark.newSession()
+    session.conf.set("fs.defaultFS", "viewfs://site")
+    newest = rows_of(audits.latest_files(session, data_dir, output_root="/lake/out"))
+    assert [row[0] for row in newest] == ["/lake/out/parquet"]
+    assert audits.sink_commit_audit(session, data_dir, output_root="/lake/out").count() == 0
+
+
+def test_a_root_that_tasks_cannot_see_is_an_error(spark, tmp_path):
+    root = tmp_path / "only here"
+    root.mkdir()
+    listing = list_files(spark, str(root))
+    root.rmdir()
+    with pytest.raises(Exception, match="only here"):
+        listing.collect()
