@@ -2,17 +2,28 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorweir import schemas
 from sensorweir.deployment import DEVICE_PREFIX, FULL_BATTERY, LOWEST_BATTERY
 from sensorweir.functions.columns import ColumnOrName, as_column, matches_wholly
 from sensorweir.functions.timetext import event_instant
 
-READING_FIELDS = ("device_id", "battery_level", "motion_detected", "timestamp")
+JSON_TYPES = {
+    "device_id": "string",
+    "battery_level": "int",
+    "motion_detected": "boolean",
+    "timestamp": "string",
+}
+READING_FIELDS = tuple(JSON_TYPES)
 
 # By default, Spark reads a JSON object that holds a string of over 20 MB as all nulls.
 ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
+# A JSON string in either kind of quotes: its opening quote, and the rest.
+_STRING = r"""(?s)(["'])((?:(?!\1)[^\\]|\\.)*+\1?)"""
+_TAG = "s"
+
 
 def utf8_text(data: ColumnOrName) -> Column:
     """Bytes as text, a bad byte reading as U+FFFD."""
@@ -25,8 +36,56 @@ def payload_bytes(payload: ColumnOrName = "msg_value") -> Column:
 
 
 def parse_payload(payload: ColumnOrName, schema: str = schemas.READING) -> Column:
-    """A payload as a struct. Missing and mistyped fields are null; all are if it is no object."""
-    return F.from_json(as_column(payload).cast("string"), schema, ANY_STRING_LENGTH)
+    """A payload as a struct. Missing and mistyped fields are null; all are if it is no object.
+
+    The last of repeated names counts. Spark's parser keeps an earlier value if the last is
+    mistyped, so the few payloads that may repeat a name are looked at a second time.
+    """
+    text = as_column(payload).cast("string")
+    parsed = F.from_json(text, schema, ANY_STRING_LENGTH)
+    kinds = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    typed = {name: kind for name, kind in kinds.items() if kind in ("int", "boolean")}
+    if not typed:
+        return parsed
+
+    as_texts = ", ".join(f"`{_TAG}{name}` string" for name in typed)
+    last = F.from_json(_tagged(text), as_texts, ANY_STRING_LENGTH)
+    may_repeat, checked = text.contains("\\u00"), parsed
+    for name, kind in typed.items():
+        may_repeat |= F.substring_index(text, name, 2) != text
+        value = last[_TAG + name]
+        checked = checked.withField(name, F.when(json_type(value) == kind, value.try_cast(kind)))
+    return F.when(may_repeat, checked).otherwise(parsed)
+
+
+def tagged_members(payload: ColumnOrName) -> Column:
+    """The top-level names and JSON texts of an object in order, repeats too; null for no object.
+
+    Names and string values start with a tag, without which "5" would read like 5.
+    """
+    text = _tagged(as_column(payload).cast("string"))
+    return F.from_json(text, "map<string,string>", ANY_STRING_LENGTH)
+
+
+def untagged(name: Column) -> Column:
+    return F.substr(name, F.lit(len(_TAG) + 1))
+
+
+def json_type(value: Column) -> Column:
+    """The type of a value of `tagged_members`. An `int` is a plain number within 32 bits."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(_TAG), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.try_cast("int").isNotNull(), "int")
+        .otherwise("number")
+    )
+
+
+def _tagged(text: Column) -> Column:
+    return F.regexp_replace(text, _STRING, f"$1{_TAG}$2")
 
 
 def encode_payload() -> Column:
