@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sensorweir.functions.clock import micros
 from sensorweir.functions.numbers import floor_div
-from sensorweir.operators.joins import join_on
+from sensorweir.operators.joins import join_on, lookup_join
 from sensorweir.session import checkpointed
 
 # Executors run these functions without having the package installed.
@@ -31,6 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROWS_PER_WALK = 500_000
 
+_EDGES = ("opened_at", "closed_at")
 _SPAN_GROWTH = 32
 _LONGEST_SPAN = 1 << 60
 _NO_DEADLINE = -(1 << 62)
@@ -48,19 +49,51 @@ def chained_windows(
     The first window opens at the key's earliest row and holds it. A last window that no row
     closes is left out.
     """
-    instants = rows.groupBy(*keys, F.unix_micros("ts").alias("at")).agg(
-        *[F.sum(value).alias(name) for name, value in sums.items()]
-    )
-    hops = instants.withColumn("next_deadline", F.col("at") + micros(length))
-    walked = _with_deadlines(
-        hops, _largest_key(rows, keys), keys, micros(length), micros(length), rows_per_walk
-    )
+    amounts = [value.cast("bigint").alias(name) for name, value in sums.items()]
+    points = rows.select(*keys, F.unix_micros("ts").alias("at"), *amounts)
+    walk = (list(keys), list(sums), micros(length))
+    large = rows.groupBy(*keys).count().where(F.col("count") > rows_per_walk).select(*keys)
+    if large.isEmpty():
+        windows = _walked_whole(points, *walk)
+    else:
+        large = checkpointed(large)
+        windows = _walked_whole(lookup_join(points, large, keys, "left_anti"), *walk).union(
+            _walked_in_chunks(lookup_join(points, large, keys, "left_semi"), *walk, rows_per_walk)
+        )
+    return windows.withColumns({edge: F.timestamp_micros(edge) for edge in _EDGES})
+
+
+def _walked_whole(points: DataFrame, keys: list[str], sums: list[str], length: int) -> DataFrame:
+    """The windows of keys that fit in a task, summed where they are found."""
+
+    def windows(rows: pa.Table) -> pa.Table:
+        order = np.argsort(rows["at"].to_numpy())
+        at, taken = rows["at"].to_numpy()[order], [0]
+        while (closing := at.searchsorted(at[taken[-1]] + length)) < len(at):
+            taken.append(closing)
+        opened, closed = at[taken][:-1], at[taken][1:]
+        last_rows = at.searchsorted(closed, "right") - 1
+        totals = [np.diff(rows[n].to_numpy()[order].cumsum()[last_rows], prepend=0) for n in sums]
+        key = rows.select(keys).slice(0, len(closed)).columns
+        return pa.table([*key, opened, closed, *totals], [*keys, *_EDGES, *sums])
+
+    edges = [F.col("at").alias(edge) for edge in _EDGES]
+    schema = points.select(*keys, *edges, *sums).schema.toNullable()
+    return points.groupBy(*keys).applyInArrow(windows, schema)
+
+
+def _walked_in_chunks(
+    points: DataFrame, keys: list[str], sums: list[str], length: int, limit: int
+) -> DataFrame:
+    instants = points.groupBy(*keys, "at").agg(*[F.sum(name).alias(name) for name in sums])
+    hops = instants.withColumn("next_deadline", F.col("at") + length)
+    walked = _with_deadlines(hops, limit + 1, keys, length, length, limit)
 
     at, deadline = F.col("at"), F.col("deadline")
     is_first = deadline == _NO_DEADLINE
-    opened_at = F.when(is_first, at).otherwise(deadline - micros(length))
-    windows = walked.groupBy(*keys, F.timestamp_micros(opened_at).alias("opened_at")).agg(
-        F.timestamp_micros(F.max(F.when(~is_first & (at >= deadline), at))).alias("closed_at"),
+    opened_at = F.when(is_first, at).otherwise(deadline - length)
+    windows = walked.groupBy(*keys, opened_at.alias("opened_at")).agg(
+        F.max(F.when(~is_first & (at >= deadline), at)).alias("closed_at"),
         *[F.sum(name).alias(name) for name in sums],
     )
     return windows.where(F.col("closed_at").isNotNull())

@@ -1,9 +1,12 @@
-"""The most similar names of every metric, found exactly without comparing all pairs.
+"""The most similar names of every metric, found exactly by branch and bound.
 
 A candidate's score is its edit distance to the metric plus that of its head, the first half of its
 underscore-separated pieces. Names are sorted so that look-alikes are neighbours, and a metric's
 neighbours set a bar that its best candidates must meet. The sorted names also form a tree of
 ranges. Each metric descends only into ranges whose lowest possible score meets its bar.
+
+That passes over most names of numbered families, the way catalogues usually grow. Names with little
+in common set bars so low that few ranges can be ruled out, and then the work tends to all pairs.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +27,8 @@ _FILLER = "\0"
 def related_names(names: DataFrame, count: int = 5, fan_out: int = FAN_OUT) -> DataFrame:
     """For each distinct `metric`, the `count` others with the lowest score; ties go by name."""
     candidates = checkpointed(in_look_alike_order(names))
-    scored = shortlist(candidates, count, fan_out).withColumn("score", _score())
+    pairs = shortlist(candidates, count, fan_out)
+    scored = pairs.withColumn("score", evaluated_once(_score_within_bar())).dropna(subset="score")
     best = top_rows(scored, ["metric"], ["score", "related"], count, "place")
     return best.select("metric", "place", "related", "score")
 
@@ -53,7 +57,7 @@ def shortlist(candidates: DataFrame, count: int, fan_out: int) -> DataFrame:
             .select("metric", "bar", F.col("first").alias("low"), F.col("last").alias("high"))
         )
         width //= fan_out
-    positions = frontier.select("metric", F.explode(F.sequence(low, high)).alias("position"))
+    positions = frontier.select("metric", "bar", F.explode(F.sequence(low, high)).alias("position"))
     return _spread(positions.join(leaves, "position").where(F.col("related") != F.col("metric")))
 
 
@@ -93,6 +97,13 @@ def _score() -> Column:
     return sum(F.levenshtein(text, "metric") for text in _TEXTS)
 
 
+def _score_within_bar() -> Column:
+    """The score, or null once it is clear that it misses the bar."""
+    edits = F.col("bar.score") - F.abs(F.length("metric") - F.length("head"))
+    near = F.call_function("levenshtein", F.col("related"), F.col("metric"), edits) >= 0
+    return F.when((edits > 0) & near, _score())
+
+
 def _bars(candidates: DataFrame, count: int) -> DataFrame:
     """The score and name of each metric's `count`th best neighbour in the two sorted orders."""
     position = F.col("position")
