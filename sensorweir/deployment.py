@@ -28,6 +28,12 @@ DROPPED_MESSAGES = "kafka_producer_dropped_messages"
 ERROR_RATE = "kafka_producer_error_rate"
 AVERAGE_DELAY = "kafka_producer_avg_delay"
 
+# The client metrics that the landing services turn on when they read from a broker.
+CONSUMER_METRICS = {
+    "kafka.metrics.recording.level": "DEBUG",
+    "kafka.consumer.metrics.enable": "true",
+}
+
 
 @dataclass(frozen=True)
 class ProducerSettings:

@@ -10,7 +10,7 @@ from sensorweir.deployment import (
     PARQUET_TOPIC,
     SINGLE_THREADED,
 )
-from sensorweir.operators import catalog, dashboards, series
+from sensorweir.operators import catalog, dashboards, series, stack_panels
 from sensorweir.sources.tables import read_table
 
 
@@ -19,6 +19,18 @@ def tuning_dashboard(spark: SparkSession, data_dir: str, topic: str = JSON_TOPIC
     return dashboards.tuning_panels(read_table(spark, data_dir, "metric_samples"), topic)
 
 
+def broker_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each broker's bytes in, request time, throttling, log size and log growth per minute."""
+    return stack_panels.broker_panels(read_table(spark, data_dir, "bean_samples"))
+
+
+def landing_job_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landing job's input rate and batch latency per minute, beside its workers' heap."""
+    return stack_panels.landing_job_panels(
+        read_table(spark, data_dir, "metric_samples"), read_table(spark, data_dir, "scrape_targets")
+    )
+
+
 def select_series(spark: SparkSession, data_dir: str, topic: str = JSON_TOPIC) -> DataFrame:
     """The message-rate and error-rate series of one topic, one line per client."""
     samples = _samples(spark, data_dir, MESSAGE_RATE, ERROR_RATE, topic=topic)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorweir.deployment import MULTI_THREADED, SINGLE_THREADED
-from sensorweir.operators import load_steps, reports, sends, settings, tuning
+from sensorweir.operators import experiments, load_steps, reports, sends, settings, tuning
 from sensorweir.session import job_folder
 from sensorweir.sinks.file_table import FileTable
 from sensorweir.sources.tables import read_table
@@ -32,6 +32,11 @@ def export_client_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     return sends.client_gauges(_sends_of(spark, data_dir, MULTI_THREADED))
 
 
+def zero_stopped_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each threaded client's gauges once it has stopped, so that no panel keeps its last report."""
+    return sends.stopped_gauges(_sends_of(spark, data_dir, MULTI_THREADED))
+
+
 def export_run_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single-threaded producer's four gauges per reporting window, as metric samples."""
     return sends.client_gauges(_sends_of(spark, data_dir, SINGLE_THREADED), by=["run_id", "topic"])
@@ -108,6 +113,13 @@ def compare_tuning_runs(spark: SparkSession, data_dir: str, warm_up_seconds: int
     )
 
 
+def compare_producer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Throughput, errors and speed-up for each number of threads at each set rate."""
+    return experiments.compare_producer_counts(
+        read_table(spark, data_dir, "sends"), read_table(spark, data_dir, "setting_changes")
+    )
+
+
 def merge_producer_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periodic log reports of both producer types as one feed."""
     return reports.report_lines(read_table(spark, data_dir, "producer_logs"))

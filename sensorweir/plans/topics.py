@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorweir.operators import offsets, traffic
+from sensorweir.operators import drift, experiments, offsets, traffic
 from sensorweir.sources.tables import read_table
 
 
@@ -26,6 +26,21 @@ def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.duplicate_payloads(read_table(spark, data_dir, "messages"))
 
 
+def compare_message_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, throughput and latency of each topic's classes of message size."""
+    return experiments.compare_message_sizes(read_table(spark, data_dir, "messages"))
+
+
+def compare_keying(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What keys cost in partition balance, and gain in keeping a device's readings in order."""
+    return experiments.compare_keying(read_table(spark, data_dir, "messages"))
+
+
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and types that payloads really carry, which the reading schema may drop."""
+    return drift.schema_drift(read_table(spark, data_dir, "messages"))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early, prompt and late readings per hour, which show how long a folder keeps changing."""
     return traffic.lateness_report(read_table(spark, data_dir, "messages"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorweir import schemas
-from sensorweir.deployment import SERVICES, SITE_ZONE, LandingService
+from sensorweir.deployment import CONSUMER_METRICS, SERVICES, SITE_ZONE, LandingService
 from sensorweir.functions.clock import date_in, hour_in
 from sensorweir.functions.payload import READING_FIELDS, rejection_reason
 from sensorweir.operators import offsets
@@ -80,7 +80,8 @@ def run_services(
         store.attach(spark, output_root, checkpoint_root)
 
     def start_service(service: LandingService) -> StreamingQuery:
-        subscription = Subscription([service.topic], start, service.group_id, source_options or {})
+        options = {**CONSUMER_METRICS, **(source_options or {})}
+        subscription = Subscription([service.topic], start, service.group_id, options)
         checkpoint = f"{checkpoint_root}/{service.checkpoint_folder}"
         return land_readings(
             source.subscribe(spark, subscription),
