@@ -19,7 +19,8 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
 
     In a pass, links are dealt by node and each task contracts a bounded batch of them at a time. A
     node that got several roots in several batches links those roots, and that smaller graph goes
-    to the next pass. Any dealing gives the same result, so Spark is free to split a busy node.
+    to the next pass. Any dealing gives the same result, so Spark is free to split a busy node. The
+    links are sorted in full, so that a task that is run again contracts the same batches.
     """
     roots, least = None, F.col("roots")[0]
     while roots is None or not links.isEmpty():
@@ -27,7 +28,7 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
         dealt = (
             links.select(F.inline(F.array(F.struct("node", "other"), reverse)))
             .hint("rebalance", "node")
-            .sortWithinPartitions("node")
+            .sortWithinPartitions("node", "other")
         )
         contracted = checkpointed(
             dealt.mapInArrow(lambda batches: stars(batches, links_at_once), LINKS)

@@ -41,7 +41,13 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int)
         sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), varying)
         buckets = stored(sizes.where(F.col("size") > 1))
         placed = join_groups(entries, buckets, "bucket")
-        gathered = placed.where(~too_large).groupBy("bucket").agg(F.collect_list("fingerprint"))
+        # Sorted, so that a task that is run again gives the same links.
+        gathered = (
+            placed.where(~too_large)
+            .groupBy("bucket")
+            .agg(F.sort_array(F.collect_list("fingerprint")))
+            .sortWithinPartitions("bucket")
+        )
         links.append(gathered.mapInArrow(lambda batches: stars(ring.links(batches)), LINKS))
         if buckets.where(too_large).isEmpty():
             return reduce(DataFrame.union, links)
