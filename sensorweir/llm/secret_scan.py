@@ -72,7 +72,7 @@ FORMAT_RULES = (
     ),
     SecretRule(
         "pem",
-        r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----(?:-?[^-])*-----END \1-----",
+        r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----[^-]*(?:-[^-]+)*-----END \1-----",
         ("-----BEGIN ",),
     ),
 )
