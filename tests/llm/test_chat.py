@@ -45,13 +45,14 @@ def test_hostile_turns_parse_back_and_the_mask_covers_the_answers(spark, templat
         ]
         for number in range(500)
     }
-    rows = [(id_, turn, *said) for id_, all_said in spoken.items() for turn, said in enumerate(all_said)]
+    rows = [(id_, turn, *said) for id_ in spoken for turn, said in enumerate(spoken[id_])]
     read_back = format_conversations(turns(spark, rows), template).select(
         "conv_id",
         template.parse(F.col("formatted")),
         masked_texts(F.col("formatted"), F.col("loss_mask"), template),
     )
-    assert {id_: (list(map(tuple, parsed)), masked) for id_, parsed, masked in read_back.collect()} == {
+    found = {id_: (list(map(tuple, parsed)), masked) for id_, parsed, masked in read_back.collect()}
+    assert found == {
         id_: (said, [text for role, text in said if role == "assistant"])
         for id_, said in spoken.items()
     }

@@ -39,7 +39,8 @@ def test_fingerprints_are_equal_exactly_if_the_chosen_terms_are(spark, lexicon):
     band = {term for (term,) in lexicon.collect()}
 
     def chosen(text: str | None) -> frozenset:
-        return frozenset(terms_of(text) & band if len(terms_of(text) & band) >= 8 else terms_of(text))
+        terms = frozenset(terms_of(text))
+        return terms & band if len(terms & band) >= 8 else terms
 
     pairs = {(chosen(text), fingerprint) for text, fingerprint in found.collect()}
     assert len(pairs) == len(dict(pairs)) == len({fingerprint for _, fingerprint in pairs}) < 70

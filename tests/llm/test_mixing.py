@@ -50,7 +50,8 @@ def test_mixture_keeps_to_the_weights_in_every_prefix(spark, block_docs):
 
     assert [row.position for row in drawn] == list(range(403))
     assert greatest_deviation([row.source for row in drawn[::block_docs]], weights) < 1
-    assert all(row.release <= row.slot == row.position // block_docs < row.deadline for row in drawn)
+    for row in drawn:
+        assert row.release <= row.slot == row.position // block_docs < row.deadline
     for source in weights:
         own, size = [row for row in drawn if row.source == source], sources.count(source)
         assert [row.epoch for row in own] == [draw // size for draw in range(len(own))]

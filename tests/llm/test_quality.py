@@ -55,8 +55,9 @@ def test_held_out_accuracy(spark, sample_dir):
     scored = queries.quality_scores(spark, sample_dir).collect()
     assert all(row.held_out == is_held_out(row.doc_id) for row in scored)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
+    held_out = [row for row in scored if row.held_out]
     for label in (0, 1):
-        tested = [row.predicted for row in scored if row.held_out and labels.get(row.doc_id) == label]
+        tested = [row.predicted for row in held_out if labels.get(row.doc_id) == label]
         assert tested.count(label) >= 0.9 * len(tested) > 0
 
 
@@ -66,7 +67,8 @@ def test_held_out_labels_change_no_score(spark, tmp_path_factory):
     def scores(flipped: bool):
         labels = [(id_, id_ % 2 ^ (flipped and is_held_out(id_)), 0) for id_ in range(60)]
         folder = write_corpus(tmp_path_factory.mktemp("corpus"), documents=docs, labels=labels)
-        return [(row.doc_id, round(row.score, 6)) for row in queries.quality_scores(spark, folder).collect()]
+        scored = queries.quality_scores(spark, folder).collect()
+        return [(row.doc_id, round(row.score, 6)) for row in scored]
 
     assert_same_rows(scores(False), scores(True))
 

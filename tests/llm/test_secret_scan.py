@@ -41,7 +41,8 @@ def unanchored(text: str) -> list[tuple]:
 
 
 def in_digits(number: int, alphabet: str, width: int) -> str:
-    return "".join(alphabet[number // len(alphabet) ** n % len(alphabet)] for n in range(width))[::-1]
+    base = len(alphabet)
+    return "".join(alphabet[number // base**place % base] for place in reversed(range(width)))
 
 
 def crc_token(prefix: str) -> str:

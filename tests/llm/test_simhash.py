@@ -61,7 +61,8 @@ def test_query_equals_brute_force(spark, tmp_path):
     near = [f"{prose(seed, 500)} {prose(copy, copy % 5)}" for seed in (1, 2) for copy in range(40)]
     texts = [*ODD_TEXTS, *near, "A  b", "a\nB", "É", "é", "a\xa0b c", prose(3, 70_000)]
     prints = dict(enumerate(map(plain_simhash, texts), -3))
-    least = least_reachable([(a, b) for a in prints for b in prints if within(2, prints[a], prints[b])])
+    links = [(a, b) for a in prints for b in prints if within(2, prints[a], prints[b])]
+    least = least_reachable(links)
     assert any(prints[doc_id] != prints[least[doc_id]] for doc_id in prints)
 
     rows = [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(texts, -3)]
