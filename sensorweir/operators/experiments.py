@@ -106,7 +106,7 @@ def compare_message_sizes(messages: DataFrame, percents: Sequence[int] = (50, 99
 
 
 def compare_keying(messages: DataFrame) -> DataFrame:
-    """For a topic's keyed and keyless messages, the balance of partitions and the order of readings.
+    """For a topic's keyed and keyless messages: partition balance and the order of readings.
 
     Each reading pairs with the one before it of the same device. A pair is split over two
     partitions, or lies in one with its offsets ordered or inverted.

@@ -297,7 +297,7 @@ def _bean_samples(rng):
         "mq.log<name=Dirty-Share, topic=a><>Value",
         "mq.log<name=Size, topic=a><>ValueAge",
         *[f"mq.log<type=Segment, name=Size, topic=a>, partition={n}><>Value" for n in "012x"],
-        *[f"mq.server<type=Quota, name=ThrottleMs, client-id={n}><>Value" for n in ("", "a", "a,b")],
+        *[f"mq.server<type=Quota, name=ThrottleMs, client-id={n}><>Value" for n in ("", "a", ",")],
         "mq.server<type=TopicTraffic, name=BytesInPerSec, topic=été><>Value",
         "mq.request<type=Timing, name=TotalMs, request=Produce><>Value",
     ]

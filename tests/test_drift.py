@@ -36,5 +36,6 @@ def test_anything_but_a_whole_object_is_unreadable(spark):
     broken += [b'{"a": "\\x", "b": 1}', b'{"a": [1 2], "b": 1}', b'{"a": "\n"}']
     broken += [whole[:size] for size in range(len(whole))]
     count, found = len(broken), rows_of(drift(spark, *broken, b"{}"))
-    assert found[-1] == (None, "unreadable", False, count, count / (count + 1), at(0), at(count - 1))
+    share = count / (count + 1)
+    assert found[-1] == (None, "unreadable", False, count, share, at(0), at(count - 1))
     assert [row[1:4] for row in found[:-1]] == [("missing", False, 1)] * 4

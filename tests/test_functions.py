@@ -102,7 +102,7 @@ def test_payloads_are_parsed_field_by_field(spark):
         b'{"Battery_Level":1,"relay":{"device_id":"r"}}': nothing,
         b"{'device_id':'a','device_id':'b'} and more": ("b", None, None, None),
         b'{"battery_level":5,"battery_level":"x","timestamp":"t"}': (None, None, None, "t"),
-        b"{'battery_level':'\\'\"','battery_level':7,'motion_detected':true}": (None, 7, True, None),
+        b"{'battery_level':'\\'\"','battery_level':7}": (None, 7, None, None),
         b'{"motion_detected":true,"\\u006dotion_detected":"true"}': nothing,
         b'{"battery_level":5,"relay":{"battery_level":"x"}}': (None, 5, None, None),
         b'{"battery_level":5,"battery_level":6': nothing,

@@ -4,6 +4,7 @@ import json
 import math
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -34,7 +35,7 @@ def edit(change: int, second: float, rate=None, threads=None, run=1) -> tuple:
 
 
 def record(offset: int, second: float, value: bytes | None, partition=0, **more) -> dict:
-    return {**message(offset, partition=partition), "msg_value": value, "ingest_ts": at(second)} | more
+    return dict(message(offset, partition=partition), msg_value=value, ingest_ts=at(second), **more)
 
 
 def batch(number: int, second: int, offsets: dict, committed_at: int | None = None) -> list[tuple]:
@@ -164,7 +165,9 @@ example(
 example(
     "consumer_lag",
     messages=[message(9), message(3, partition=1), message(0, partition=2)],
-    checkpoint_files=batch(0, 0, {0: 6, 1: 7, 5: 1}, 1) + batch(1, 1, {0: 4}, 2) + batch(2, 2, {2: 1}),
+    checkpoint_files=batch(0, 0, {0: 6, 1: 7, 5: 1}, 1)
+    + batch(1, 1, {0: 4}, 2)
+    + batch(2, 2, {2: 1}),
     gives=[(TOPIC, 0, 10, 6, 4), (TOPIC, 1, 4, 7, -3), (TOPIC, 2, 1, None, None)],
 )
 example(
@@ -185,7 +188,9 @@ example(
 )
 example(
     "batch_progress",
-    checkpoint_files=batch(0, 0, {0: 5, 1: 9}) + batch(1, 10, {0: 25, 1: 2}, 14) + batch(2, 20, {0: 25}),
+    checkpoint_files=batch(0, 0, {0: 5, 1: 9})
+    + batch(1, 10, {0: 25, 1: 2}, 14)
+    + batch(2, 20, {0: 25}),
     gives=[("c", 1, at(10), 20, 2.0, 4.0, 5.0), ("c", 2, at(20), 0, 0.0, None, None)],
 )
 example(
@@ -226,7 +231,10 @@ example(
 example(
     "rename_rule_coverage",
     bean_samples=beans("ab", {0: 1, 1: 1}) + beans("ac", {0: 1}) + beans("z", {0: 1}, "other"),
-    rename_rules=[(n, "broker", rule, "x", None, None) for n, rule in enumerate(["a.", "ab", "z", "("])],
+    rename_rules=[
+        (order, "broker", pattern, "x", None, None)
+        for order, pattern in enumerate(["a.", "ab", "z", "("])
+    ],
     gives=[
         (0, "broker", 2, 2, "active"),
         (1, "broker", 1, 0, "shadowed"),
@@ -377,13 +385,13 @@ example(
 def results(request, spark, tmp_path_factory) -> dict[str, Future]:
     """Run the selected jobs side by side; each alone would leave most cores idle."""
 
-    def run(job: str, data_dir: str):
-        return JOBS[job](spark.newSession(), data_dir).toArrow()
+    def run(job: str, folder: Path):
+        return JOBS[job](spark.newSession(), write_tables(folder, **EXAMPLES[job][0])).toArrow()
 
     tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
         return {
-            job: pool.submit(run, job, write_tables(tmp_path_factory.mktemp(job), **EXAMPLES[job][0]))
+            job: pool.submit(run, job, tmp_path_factory.mktemp(job))
             for job in (test.callspec.params["job"] for test in tests)
         }
 
