@@ -17,6 +17,8 @@ INSTALMENTS = 3
 
 # Spark never lists a file whose name starts with a dot.
 _NO_FILE = ".none"
+# What may be escaped in a file's name or special in a glob. Matching more files loses no row.
+_ODD_CHARACTERS = re.compile(r"(?:%..|\W)+")
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,7 @@ class History:
         if file:
             instalment = F.when(F.col("_metadata.file_name") == file, instalment).otherwise(last)
         if not released or (file and number < last):
-            options["pathGlobFilter"] = re.sub(r"\W", r"\\\g<0>", file) if released else _NO_FILE
+            options["pathGlobFilter"] = _ODD_CHARACTERS.sub("*", file) if released else _NO_FILE
         path = table_path(self.data_dir, self.table)
         stream = stream_parquet(self.spark, path, schemas.TABLES[self.table], options)
         return stream.where(instalment == number)

@@ -40,7 +40,8 @@ def stream_parquet(
     """Follow a single Parquet file, or all that appear anywhere under a folder, as a stream."""
     # As a glob, the path may be a file and need not exist yet.
     folder, slash, name = path.rstrip("/").rpartition("/")
-    options = dict(options or {})
+    # By default, Spark skips a new file that is dated a week before the newest one it has seen.
+    options = {"maxFileAge": "36500d", **(options or {})}
     if not any(option.lower().endswith("pertrigger") for option in options):
         options["maxBytesPerTrigger"] = str(BATCH_BYTES_PER_CORE * task_slots(spark))
     reader = spark.readStream.schema(schema).options(**options)

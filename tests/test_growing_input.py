@@ -1,5 +1,6 @@
 """A streaming job that is run again takes in what its input has gained, however that began."""
 
+import os
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -70,6 +71,16 @@ def test_files_added_between_runs_are_not_lost(outcomes, job, first_files):
     assert outcomes[job, first_files].result() == CASES[job][2]
 
 
+def test_oddly_named_and_backdated_files_are_read_whole(spark, tmp_path):
+    table = tmp_path / "messages.parquet"
+    add_file(table, "messages", map(message, range(6)))
+    (table / "0.parquet").rename(table / "été 50%20 {a,b}.parquet")
+    assert landing.resume_landing(spark, str(tmp_path), str(tmp_path / "out")).count() == 6
+    add_file(table, "messages", [message(6)])
+    os.utime(table / "1.parquet", (1, 1))
+    assert landing.resume_landing(spark, str(tmp_path), str(tmp_path / "out")).count() == 7
+
+
 def test_a_live_subscription_skips_earlier_messages_and_lands_later_ones_once(spark, tmp_path):
     def landed_after(*offsets: int) -> list[tuple]:
         add_file(tmp_path / "messages.parquet", "messages", map(message, offsets))
