@@ -104,8 +104,9 @@ def format_conversations(
     each `turns_per_part` turn numbers, so it does not have to fit in one task.
 
     A null role or text is empty, and a null `conv_id` is a conversation like any other. Null turn
-    numbers come first, and ties go by rendered text. Repeated rows are repeated turns. An empty
-    table gives no rows. The job fails if the template cannot represent some text.
+    numbers come first, and ties go by rendered text. Repeated rows are repeated turns, and no
+    text is cut short. An empty table gives no rows. The job fails if the template cannot represent
+    some text.
     """
     role = text_or_empty("role")
     rendered = turns.select(

@@ -60,9 +60,9 @@ def find_contamination(
     The benchmark is measured and broadcast in blocks of about `block_bytes`. Each block beyond the
     first costs another pass over the documents, and spans from different blocks may overlap.
 
-    Null and empty texts have no words, on either side. Repeated items count once, and a null
-    `item_id` is the empty string. Every document is kept, repeated ones too. With an empty
-    benchmark nothing is hit.
+    Null and empty texts have no words, on either side, and a very long document is a shard of its
+    own. Repeated items count once, and a null `item_id` is the empty string. Every document is
+    kept, repeated ones too. An empty table stays empty, and with an empty benchmark nothing is hit.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

@@ -90,8 +90,9 @@ def add_fingerprints(
     short texts do not match. A lexicon of up to `inline_bytes` travels with the tasks as a hash
     table and nothing is shuffled. A larger one is joined, with the same result.
 
-    Equal texts have equal fingerprints. Null, empty and termless texts share one. Every row is
-    kept, repeated ones too, and columns with the new names are replaced.
+    Equal texts have equal fingerprints. Null, empty and termless texts share one. All terms of a
+    very long text count. Every row is kept, repeated ones too, columns with the new names are
+    replaced, and an empty table stays empty.
     """
     size = lexicon.agg(F.sum(F.octet_length("term"))).first()[0] or 0
     in_lexicon = _membership(lexicon) if size <= inline_bytes else None

@@ -53,9 +53,9 @@ def mix_sources(
 
     Null is a source like any other. Repeated rows are separate documents. Rows that agree on
     `shuffle_by` are ranked in one task by their content, so name more columns if many do. Texts are
-    only carried along, and an empty table gives no rows.
+    only carried along, whether null, empty or very long, and an empty table gives no rows.
     """
-    counted = docs.groupBy("source").count().orderBy("source").take(MAX_SOURCES + 1)
+    counted = docs.groupBy(_source()).count().orderBy("source").take(MAX_SOURCES + 1)
     if len(counted) > MAX_SOURCES:
         raise ValueError(f"source has more than {MAX_SOURCES} values")
     names, sizes = [name for name, _ in counted], [size for _, size in counted]
@@ -123,6 +123,10 @@ def pfair_slots(shares: Sequence[int]) -> list[list[int]]:
     return slots
 
 
+def _source() -> Column:
+    return F.col("source").cast("string").alias("source")
+
+
 def _draws(own_slots: list[int], period: int, total_docs: int, block_docs: int) -> int:
     """How many of the first `total_docs` positions fall to a source."""
     full_slots, last_docs = divmod(total_docs, block_docs)
@@ -152,7 +156,7 @@ def _ranked(
     sources = spark.createDataFrame(pa.table({"source": pa.array(names, pa.string()), **columns}))
 
     packed = docs.select(
-        "source", F.shiftrightunsigned(lot, 1).alias("lot"), F.struct("*").alias("document")
+        _source(), F.shiftrightunsigned(lot, 1).alias("lot"), F.struct("*").alias("document")
     )
     cell = F.col("cells_before") + F.shiftright(F.shiftright("lot", 32) * F.col("cells"), 31)
     placed = join_on(packed, F.broadcast(sources), ["source"]).withColumn("cell", cell.cast("int"))

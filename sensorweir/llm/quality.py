@@ -26,10 +26,11 @@ _LEAST_SPREAD = 0.05
 def score_quality(docs: DataFrame, labels: DataFrame, **fit_options) -> DataFrame:
     """`doc_id` and `score` of every document, learnt from `labels` (`doc_id`, `quality` 0 or 1).
 
-    The score estimates the chance of label 1 from the whole `text` alone; null counts as empty.
-    Repeated documents each get a row, and other columns are not read. Labels that are null or
-    name no document are ignored, and several for one id are averaged. With no usable label every
-    score is 0.5. `fit_options` go to `fit_quality_model`.
+    The score estimates the chance of label 1 from the whole `text` alone, however long; null counts
+    as empty. Repeated documents and those with a null id each get a row, an empty table gives none,
+    and other columns are not read, whatever their names. Labels that are null or name no document
+    are ignored, and several for one id are averaged. With no usable label every score is 0.5.
+    `fit_options` go to `fit_quality_model`.
     """
     measured = stored(docs.select("doc_id", text_statistics("text").alias("statistics")))
     targets = (

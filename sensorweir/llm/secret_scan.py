@@ -100,8 +100,10 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
     """Add `secrets`: each `Finding` in the whole `text`, by start and then in the rules' order.
 
     Matches of one kind are leftmost and do not overlap; those of different kinds may. A match that
-    is too short or fails its checksum is left out. A null or empty text has an empty list. Every
-    row is kept, repeated ones too, and a column named `secrets` is replaced.
+    is too short or fails its checksum is left out.
+
+    A null or empty text has an empty list, and a very long one is scanned in full. Every row is
+    kept, repeated ones too, a column named `secrets` is replaced, and an empty table stays empty.
     """
 
     def scan(texts: pa.Array) -> pa.Array:

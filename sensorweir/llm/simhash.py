@@ -47,9 +47,10 @@ def near_duplicate_groups(
     (the group's least id), `group_size`, and `is_first` for the document with that id. Copies are
     merged before the search, and `bucket_limit` bounds its work in one place, not its result.
 
-    A null text is empty. Repeated rows each get a row. Rows that share an id but not a text are
-    different documents, of which the least `text_hash` is first. A null id is greater than any
-    other. Other columns are not read, and an empty table gives no rows.
+    A null text is empty, and all shingles of a very long one vote. Repeated rows each get a row.
+    Rows that share an id but not a text are different documents, of which the least `text_hash` is
+    first. A null id is greater than any other. Other columns are not read, whatever their names,
+    and an empty table gives no rows.
     """
     prints = stored(
         docs.select(*_identity(), simhash("text", shingle_words).alias("fingerprint"))

@@ -50,9 +50,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_limit: int = 40
     bytes, and `kept`, the remaining bytes, which may be cut inside a character. `bucket_limit`
     bounds the excerpts that one task must hold together and does not change the result.
 
-    A null text is empty. Repeated rows are occurrences like any other, and ids may be null or
-    repeated. Every row is kept, columns with the new names are replaced, and an empty table stays
-    empty.
+    A null text is empty, and a very long one is searched in full, by many tasks. Repeated rows are
+    occurrences like any other, and ids may be null or repeated. Every row is kept, columns with the
+    new names are replaced, and an empty table stays empty.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

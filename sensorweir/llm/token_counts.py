@@ -51,8 +51,9 @@ def count_tokens(
     truncation and no padding. The broadcast table and each worker's cache take 24 bytes a slot.
     The table is filled from the first 4,096 characters of up to `sample_docs` rows.
 
-    A null or empty text has 0 bytes and 0 tokens. Every row is kept, repeated ones too, and so
-    are all columns but those with the two new names. An empty table stays empty.
+    A null or empty text has 0 bytes and 0 tokens, and a very long one is counted in full. Every
+    row is kept, repeated ones too, and so are all columns but those with the two new names. An
+    empty table stays empty.
     """
     content = Path(tokenizer_file).read_bytes()
     sample = docs.select(F.left(text_or_empty("text"), F.lit(_SAMPLED_CHARS))).take(sample_docs)
