@@ -6,12 +6,14 @@ root is, as it does for writers. Executors then read it through Arrow's file sys
 credentials for an object store, and fail if they cannot see it.
 """
 
+import io
 import re
 import sys
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Deep enough to hand each date folder under an output root to a task of its own.
 _SPREAD_LEVELS = 2
 # Only offset logs and commit logs are opened; data files never are.
-_LOG_FILE = re.compile(r"/(offsets|_spark_metadata)/[0-9]+(\.compact)?\Z")
+_LOG_FILE = r"/(offsets|_spark_metadata)/[0-9]+(\.compact)?$"
+_STRETCH_BYTES = 4 << 20
 _FULL_NAME = re.compile(r"(?s)([^:]+):(?://([^/]*))?(.*?)/?")
 
 _ENTRY = "file_path string, size_bytes bigint, modified_us bigint, is_folder boolean"
@@ -43,7 +46,10 @@ _ARROW_ENTRY = pa.schema(
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under `root`, with paths given without their scheme. A missing root is empty."""
+    """Every file under `root`, with paths given without their scheme. A missing root is empty.
+
+    A long commit log has several rows, each with some of its lines.
+    """
     if not filesystem.exists(spark, root):
         return no_rows(spark, schemas.LISTING)
     files, path = _open(spark, filesystem.resolved(spark, root))
@@ -115,16 +121,23 @@ def _add_log_texts(
     files: fs.FileSystem, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [_log_text(files, path) for path in batch["file_path"].to_pylist()]
-        yield batch.append_column("file_text", pa.array(texts, pa.string()))
+        is_log = pc.match_substring_regex(batch["file_path"], _LOG_FILE)
+        others, logs = batch.filter(pc.invert(is_log)), batch.filter(is_log)
+        yield others.append_column("file_text", pa.nulls(len(others), pa.string()))
+        for row, path in enumerate(logs["file_path"].to_pylist()):
+            for text in _log_texts(files, path):
+                yield logs.slice(row, 1).append_column("file_text", pa.array([text], pa.string()))
 
 
-def _log_text(files: fs.FileSystem, path: str) -> str | None:
-    if not _LOG_FILE.search(path):
-        return None
+def _log_texts(files: fs.FileSystem, path: str) -> Iterator[str | None]:
+    """An offset log whole, and a commit log, which may name every file, in stretches of lines."""
+    limit = _STRETCH_BYTES if path.rpartition("/")[0].endswith("/_spark_metadata") else -1
     try:
-        with files.open_input_stream(path) as stream:
-            return stream.read().decode(errors="replace")
+        with io.BufferedReader(files.open_input_stream(path)) as stream:
+            while True:
+                yield b"".join(stream.readlines(limit)).decode(errors="replace")
+                if not stream.peek():
+                    return
     except FileNotFoundError:
         # A running stream expires old log files at any time.
-        return None
+        yield None

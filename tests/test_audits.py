@@ -118,3 +118,12 @@ def test_a_root_that_tasks_cannot_see_is_an_error(spark, tmp_path):
     root.rmdir()
     with pytest.raises(Exception, match="only here"):
         listing.collect()
+
+
+def test_a_long_commit_log_is_read_in_stretches_of_whole_lines(spark, tmp_path):
+    entry = '{{"path":"file:///t/date=d/hour=1/part-{}","size":1,"action":"add"}}'
+    (tmp_path / "_spark_metadata").mkdir()
+    lines = map(entry.format, range(70_000))
+    (tmp_path / "_spark_metadata" / "9.compact").write_text("\n".join(lines))
+    assert list_files(spark, str(tmp_path)).count() == 2
+    assert audits.sink_commit_audit(spark, "", output_root=str(tmp_path)).count() == 70_000
