@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from sensorweir.llm.columns import let, text_or_empty
 
+TURNS_PER_PART = 1024
+
 _AFTER_LABEL = ": "
 _AFTER_TURN = "\n"
 _OTHER_ROLE = "role="
@@ -95,7 +97,7 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = DEFAULT_TEMPLATE,
     trained_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int = 1024,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Render rows of (`conv_id`, `turn`, `role`, `text`); other columns are not read.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorweir.llm.chat import DEFAULT_TEMPLATE, format_conversations, masked_texts
+from sensorweir.llm.chat import DEFAULT_TEMPLATE, TURNS_PER_PART, format_conversations, masked_texts
 from sensorweir.llm.columns import sha256, text_bytes, text_or_empty
 from sensorweir.llm.dataflow import stored, with_next
 from sensorweir.llm.decontamination import find_contamination
@@ -16,6 +16,8 @@ from sensorweir.llm.simhash import near_duplicate_groups
 from sensorweir.llm.substring_dedup import remove_repeats
 from sensorweir.llm.tables import read_corpus_table
 from sensorweir.llm.token_counts import count_tokens, tokenizer_path
+from sensorweir.operators.joins import lookup_join
+from sensorweir.session import checkpointed
 
 
 def token_counts(
@@ -51,32 +53,44 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_report(conversations: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trained text as read back from the output.
 
-    Parts are parsed where they were formatted. Only for the digests, which cannot be computed in
-    pieces, do the parts of a long conversation meet.
+    A conversation of one part is digested where it was formatted. A digest cannot be computed in
+    pieces, so the parts of a longer one are parsed apart and then meet for that last step.
     """
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    trained = masked_texts(F.col("formatted"), F.col("loss_mask"))
-    read_back = F.struct(
-        "part", F.array_join(lines, "").alias("turns"), F.array_join(trained, "").alias("loss")
+
+    def digests(lines: Column, trained: Column) -> Column:
+        loss = F.array_join(trained, "")
+        return F.struct(
+            sha256(F.array_join(lines, "")).alias("turns_sha256"),
+            F.length(loss).cast("bigint").alias("loss_chars"),
+            sha256(loss).alias("loss_sha256"),
+        )
+
+    def as_lines(turn: Column) -> Column:
+        return F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+
+    parts = format_conversations(conversations).select(
+        "conv_id",
+        "part",
+        F.length("formatted").alias("chars"),
+        F.transform(DEFAULT_TEMPLATE.parse(F.col("formatted")), as_lines).alias("lines"),
+        masked_texts(F.col("formatted"), F.col("loss_mask")).alias("trained"),
     )
-    whole = (
-        format_conversations(conversations)
-        .withColumn("turns", DEFAULT_TEMPLATE.parse(F.col("formatted")))
+    continued = conversations.where(F.col("turn") >= TURNS_PER_PART).groupBy("conv_id").count()
+    is_whole = F.isnull("count")
+    text = F.when(~is_whole, F.struct("part", "lines", "trained"))
+    gathered = (
+        lookup_join(parts, checkpointed(continued), ["conv_id"], "left")
         .groupBy("conv_id")
         .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length("formatted")).alias("formatted_chars"),
-            F.sort_array(F.collect_list(read_back)).alias("parts"),
+            F.sum(F.size("lines")).alias("n_turns"),
+            F.sum("chars").alias("formatted_chars"),
+            F.first(F.when(is_whole, digests(F.col("lines"), F.col("trained")))).alias("digests"),
+            F.sort_array(F.collect_list(text)).alias("parts"),
         )
     )
-    loss = F.array_join("parts.loss", "")
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        sha256(F.array_join("parts.turns", "")).alias("turns_sha256"),
-        F.length(loss).cast("bigint").alias("loss_chars"),
-        sha256(loss).alias("loss_sha256"),
-        "formatted_chars",
+    of_parts = digests(F.flatten("parts.lines"), F.flatten("parts.trained"))
+    return gathered.withColumn("digests", F.coalesce("digests", of_parts)).select(
+        "conv_id", "n_turns", "digests.*", "formatted_chars"
     )
 
 
