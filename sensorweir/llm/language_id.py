@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorweir.llm.batches import changes, lists, offsets_of, records, runs, slices
-from sensorweir.llm.columns import text_or_empty, with_fields
+from sensorweir.llm.columns import slice_udf, text_or_empty, with_fields
 from sensorweir.llm.scripts import GRAM_BITS, SCRIPT_CODES, Words, script_table
+from sensorweir.llm.viterbi import viterbi
 
 UNDETERMINED = "und"
 
@@ -32,8 +33,8 @@ _UNSEEN_SHARE = 0.05
 # How far one word can put a language behind, and how far a word in a foreign script does.
 _WORD_EVIDENCE = 6.0
 _EXCLUDED = 1000.0
-# Bytes of text times languages that are scored at once.
-_SLICE_CELLS = 8 << 20
+# Every word of a slice has a score for every language.
+_SLICE_BYTES = 256 << 10
 
 _SPAN = "struct<lang string, start bigint, end bigint>"
 _LABELS = f"struct<lang_pred string, score double, spans array<{_SPAN}>>"
@@ -53,7 +54,8 @@ def fit_language_model(labelled: DataFrame, docs_per_language: int = 20_000) ->
     A language with more than `docs_per_language` rows is sampled by hash down to about that many.
     One whose texts hold no letter is not learnt.
     """
-    known = labelled.where(F.col("lang") != UNDETERMINED)
+    named = labelled.select("doc_id", "text", F.col("lang").cast("string"))
+    known = named.where(F.col("lang") != UNDETERMINED)
     sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
@@ -86,7 +88,8 @@ def identify_languages(
     ambiguous and unknown languages.
 
     A text that is null or has no letter is `und` with score 0 and no spans, as is every text if the
-    model knows no language. Every row is kept, and columns with the new names are replaced.
+    model knows no language. A very long text is labelled in full. Every row is kept, repeated ones
+    too, columns with the new names are replaced, and an empty table stays empty.
     """
     return with_fields(docs, _labels(docs, model, switch_penalty), ["lang_pred", "score", "spans"])
 
@@ -104,36 +107,6 @@ def keep_identified(
     return docs.where(labels["lang_pred"].isin(wanted) & (labels["score"] >= min_score))
 
 
-def viterbi(scores: np.ndarray, offsets: np.ndarray, switch_penalty: float) -> np.ndarray:
-    """The best state for each step of several sequences; `scores` is states by steps.
-
-    All sequences advance together. They are laid out step by step with the longest first, so the
-    sequences that are still running are always adjacent.
-    """
-    lengths = np.diff(offsets)
-    lane = np.argsort(np.argsort(-lengths, kind="stable"))
-    step = np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
-    bounds = offsets_of(np.bincount(step))
-    places = bounds[step] + np.repeat(lane, lengths)
-    steps = list(zip(bounds.tolist(), bounds[1:].tolist()))
-
-    # For each state, how far the best path that ends in it is behind the best of all.
-    behind = np.empty_like(scores)
-    behind[:, places] = scores
-    carried = np.zeros((len(scores), len(lengths)), scores.dtype)
-    for start, stop in steps:
-        current = behind[:, start:stop]
-        current += carried[:, : stop - start]
-        current -= current.max(axis=0)
-        carried = np.maximum(current, -switch_penalty)
-
-    states, columns = behind.argmax(axis=0), np.arange(offsets[-1])
-    for (start, _), (next_start, next_stop) in zip(steps[-2::-1], steps[:0:-1]):
-        later, here = states[next_start:next_stop], slice(start, start + next_stop - next_start)
-        np.copyto(states[here], later, where=behind[later, columns[here]] >= -switch_penalty)
-    return states[places]
-
-
 def _feature_counts(examples: DataFrame, languages: int) -> np.ndarray:
     """Per language: how often each trigram occurs, followed by its letters in each script."""
     scripts = examples.sparkSession.sparkContext.broadcast(script_table())
@@ -142,7 +115,7 @@ def _feature_counts(examples: DataFrame, languages: int) -> np.ndarray:
         counts = np.zeros((languages, _FEATURES), np.int64)
         for numbers, texts in (batch.columns for batch in batches):
             for number in numbers.unique().to_pylist():
-                for part in slices(texts.filter(pc.equal(numbers, number))):
+                for part in slices(texts.filter(pc.equal(numbers, number)), _SLICE_BYTES):
                     words = Words(part, scripts.value)
                     letters = np.bincount(words.scripts, words.ends - words.starts, SCRIPT_CODES)
                     counts[number, :_GRAMS] += np.bincount(words.trigrams(), minlength=_GRAMS)
@@ -163,19 +136,12 @@ def _labels(docs: DataFrame, model: LanguageModel, switch_penalty: float) -> Col
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_LABELS)
     shared = docs.sparkSession.sparkContext.broadcast((script_table(), *model))
-    slice_bytes = _SLICE_CELLS // max(len(model.languages), 4)
 
     def label(texts: pa.Array) -> pa.Array:
         scripts, *fitted = shared.value
-        # Texts of like length share a slice, so that few Viterbi steps serve only a few texts.
-        order = pc.sort_indices(pc.binary_length(texts))
-        labelled = [
-            _label_slice(Words(part, scripts), LanguageModel(*fitted), switch_penalty)
-            for part in slices(texts.take(order), slice_bytes)
-        ]
-        return pa.concat_arrays(labelled).take(pc.sort_indices(order))
+        return _label_slice(Words(texts, scripts), LanguageModel(*fitted), switch_penalty)
 
-    return F.arrow_udf(label, _LABELS)(text_or_empty("text"))
+    return slice_udf(label, _LABELS, _SLICE_BYTES)(text_or_empty("text"))
 
 
 def _word_scores(words: Words, model: LanguageModel) -> np.ndarray:
@@ -194,8 +160,8 @@ def _label_slice(words: Words, model: LanguageModel, switch_penalty: float) -> p
     n_texts, n_languages = len(words.offsets) - 1, len(model.languages)
     names = pa.array([*model.languages, UNDETERMINED])
     scores = _word_scores(words, model)
-    states = viterbi(scores, words.offsets, switch_penalty)
     owner, sizes = np.repeat(np.arange(n_texts), np.diff(words.offsets)), words.ends - words.starts
+    states = viterbi(scores, switch_penalty * ~np.roll(changes(owner), -1))
 
     letters = np.bincount(owner * n_languages + states, sizes, n_texts * n_languages)
     letters = letters.reshape(n_texts, n_languages)

@@ -5,12 +5,8 @@ import numpy as np
 import pytest
 
 from sensorweir.llm import queries
-from sensorweir.llm.language_id import (
-    fit_language_model,
-    identify_languages,
-    keep_identified,
-    viterbi,
-)
+from sensorweir.llm.language_id import fit_language_model, identify_languages, keep_identified
+from sensorweir.llm.viterbi import viterbi
 from tests.llm.support import (
     SYLLABLES,
     documents,
@@ -34,19 +30,27 @@ def model(spark):
     return fit_language_model(labelled.repartition(2), docs_per_language=20)
 
 
-def test_viterbi_equals_exhaustive_search():
+@pytest.mark.parametrize("lane_steps", [1, 2, 5, 128])
+@pytest.mark.parametrize("penalty", [0.8, 3.0])
+def test_viterbi_equals_exhaustive_search(lane_steps, penalty):
     offsets = np.cumsum([0, 0, 6, 1, 4, 0, 6, 2, 0])
     scores = np.random.default_rng(3).standard_normal((3, offsets[-1]))
-    states = viterbi(scores, offsets, 0.8)
+    goes_on = ~np.isin(np.arange(offsets[-1]) + 1, offsets)
+    states = viterbi(scores, penalty * goes_on, lane_steps)
     for start, stop in zip(offsets, offsets[1:]):
         best = max(
             product(range(3), repeat=stop - start),
             key=lambda path: scores[list(path), range(start, stop)].sum()
-            - 0.8 * np.count_nonzero(np.diff(path)),
+            - penalty * np.count_nonzero(np.diff(path)),
         )
         assert tuple(states[start:stop]) == best
 
 
+def test_a_tie_is_not_decided_by_the_next_sequence():
+    scores = np.array([[0.0, 0.0, -9.0], [0.0, 0.0, 0.0]])
+    assert viterbi(scores, np.array([5.0, 0.0, 0.0])).tolist() == [0, 0, 1]
+
+
 def test_only_languages_with_letters_are_learnt(model):
     assert model.languages == ["aa", "bb", "cc"]
 
@@ -65,8 +69,9 @@ def test_spans_of_mixed_text(spark, model):
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
-    no_letters = [(None, None), (1, ""), (2, "12 !? ́"), (2, "́")]
-    rows = [*no_letters, (3, "漢字 λόγος"), *[(4, prose(1, 9, "cc"))] * 2, (5, prose(1, 50_000, "bb"))]
+    no_letters = [(None, None), (1, ""), (2, "12 !? \u0301"), (2, "\u0301")]
+    repeated, long = (4, prose(1, 9, "cc")), (5, prose(1, 300_000, "bb"))
+    rows = [*no_letters, (3, "漢字 λόγος"), repeated, repeated, long]
     docs = with_clashing_columns(documents(spark, rows))
     assert_same_rows(
         identify_languages(docs, model).select("doc_id", "lang_pred", "score"),
