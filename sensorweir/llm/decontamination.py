@@ -199,6 +199,7 @@ class _Shard:
         matched = 0
         while len(cursor):
             wanted, following = self.items.symbols[cursor], self.symbols[matched:]
+            occurrences = high - low
             low = first_not_below(following, self.suffixes, low, high, wanted)
             high = first_not_below(following, self.suffixes, low, high, wanted + 1)
             occurs, cursor, matched = low < high, cursor + 1, matched + 1
@@ -211,6 +212,10 @@ class _Shard:
             windows.append(np.column_stack([low[whole], high[whole], words, item[whole]]))
 
             goes_on = occurs & (cursor < self.items.offsets[item + 1])
+            if matched >= window:
+                # A match that always follows the item's previous word is never the longest.
+                adjacent = (np.diff(cursor) == 1) & (np.diff(item) == 0)
+                goes_on[1:] &= ~(adjacent & ((high - low)[:-1] == occurrences[1:]))
             item, cursor, low, high = item[goes_on], cursor[goes_on], low[goes_on], high[goes_on]
 
         match_lengths = np.zeros(len(self.symbols), np.int64)

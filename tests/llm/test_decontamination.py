@@ -96,6 +96,15 @@ def test_only_documents_with_a_whole_window_are_removed(spark):
     assert decontaminate(docs, frame(spark, SCHEMAS["benchmark"], [])).count() == 5
 
 
+def test_a_very_long_item_is_matched_in_full(spark):
+    item = prose(3, 20_000)
+    docs = documents(spark, [(1, f"a b {item}"), (2, item.split(" ", 5000)[-1])]).coalesce(1)
+    found = find_contamination(docs, frame(spark, SCHEMAS["benchmark"], [(1, item)]))
+    assert_same_rows(
+        found.select("n_hit", "longest_match.*"), [(20_000, 20_000, 2), (15_000, 15_000, 0)]
+    )
+
+
 def test_query_equals_brute_force_and_shuffles_nothing(spark, sample_dir):
     expected = brute_force(
         sample_rows(sample_dir, "documents", "doc_id", "text"),
