@@ -28,7 +28,8 @@ from sensorweir.operators.joins import lookup_join
 
 # Tells documents apart even if their ids repeat. Rows that agree on both have the same result.
 _DOCUMENT = ["doc_id", "text_hash"]
-# A text that is searched: a document, or its excerpt that starts at byte `base`.
+# A text that is searched: a document, or its excerpt that starts at byte `base`. It is `marked`
+# if all its windows are known to be repeated, and it is only there for others to be compared with.
 _TEXT = [*_DOCUMENT, "base"]
 _MARK = [*_DOCUMENT, "start", "windows"]
 
@@ -88,27 +89,9 @@ def _repeated_windows(
     """`_MARKS`: runs of repeated windows in the texts, except in those already `marked`."""
     anchor_bytes, *longer = anchor_lengths
     cut = partial(_excerpt_rows, window_bytes=window_bytes, anchor_bytes=anchor_bytes)
-    excerpts = stored(texts.mapInArrow(cut, _EXCERPTS))
-
-    size, periodic = F.count("*").alias("size"), F.bool_or("periodic").alias("any_periodic")
-    can_repeat = (F.col("size") > 1) | F.col("any_periodic")
-    anchors = excerpts.groupBy("anchor").agg(size, periodic).where(can_repeat)
-    shared = join_groups(excerpts, stored(anchors.select("anchor", "size")), "anchor")
-    shared = stored(shared.drop("size"))
-
-    one_copy = F.min(F.struct(*shared.drop("content").columns)).alias("copy")
-    variants = stored(shared.groupBy("content").agg(size, one_copy))
-    copied = join_groups(shared, variants.where(F.col("size") > 1).drop("copy"), "content")
-    marks = copied.where(~F.col("marked")).select(_MARK)
-
-    distinct = variants.select("copy.*", "size").withColumn(
-        "marked", F.col("marked") | (F.col("size") > 1)
-    )
-    undecided = F.bool_or(~F.col("marked")).alias("undecided")
-    buckets = distinct.groupBy("anchor").agg(size, periodic, undecided)
-    buckets = stored(buckets.where(can_repeat & F.col("undecided")).select("anchor", "size"))
-    wanted = join_groups(distinct.drop("size"), buckets, "anchor")
-    contested = _with_text(wanted, texts, window_bytes)
+    marks, distinct = _settle_copies(_sharing_an_anchor(stored(texts.mapInArrow(cut, _EXCERPTS))))
+    buckets = _buckets(distinct, having=F.bool_or(~F.col("marked")))
+    contested = _with_text(join_groups(distinct, buckets, "anchor"), texts, window_bytes)
 
     too_large = F.col("size") > bucket_limit
     if longer and not buckets.where(too_large).isEmpty():
@@ -122,6 +105,28 @@ def _repeated_windows(
     return marks.union(shards.mapInArrow(partial(_mark_rows, window_bytes=window_bytes), _MARKS))
 
 
+def _buckets(excerpts: DataFrame, having: Column | bool = True) -> DataFrame:
+    """Each `anchor` that occurs more than once, with its `size` in excerpts."""
+    recurs = (F.count("*") > 1) | F.bool_or("periodic")
+    sizes = excerpts.groupBy("anchor").agg(F.when(recurs & having, F.count("*")).alias("size"))
+    return stored(sizes.dropna())
+
+
+def _sharing_an_anchor(excerpts: DataFrame) -> DataFrame:
+    return stored(join_groups(excerpts, _buckets(excerpts), "anchor").drop("size"))
+
+
+def _settle_copies(excerpts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `_MARKS` of all excerpts that have a copy, and one excerpt of each content."""
+    size = F.count("*").alias("size")
+    first = F.min(F.struct(*excerpts.drop("content").columns)).alias("first")
+    contents = stored(excerpts.groupBy("content").agg(size, first))
+    has_copy = F.col("size") > 1
+    copied = join_groups(excerpts, contents.where(has_copy).drop("first"), "content")
+    distinct = contents.select("first.*", "size").withColumn("marked", F.col("marked") | has_copy)
+    return copied.where(~F.col("marked")).select(_MARK), distinct.drop("size")
+
+
 def _excerpt_rows(
     texts: Iterator[pa.RecordBatch], window_bytes: int, anchor_bytes: int
 ) -> Iterator[pa.RecordBatch]:

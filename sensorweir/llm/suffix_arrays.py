@@ -11,7 +11,7 @@ def suffix_ranks(symbols: np.ndarray, ends: np.ndarray, known: int = 1) -> np.nd
     `ends` gives each position the end of its own string. Equal suffixes get equal ranks, and a
     suffix is smaller than its extensions. A symbol may pack the next `known` letters.
 
-    The compared length doubles in each round, and only suffixes that are still tied take part.
+    The compared length doubles in each pass, and only suffixes that are still tied take part.
     """
     size = len(symbols)
     ranks = np.empty(size, np.int64)

@@ -25,8 +25,8 @@ UNANCHORED = {
 }
 FRAGMENTS = [
     *"=: \"'\né😀?",
-    *["token", "PassWord", "passwd", "API_KEY", "apikey", "ſecret", "toKen", "secretoken"],
-    *["AKIA", "akia", "ABCDEFGH", "0123456789ab", "abc", "x-y"],
+    *["token", "PassWord", "passwd", "API_KEY", "apikey", "\u017fecret", "to\u212aen"],
+    *["secretoken", "AKIA", "akia", "ABCDEFGH", "0123456789ab", "abc", "x-y"],
 ]
 
 

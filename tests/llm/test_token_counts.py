@@ -24,7 +24,7 @@ WORD_BPE = "word_bpe_49k.json"
 
 FRAGMENTS = [
     *"aZ's'T1.,<=|> \t\n\r\x0b\x1c\0é漢😀ΣİJ",
-    *["̸", "̌", "́", "\xa0", "\x85", " ", "▁", "  ", "'ll", " the"],
+    *["\u0338", "\u030c", "\u0301", "\xa0", "\x85", "\u2003", "\u2581", "  ", "'ll", " the"],
     *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<s>", "</s>", "x" * 21],
 ]
 
