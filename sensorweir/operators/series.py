@@ -8,7 +8,7 @@ are named up front and become columns, so no map is ever shuffled.
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorweir.functions.clock import ceil_time, micros, minute_start, shifted
@@ -78,20 +78,20 @@ def attach_target_labels(samples: DataFrame, targets: DataFrame) -> DataFrame:
     """One row per series and `ts`, with the text of its own and its target's `labels` merged.
 
     Where names clash, job and instance win over static labels, and those over the sample's own.
+    Texts are built once for each target and label map, not for each sample.
     """
-    own = F.map_entries("labels").alias("own")
-    spellings = samples.where(is_finite("value")).select("target_id", own).distinct()
-    label_sets = spellings.groupBy("target_id", entries_text("own").alias("series")).agg(
-        F.min("own").alias("own")
-    )
+    spelled = samples.where(is_finite("value")).withColumn("own", F.map_entries("labels"))
+    spelling = ["target_id", "own"]
     address = F.create_map(*[part for n in _TARGET_COLUMNS for part in (F.lit(n), F.col(n))])
     assigned = targets.select("target_id", merge_labels(address, "labels").alias("assigned"))
-    merged = merge_labels("assigned", F.map_from_entries("own"))
-    texts = lookup_join(label_sets, assigned, ["target_id"], "left").select(
-        "target_id", "series", label_text(merged).alias("labels")
+    merged = label_text(merge_labels("assigned", F.map_from_entries("own")))
+    texts = (
+        lookup_join(spelled.select(spelling).distinct(), assigned, ["target_id"], "left")
+        .select(*spelling, entries_text("own").alias("series"), merged.alias("labels"))
+        .withColumn("labels", F.min("labels").over(Window.partitionBy("target_id", "series")))
     )
-    labelled = lookup_join(series_points(samples), checkpointed(texts), ["target_id", "series"])
-    return labelled.select(*SERIES, "labels", "ts", "value")
+    labelled = lookup_join(spelled.drop("labels"), checkpointed(texts), spelling)
+    return greatest_per_instant(labelled.select(*SERIES, "labels", "ts", "value"))
 
 
 def sample_gauges(

@@ -22,7 +22,7 @@ from sensorweir.functions.clock import (
     period_number,
 )
 from sensorweir.functions.columns import evaluated_once
-from sensorweir.functions.payload import parse_payload, payload_bytes
+from sensorweir.functions.payload import parse_payload
 from sensorweir.operators.readings import with_event_ts
 
 # Executors run these functions without having the package installed.
