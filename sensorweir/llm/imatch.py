@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorweir.functions.columns import ColumnOrName
+from sensorweir.functions.columns import ColumnOrName, evaluated_once
 from sensorweir.llm.columns import constant_array, let, sha256, text_or_empty
 from sensorweir.llm.dataflow import join_groups, stored
 
@@ -95,7 +95,7 @@ def add_fingerprints(
     replaced, and an empty table stays empty.
     """
     size = lexicon.agg(F.sum(F.octet_length("term"))).first()[0] or 0
-    in_lexicon = _membership(lexicon) if size <= inline_bytes else None
+    keep_known = _lexicon_filter(lexicon) if size <= inline_bytes else None
 
     def fingerprint(terms: Column, in_band: Column) -> Column:
         chosen = let(in_band, lambda kept: F.when(F.size(kept) >= min_terms, kept).otherwise(terms))
@@ -105,10 +105,10 @@ def add_fingerprints(
         )
 
     def looked_up(terms: Column) -> Column:
-        return fingerprint(terms, F.filter(terms, in_lexicon))
+        return fingerprint(terms, keep_known(terms))
 
     for name, text in (columns or {"fingerprint": "text"}).items():
-        if in_lexicon:
+        if keep_known:
             docs = docs.withColumn(name, let(distinct_terms(text), looked_up))
         else:
             docs = _joined(docs, lexicon, text, name, fingerprint)
@@ -128,14 +128,19 @@ def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
     )
 
 
-def _membership(lexicon: DataFrame) -> Callable[[Column], Column]:
-    """A test for being in a lexicon whose size has been checked."""
+def _lexicon_filter(lexicon: DataFrame) -> Callable[[Column], Column]:
+    """A function that keeps those of some terms that are in a lexicon of checked size."""
     terms, hashes = lexicon.select("term", F.hash("term")).toArrow().columns
     slots = [[] for _ in range(len(terms) // 2 + 1)]
     for term, number in zip(terms.to_pylist(), hashes.to_pylist()):
         slots[number % len(slots)].append(term)
-    table = constant_array(slots, "array<string>")
-    return lambda term: F.array_contains(table[F.pmod(F.hash(term), F.lit(len(slots)))], term)
+
+    def is_in(table: Column) -> Callable[[Column], Column]:
+        return lambda term: F.array_contains(table[F.pmod(F.hash(term), F.lit(len(slots)))], term)
+
+    # Bound outside the loop over terms, since Spark folds no constants for a local table.
+    constant = constant_array(slots, "array<string>")
+    return lambda held: let(constant, lambda table: F.filter(held, is_in(table)))
 
 
 def _joined(
@@ -147,7 +152,9 @@ def _joined(
 ) -> DataFrame:
     """Fingerprint each distinct text through a join with the lexicon."""
     key = sha256(text_or_empty(text)).alias("key")
-    held = docs.select(key, F.explode(distinct_terms(text)).alias("term")).distinct()
+    # Selected beside the generator, the key would be computed again for every term.
+    keyed = docs.select(key, distinct_terms(text).alias("terms"))
+    held = keyed.select("key", F.explode("terms").alias("term")).distinct()
     holders = held.groupBy("term").agg(F.count("*").alias("size"))
     listed = join_groups(held, stored(holders.join(lexicon, "term", "left_semi")), "term")
     in_band = listed.groupBy("key").agg(F.collect_list("term").alias("in_band"))
@@ -156,7 +163,8 @@ def _joined(
     packed = docs.select(key, F.struct("*").alias("row"))
     rows = join_groups(packed, stored(copies.join(in_band, "key", "left")), "key")
     found = fingerprint(distinct_terms(F.col("row")[text]), F.coalesce("in_band", F.array()))
-    return rows.select(F.col("row").withField(name, found).alias("row")).select("row.*")
+    extended = evaluated_once(F.col("row").withField(name, found))
+    return rows.select(extended.alias("row")).select("row.*")
 
 
 def _hex(number: Column) -> Column:
