@@ -36,12 +36,23 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how="in
     broadcast, and the rows are not shuffled at all. Otherwise it is repeated for a number of
     salts, and the rows are salted by the task that read them, which also parts identical rows.
     """
+    return lookup_joiner(lookup, keys, how)(rows)
+
+
+def lookup_joiner(
+    lookup: DataFrame, keys: Sequence[str], how="inner"
+) -> Callable[[DataFrame], DataFrame]:
+    """`lookup_join` as a function of the rows, so that a lookup used often is measured once."""
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= BROADCAST_LIMIT_BYTES:
-        return join_on(rows, F.broadcast(lookup), keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(_SALTS)))
-    repeated = lookup.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
-    return join_on(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+    def join(rows: DataFrame) -> DataFrame:
+        if size <= BROADCAST_LIMIT_BYTES:
+            return join_on(rows, F.broadcast(lookup), keys, how)
+        salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(_SALTS)))
+        repeated = lookup.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
+        return join_on(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+    return join
 
 
 def covering(rows: DataFrame, column: str) -> Column:

@@ -2,177 +2,192 @@
 
 A candidate's score is its edit distance to the metric plus that of its head, the first half of its
 underscore-separated pieces. Names are sorted so that look-alikes are neighbours, and a metric's
-neighbours set a bar that its best candidates must meet. The sorted names also form a tree of
-ranges. Each metric descends only into ranges whose lowest possible score meets its bar.
+neighbours set a bar that its best candidates must meet. The names also form a prefix tree. Each
+metric descends it by equi-joins, and only into branches whose lowest possible score meets its bar.
 
-That passes over most names of numbered families, the way catalogues usually grow. Names with little
-in common set bars so low that few ranges can be ruled out, and then the work tends to all pairs.
+A few words or digits rule out a branch, however many names it holds. In a catalogue that grows by
+numbering or by combining words, a metric therefore meets an ever smaller share of the names. Where
+hardly any names share their first two words, there is little to rule out and it meets most of them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorweir.functions.columns import evaluated_once
-from sensorweir.functions.numbers import floor_div
+from sensorweir.operators.joins import lookup_join, lookup_joiner
 from sensorweir.operators.ordered import top_rows, with_row_number
 from sensorweir.session import checkpointed, task_slots
 
-FAN_OUT = 8
-
 _TEXTS = ("related", "head")
-_PLACE = ["from_end", "position"]
 _FILLER = "\0"
+# Branches are nested or apart, so their least name and their number of names tell them apart.
+_BRANCH = "struct<related string, names bigint>"
+# Neighbours that are scored on each side of a metric, for each name that is wanted.
+_NEIGHBOURS_PER_PLACE = 4
+_LETTERS_PER_LEVEL = 2
+_LEVELS_PER_CHECKPOINT = 4
 
 
-def related_names(names: DataFrame, count: int = 5, fan_out: int = FAN_OUT) -> DataFrame:
+def related_names(names: DataFrame, count: int = 5) -> DataFrame:
     """For each distinct `metric`, the `count` others with the lowest score; ties go by name."""
-    candidates = checkpointed(in_look_alike_order(names))
-    pairs = shortlist(candidates, count, fan_out)
-    scored = pairs.withColumn("score", evaluated_once(_score_within_bar())).dropna(subset="score")
+    candidates = in_look_alike_order(checkpointed(names))
+    with_branches = lookup_joiner(prefix_tree(candidates), ["parent"])
+    searches = start_searches(candidates, count)
+    while True:
+        for _ in range(_LEVELS_PER_CHECKPOINT):
+            searches = descend(with_branches(searches))
+        searches = checkpointed(searches)
+        if searches.where(F.col("parent.names") > 1).isEmpty():
+            break
+    scored = searches.select("metric", "parent.related", "score").where("related != metric")
     best = top_rows(scored, ["metric"], ["score", "related"], count, "place")
     return best.select("metric", "place", "related", "score")
 
 
-def shortlist(candidates: DataFrame, count: int, fan_out: int) -> DataFrame:
-    """Pairs of a metric and another name, among which are all of the metric's best."""
-    leaves = candidates.where(~F.col("from_end"))
-    total = leaves.count()
-    width = 1
-    while width * fan_out < total:
-        width *= fan_out
-
-    low, high = F.col("low"), F.col("high")
-    frontier = _bars(candidates, count).withColumns({"low": F.lit(0), "high": F.lit(total - 1)})
-    while width > 1:
-        nodes = F.explode(F.sequence(floor_div(low, width), floor_div(high, width)))
-        inner_ranges = (
-            frontier.withColumn("node", nodes)
-            .join(_ranges(leaves, width), "node")
-            .where(F.col("first").between(low, high))
-        )
-        frontier = (
-            _spread(inner_ranges)
-            .withColumn("promising", evaluated_once(_may_meet_bar()))
-            .where("promising")
-            .select("metric", "bar", F.col("first").alias("low"), F.col("last").alias("high"))
-        )
-        width //= fan_out
-    positions = frontier.select("metric", "bar", F.explode(F.sequence(low, high)).alias("position"))
-    return _spread(positions.join(leaves, "position").where(F.col("related") != F.col("metric")))
-
-
 def in_look_alike_order(names: DataFrame) -> DataFrame:
     """Each name as `related` with its `head`, once sorted from its start and once `from_end`.
 
-    Names are sorted by their shape first and their digits last. Besides its `position`, a name
-    has the number of characters that its sort key `shared` with the one before.
+    The `position` of a name goes by its shape first and its digits last.
     """
-    pieces = F.split("metric", "_")
-    spelling = F.when(F.col("from_end"), F.reverse("metric")).otherwise(F.col("metric"))
+    name = F.col("metric")
+    spelling = F.when(F.col("from_end"), F.reverse(name)).otherwise(name)
     texts = names.withColumn("from_end", F.explode(F.lit([False, True]))).select(
         "from_end",
-        F.col("metric").alias("related"),
-        F.array_join(F.slice(pieces, 1, (F.size(pieces) / 2).cast("int")), "_").alias("head"),
-        F.concat_ws(_FILLER, F.regexp_replace(spelling, "[0-9]", "0"), spelling).alias("key"),
+        name.alias("related"),
+        F.array_join(F.slice(F.split(name, "_"), 1, _head_pieces(name)), "_").alias("head"),
+        F.concat_ws(_FILLER, _shape(spelling), spelling).alias("key"),
     )
-    numbered = with_row_number(texts, ["from_end"], ["key", "related"], "position")
-    previous = numbered.select(*_PLACE, F.col("key").alias("previous_key"))
-    shared = _common_length(F.col("key"), F.coalesce("previous_key", F.lit("")))
+    return checkpointed(with_row_number(texts, ["from_end"], ["key"], "position").drop("key"))
+
+
+def start_searches(candidates: DataFrame, count: int) -> DataFrame:
+    """Each `metric` above the root, with its `count`th best neighbour's score and name as `bar`."""
+    position, reach = F.col("position"), count * _NEIGHBOURS_PER_PLACE
+    nearby = F.array_remove(F.sequence(position - reach, position + reach), position)
+    neighbours = candidates.select(
+        F.col("related").alias("metric"), "from_end", F.explode(nearby).alias("position")
+    ).join(candidates, ["from_end", "position"])
+    score = sum(F.levenshtein(text, "metric") for text in _TEXTS)
+    ranked = F.sort_array(F.collect_set(F.struct(score.alias("score"), "related")))
+    # Names are small but costly to compare, so their size must not decide on the number of tasks.
     return (
-        numbered.withColumn("position", F.col("position") - 1)
-        .join(previous, _PLACE, "left")
-        .select(*_PLACE, "related", "head", shared.alias("shared"))
+        neighbours.repartition(task_slots(candidates.sparkSession), "metric")
+        .groupBy("metric")
+        .agg(F.array_max(F.slice(ranked, 1, count)).alias("bar"))
+        .withColumn("parent", F.lit(None).cast(_BRANCH))
     )
 
 
-def _spread(pairs: DataFrame) -> DataFrame:
-    """Pairs are small but costly to score, so their size must not decide on the number of tasks.
+def prefix_tree(candidates: DataFrame) -> DataFrame:
+    """Each `branch` under its `parent`, with outlines of its names and of their heads.
 
-    By `metric` itself, Spark would reuse an earlier shuffle and coalesce that.
+    Names part by the number of pieces in their head, which decides most of a score, then by their
+    shape and then by their digits. The root's parent is null. A single name is also its own
+    parent, so a search that has reached it stays there.
     """
-    return pairs.repartition(task_slots(pairs.sparkSession), F.xxhash64("metric"))
+    name = F.col("related")
+    shape = F.concat_ws("_", _head_pieces(name), _shape(name))
+    digits = F.regexp_replace(name, "[^0-9]", "")
+    shape_levels = (F.length("shape") / _LETTERS_PER_LEVEL).cast("int") + 1
+
+    def prefix(level: Column) -> Column:
+        return F.struct(
+            level.alias("level"),
+            F.left("shape", level * _LETTERS_PER_LEVEL).alias("shape"),
+            F.left("digits", level - shape_levels).alias("digits"),
+        )
 
+    level = F.col("level")
+    prefixes = checkpointed(
+        candidates.where(~F.col("from_end"))
+        .select(*_TEXTS, shape.alias("shape"), digits.alias("digits"))
+        .repartitionByRange(task_slots(candidates.sparkSession), "shape", "digits")
+        .withColumn("level", F.explode(F.sequence(F.lit(0), shape_levels + F.length("digits"))))
+        .groupBy(prefix(level).alias("prefix"), prefix(level - 1).alias("shorter"))
+        .agg(
+            F.struct(F.min(name), F.count("*")).cast(_BRANCH).alias("branch"),
+            *[_extremes(F.col(text)).alias(text) for text in _TEXTS],
+        )
+    )
+    forks = prefixes.where(F.col("branch.names") > 1).select(
+        F.col("prefix").alias("shorter"), F.col("branch").alias("parent")
+    )
+    narrows = (F.col("prefix.level") == 0) | (F.col("branch.names") < F.col("parent.names"))
+    parents = F.when(F.col("branch.names") == 1, F.array("parent", "branch"))
+    return (
+        lookup_join(prefixes, forks, ["shorter"], "left")
+        .where(narrows)
+        .select("parent", "branch", *[_outline(F.col(text)).alias(text) for text in _TEXTS])
+        .withColumn("parent", F.explode(parents.otherwise(F.array("parent"))))
+        .transform(checkpointed)
+    )
 
-def _score() -> Column:
-    return sum(F.levenshtein(text, "metric") for text in _TEXTS)
 
+def descend(met: DataFrame) -> DataFrame:
+    """Move each search into those of the branches it `met` that may hold a name within its bar.
 
-def _score_within_bar() -> Column:
-    """The score, or null once it is clear that it misses the bar."""
-    edits = F.col("bar.score") - F.abs(F.length("metric") - F.length("head"))
-    near = F.call_function("levenshtein", F.col("related"), F.col("metric"), edits) >= 0
-    return F.when((edits > 0) & near, _score())
+    `score` is the lowest that is possible there, and exact for a single name: by the triangle
+    inequality, no outlined text is nearer than its pivot less the radius.
+    """
+    metric, names, heads = F.col("metric"), F.col("related"), F.col("head")
+    # Most of a score is the head's missing length, which leaves few edits worth searching for.
+    edits = F.greatest(F.col("bar.score") - _length_gap(heads) + names.radius, F.lit(0))
+    to_pivot = F.call_function("levenshtein", names.pivot, metric, edits)
+    to_names = F.greatest(F.col("to_pivot") - names.radius, _length_gap(names))
+    to_heads = F.greatest(F.levenshtein(heads.pivot, metric) - heads.radius, _length_gap(heads))
+    return (
+        met.where(_length_gap(names) + _length_gap(heads) <= F.col("bar.score"))
+        .withColumn("to_pivot", evaluated_once(to_pivot))
+        .where(F.col("to_pivot") >= 0)
+        .withColumn("score", evaluated_once(to_names + to_heads))
+        .where(F.struct("score", "branch.related") <= F.col("bar"))
+        .select("metric", "bar", F.col("branch").alias("parent"), "score")
+    )
 
 
-def _bars(candidates: DataFrame, count: int) -> DataFrame:
-    """The score and name of each metric's `count`th best neighbour in the two sorted orders."""
-    position = F.col("position")
-    nearby = F.array_remove(F.sequence(position - count, position + count), position)
-    neighbours = candidates.select(
-        F.col("related").alias("metric"), "from_end", F.explode(nearby).alias("position")
-    ).join(candidates, _PLACE)
-    ranked = F.sort_array(F.collect_set(F.struct(_score().alias("score"), "related")))
-    bar = F.array_max(F.slice(ranked, 1, count))
-    return _spread(neighbours).groupBy("metric").agg(bar.alias("bar"))
+def _head_pieces(name: Column) -> Column:
+    return F.shiftright(F.size(F.split(name, "_")), 1)
 
 
-def _ranges(candidates: DataFrame, width: int) -> DataFrame:
-    """Ranges of about `width` positions, with outlines of their names and of their heads.
+def _shape(text: Column) -> Column:
+    return F.regexp_replace(text, "[0-9]", "0")
 
-    A range begins in each block of that width, where neighbours have least in common. That keeps
-    outlines sharp, and makes the ranges of one width nest in those of its multiples.
-    """
-    blocks = candidates.withColumn("block", floor_div("position", width))
-    cuts = blocks.groupBy("block").agg(F.min(F.struct("shared", "position")).position.alias("cut"))
-    node = F.col("block") - (F.col("position") < F.col("cut")).cast("int")
-    members = blocks.join(cuts, "block").groupBy(node.alias("node"))
-    return members.agg(
-        F.min("position").alias("first"),
-        F.max("position").alias("last"),
-        F.min("related").alias("first_name"),
-        *[_outline(F.col(text)).alias(f"{text}_outline") for text in _TEXTS],
+
+def _extremes(text: Column) -> Column:
+    """Aggregate texts to the least and greatest by spelling, by reversed spelling and by length."""
+    return F.struct(
+        F.min(text).alias("first"),
+        F.max(text).alias("last"),
+        F.min(F.reverse(text)).alias("first_reversed"),
+        F.max(F.reverse(text)).alias("last_reversed"),
+        F.min(F.length(text)).alias("shortest"),
+        F.max(F.length(text)).alias("longest"),
     )
 
 
-def _outline(text: Column) -> Column:
-    """Aggregate texts to their range of lengths and a pivot that is within `radius` of them all.
+def _outline(texts: Column) -> Column:
+    """From the extremes of some texts, their lengths and a pivot within `radius` of them all.
 
     The pivot is their common beginning and common ending, with filler in between.
     """
-    shortest, longest = F.min(F.length(text)), F.max(F.length(text))
-    beginning = _common_length(F.min(text), F.max(text))
+    beginning = _common_length(texts.first, texts.last)
     ending = F.least(
-        _common_length(F.min(F.reverse(text)), F.max(F.reverse(text))), shortest - beginning
+        _common_length(texts.first_reversed, texts.last_reversed), texts.shortest - beginning
     )
-    radius = longest - beginning - ending
+    radius = texts.longest - beginning - ending
     pivot = F.concat(
-        F.left(F.min(text), beginning),
+        F.left(texts.first, beginning),
         F.repeat(F.lit(_FILLER), radius),
-        F.right(F.min(text), ending),
+        F.right(texts.first, ending),
     )
     return F.struct(
         pivot.alias("pivot"),
         radius.alias("radius"),
-        shortest.alias("shortest"),
-        longest.alias("longest"),
+        texts.shortest.alias("shortest"),
+        texts.longest.alias("longest"),
     )
 
 
-def _may_meet_bar() -> Column:
-    """Whether a range can hold a name that ranks no worse than the metric's bar.
-
-    By the triangle inequality, no outlined text is nearer than its pivot less the radius.
-    """
-    metric, names, heads = F.col("metric"), F.col("related_outline"), F.col("head_outline")
-    # Most of a score is the head's missing length, which leaves few edits worth searching for.
-    edits = F.col("bar.score") - _length_gap(heads) + names.radius
-    to_name_pivot = F.call_function("levenshtein", names.pivot, metric, edits)
-    to_names = F.greatest(to_name_pivot - names.radius, _length_gap(names))
-    to_heads = F.greatest(F.levenshtein(heads.pivot, metric) - heads.radius, _length_gap(heads))
-    best = F.struct((to_names + to_heads).alias("score"), F.col("first_name").alias("related"))
-    return (to_name_pivot >= 0) & (best <= F.col("bar"))
-
-
 def _length_gap(outline: Column) -> Column:
     length = F.length("metric")
     return F.greatest(outline.shortest - length, length - outline.longest, F.lit(0))

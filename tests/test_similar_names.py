@@ -2,11 +2,16 @@ import random
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
-from sensorweir.operators import similar_names
+from sensorweir.operators import joins, similar_names
 from sensorweir.session import checkpointed
 from tests.support import assert_same_rows, frame
 
+WORDS = """active broker bytes consumer count errors failed fetch flush gc heap idle jvm kafka lag
+latency leader log max memory messages network offset partition pool produce producer queue rate
+replica request response seconds server size thread time topic total used""".split()
+
 
 @cache
 def edit_distance(a: str, b: str) -> int:
@@ -39,14 +44,59 @@ def mixed_names():
     return families | scrambled | {"", "up", "UP", "_", "a\0b"}
 
 
-@pytest.mark.parametrize("names", [mixed_names(), {"a_b", "a_c", "up"}, {"alone"}], ids=len)
+def worded_names(count):
+    """Three to six words in any order, which leaves names less in common than real ones have."""
+    rng, names = random.Random(1), {}
+    while len(names) < count:
+        names["_".join(rng.sample(WORDS, rng.randint(3, 6)))] = None
+    return list(names)
+
+
+def nested_names():
+    """Names that begin with one another, which makes the tree deep, and some that hold filler."""
+    with_filler = {f"a0\0{ending}" for ending in ("", "0", "0x", "0y")}
+    return {"ab" * n for n in range(14)} | {"a", "a0", "a1"} | with_filler
+
+
+def met_per_search(spark, names, metrics):
+    """With how many branches, and how many single names among them, a metric is compared."""
+    candidates = similar_names.in_look_alike_order(frame(spark, "metric string", zip(names)))
+    tree = similar_names.prefix_tree(candidates).where("NOT parent <=> branch")
+    searches = similar_names.start_searches(candidates, 5).where(F.col("metric").isin(metrics))
+    branches = singles = 0
+    while not searches.isEmpty():
+        met = checkpointed(joins.join_on(searches, tree, ["parent"]))
+        branches += met.count()
+        singles += met.where("branch.names = 1").count()
+        searches = similar_names.descend(met)
+    return branches / len(metrics), singles / len(metrics)
+
+
+@pytest.mark.parametrize(
+    "names",
+    [mixed_names(), set(worded_names(100)), nested_names(), {"a_b", "a_c", "up"}, {"alone"}],
+    ids=len,
+)
 def test_pruned_search_finds_what_comparing_all_pairs_finds(spark, names):
-    found = similar_names.related_names(frame(spark, "metric string", zip(names)), fan_out=4)
+    found = similar_names.related_names(frame(spark, "metric string", zip(names)))
     assert_same_rows(found, from_all_pairs(names))
 
 
+def test_a_tree_too_large_to_broadcast_gives_the_same_names(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    found = similar_names.related_names(frame(spark, "metric string", zip(mixed_names())))
+    assert_same_rows(found, from_all_pairs(mixed_names()))
+
+
 def test_names_that_differ_by_a_number_are_not_all_compared(spark):
     names = [f"metrics_app_{n}_streaming_{kind}" for n in range(1000) for kind in ("rate", "lag")]
-    candidates = similar_names.in_look_alike_order(frame(spark, "metric string", zip(names)))
-    pairs = similar_names.shortlist(checkpointed(candidates), 5, similar_names.FAN_OUT)
-    assert pairs.count() < 100 * len(names)
+    _, singles = met_per_search(spark, names, names)
+    assert singles < 100
+
+
+def test_comparisons_grow_far_slower_than_a_catalogue_built_of_words(spark):
+    names = worded_names(51_200)
+    among_few, _ = met_per_search(spark, names[: len(names) // 16], names[:20])
+    among_all, _ = met_per_search(spark, names, names[:20])
+    assert among_all < 8 * among_few
+    assert among_all < len(names) / 2
