@@ -35,17 +35,20 @@ def payload_bytes(payload: ColumnOrName = "msg_value") -> Column:
     return F.coalesce(F.octet_length(payload), F.lit(0)).cast("bigint")
 
 
-def parse_payload(payload: ColumnOrName, schema: str = schemas.READING) -> Column:
+def parse_payload(
+    payload: ColumnOrName, schema: str = schemas.READING, skip_mistyped: bool = False
+) -> Column:
     """A payload as a struct. Missing and mistyped fields are null; all are if it is no object.
 
-    The last of repeated names counts. Spark's parser keeps an earlier value if the last is
-    mistyped, so the few payloads that may repeat a name are looked at a second time.
+    The last of repeated names counts or, with `skip_mistyped`, the last that is not mistyped.
+    Spark's parser does the latter, so otherwise the few payloads that may repeat a name are looked
+    at a second time.
     """
     text = as_column(payload).cast("string")
     parsed = F.from_json(text, schema, ANY_STRING_LENGTH)
     kinds = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     typed = {name: kind for name, kind in kinds.items() if kind in ("int", "boolean")}
-    if not typed:
+    if skip_mistyped or not typed:
         return parsed
 
     as_texts = ", ".join(f"`{_TAG}{name}` string" for name in typed)

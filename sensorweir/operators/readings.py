@@ -31,14 +31,18 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def flatten_readings(
-    messages: DataFrame, keep: Sequence[str] = (), payload: str = "msg_value"
+    messages: DataFrame,
+    keep: Sequence[str] = (),
+    payload: str = "msg_value",
+    skip_mistyped: bool = False,
 ) -> DataFrame:
     """One reading per message, beside the columns in `keep`. Broken payloads give null fields.
 
     The fields come out of a generator so that the payload is parsed once, however many of them
     are filtered on afterwards.
     """
-    return messages.select(*keep, F.inline(F.array(parse_payload(payload))))
+    reading = parse_payload(payload, skip_mistyped=skip_mistyped)
+    return messages.select(*keep, F.inline(F.array(reading)))
 
 
 def encode_readings(readings: DataFrame) -> DataFrame:

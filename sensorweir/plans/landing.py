@@ -31,8 +31,11 @@ _TRACEABLE_READING = f"msg_partition int, msg_offset bigint, {schemas.READING}"
 def land_readings_parquet(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Land the Parquet service's topic under date and hour folders, and return the table."""
-    return _run_services(spark, data_dir, out_dir, PARQUET_SERVICE)[0]
+    """Land the Parquet service's topic under date and hour folders, and return the table.
+
+    Of a name that a payload repeats, this job keeps the last value that is not mistyped.
+    """
+    return _run_services(spark, data_dir, out_dir, PARQUET_SERVICE, skip_mistyped=True)[0]
 
 
 def land_readings_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -196,9 +199,9 @@ def _follow(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
 
 
 def _run_services(
-    spark: SparkSession, data_dir: str, out_dir: str | None, *services: LandingService
+    spark: SparkSession, data_dir: str, out_dir: str | None, *services: LandingService, **options
 ) -> list[DataFrame]:
     folder = job_folder(spark, out_dir)
-    source = stored_topics(data_dir)
-    landing.run_services(spark, source, folder, f"{folder}/checkpoints", services=services)
+    source, checkpoint_root = stored_topics(data_dir), f"{folder}/checkpoints"
+    landing.run_services(spark, source, folder, checkpoint_root, services=services, **options)
     return [landing.service_table(service, folder).read(spark) for service in services]

@@ -22,10 +22,12 @@ from sensorweir.streaming.control import AVAILABLE_NOW, StreamSpec, append_to, r
 DECODED_MESSAGE = "key string, value string, timestamp timestamp"
 
 
-def land_readings(messages: DataFrame, table: FileTable, spec: StreamSpec) -> StreamingQuery:
+def land_readings(
+    messages: DataFrame, table: FileTable, spec: StreamSpec, skip_mistyped: bool = False
+) -> StreamingQuery:
     """Land one reading per message, with whichever message and folder columns the table has."""
-    readings = with_layout(flatten_readings(messages, keep=messages.columns))
-    return append_to(readings, table, spec)
+    readings = flatten_readings(messages, keep=messages.columns, skip_mistyped=skip_mistyped)
+    return append_to(with_layout(readings), table, spec)
 
 
 def raw_archive(path: str) -> FileTable:
@@ -70,6 +72,7 @@ def run_services(
     start: str = "earliest",
     source_options: Mapping[str, str] | None = None,
     store: ObjectStore | None = None,
+    skip_mistyped: bool = False,
 ) -> None:
     """Run the landing services side by side, each with its own table and checkpoint.
 
@@ -87,6 +90,7 @@ def run_services(
             source.subscribe(spark, subscription),
             service_table(service, output_root),
             StreamSpec(service.query_name, checkpoint, trigger),
+            skip_mistyped,
         )
 
     run_together(map(start_service, services))

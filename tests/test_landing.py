@@ -50,6 +50,26 @@ def test_services_land_in_their_own_format_folders_and_checkpoints(spark, topic,
     assert list(json.loads(landed.read_text())) == ["device_id", "motion_detected", "timestamp"]
 
 
+@pytest.mark.parametrize(
+    "job, after_mistyped",
+    [(jobs.land_readings_parquet, (5, True)), (jobs.land_readings_unpartitioned, (None, None))],
+)
+def test_a_repeated_name_with_a_mistyped_last_value(spark, topic, tmp_path, job, after_mistyped):
+    cases = {
+        '"battery_level":"x","motion_detected":1': after_mistyped,
+        '"battery_level":null,"motion_detected":null': (None, None),
+        '"battery_level":"x","battery_level":7,"motion_detected":false': (7, False),
+    }
+    first = '"battery_level":5,"motion_detected":true'
+    rows = [
+        {**message(n, "topic-parq"), "msg_value": f'{{{first},{then},"device_id":"{n}"}}'.encode()}
+        for n, then in enumerate(cases)
+    ]
+    add_file(topic, "messages", rows)
+    landed = job(spark, str(tmp_path)).orderBy("device_id")
+    assert landed.select("battery_level", "motion_detected").collect() == list(cases.values())
+
+
 @pytest.mark.parametrize(
     "job, name",
     [
