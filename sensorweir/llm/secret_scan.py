@@ -115,11 +115,12 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
 def redacted(text: Column, rules: Sequence[SecretRule] = RULES, mask: str = "[REDACTED]") -> Column:
     """The text with `mask` for each secret value, or null if it is null or holds no secret.
 
-    Values that overlap share one mask. Clean texts are not sent back from the Python worker.
+    Values that overlap share one mask, and chained assignments are followed to their last value.
+    Clean texts are not sent back from the Python worker.
     """
 
     def redact(texts: pa.Array) -> pa.Array:
-        scanner = Scanner(rules)
+        scanner = Scanner(rules, chained=True)
         masked = [_masked(text, scanner.findings(text), mask) for text in texts.to_pylist()]
         return pa.array(masked, pa.string())
 
@@ -139,8 +140,15 @@ def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> Data
 
 
 class Scanner:
-    def __init__(self, rules: Sequence[SecretRule]):
+    """If `chained`, a keyword that ends one match may start the next, as in `token = secret = x`.
+
+    Only the last few characters of a match are tried again, which keeps the scan linear.
+    """
+
+    def __init__(self, rules: Sequence[SecretRule], chained: bool = False):
         self._rules = rules
+        longest = max((len(keyword) for rule in rules for keyword in rule.keywords), default=0)
+        self._overlap = longest + len("=") if chained else 0
         self._patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
         self._automaton = ahocorasick.Automaton()
         self._alphabets = {}
@@ -159,7 +167,7 @@ class Scanner:
             match = start >= scanned_to[number] and self._patterns[number].match(text, start)
             if not match:
                 continue
-            scanned_to[number] = match.end()
+            scanned_to[number] = match.end() - self._overlap
             rule, group = self._rules[number], match.re.groupindex.get("value", 0)
             value = match[group]
             if len(value) >= rule.min_length and (not rule.checksum or rule.checksum(value)):

@@ -116,6 +116,17 @@ def test_redaction_masks_values_and_leaves_clean_rows(spark):
     )
 
 
+def test_redaction_follows_chained_assignments(spark):
+    masked = {
+        'api_key = token = "madeup123"': 'api_key = token = "[REDACTED]"',
+        "secret: db.password='madeup123'": "secret: [REDACTED]'[REDACTED]'",
+        "token=" * 200_000 + " madeup123": "token=[REDACTED] [REDACTED]",
+        "secret: token: none": "secret: token: none",
+    }
+    docs = documents(spark, enumerate(masked))
+    assert_same_rows(redact_secrets(docs), enumerate(masked.values()))
+
+
 def test_query_equals_a_scan_of_whole_texts(spark, sample_dir):
     def expected(doc_id: int, text: str) -> tuple:
         found = unanchored(text)
