@@ -70,6 +70,7 @@ def test_a_template_that_loses_a_role_fails_the_job(spark):
         format_conversations(turns(spark, [(1, 0, "user", "x")]), ambiguous).collect()
 
 
+@pytest.mark.usefixtures("either_join")
 def test_report_on_nulls_ties_repeats_and_a_long_conversation(spark):
     long_text = "é\\</turn>" * 100_000
     in_order = {

@@ -33,6 +33,7 @@ def within(distance: int, one: int, other: int) -> bool:
     return ((one ^ other) % 2**64).bit_count() <= distance
 
 
+@pytest.mark.usefixtures("either_join")
 def test_components_of_paths_stars_and_noise_in_many_small_batches(spark):
     chance = random.Random(2)
     links = [
@@ -75,6 +76,7 @@ def test_query_equals_brute_force(spark, tmp_path):
     )
 
 
+@pytest.mark.usefixtures("either_join")
 def test_one_row_stays_despite_null_and_repeated_ids(spark):
     kept = [(1, prose(1, 50)), (1, prose(2, 50)), (None, prose(3, 50)), (4, None), (6, "hot")]
     dropped = [kept[0], kept[2], (None, prose(1, 50)), (2, prose(2, 50)), (5, "")]

@@ -91,6 +91,7 @@ def test_equals_brute_force_on_odd_rows(spark, bucket_limit):
     )
 
 
+@pytest.mark.usefixtures("either_join")
 def test_query_at_the_length_threshold_and_on_a_long_text(spark, tmp_path):
     passage, other, long = prose(1, 200), prose(2, 200), prose(3, 50_000, "bb")
     texts = [
