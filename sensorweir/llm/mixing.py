@@ -51,17 +51,23 @@ def mix_sources(
     `release` and `deadline`, and the `epoch` of its source, all from 0. One that is not drawn has a
     single row in which these are null. Columns with these names are replaced.
 
-    Null is a source like any other. Repeated rows are separate documents. Rows that agree on
-    `shuffle_by` are ranked in one task by their content, so name more columns if many do. Texts are
-    only carried along, whether null, empty or very long, and an empty table gives no rows.
+    Null is a source like any other. Repeated rows are separate documents. A row with a null in
+    `shuffle_by` is shuffled by its whole content. Other rows that agree on `shuffle_by` are ranked
+    in one task, so name more columns if many do. Texts are carried along unchanged, whether null,
+    empty or very long, and an empty table gives no rows.
     """
-    counted = docs.groupBy(_source()).count().orderBy("source").take(MAX_SOURCES + 1)
+    docs = docs.drop(*SCHEDULE_COLUMNS)
+    unnamed = F.greatest(F.lit(False), *map(F.isnull, shuffle_by))
+    per_source = docs.groupBy(_source()).agg(
+        F.count("*").alias("size"), F.bool_or(unnamed).alias("has_unnamed")
+    )
+    counted = per_source.orderBy("source").take(MAX_SOURCES + 1)
     if len(counted) > MAX_SOURCES:
         raise ValueError(f"source has more than {MAX_SOURCES} values")
-    names, sizes = [name for name, _ in counted], [size for _, size in counted]
-    shares = whole_shares(
-        [size**size_exponent if weights is None else weights.get(name, 0) for name, size in counted]
-    )
+    names, sizes = [row.source for row in counted], [row.size for row in counted]
+    if weights is None:
+        weights = {row.source: row.size**size_exponent for row in counted}
+    shares = whole_shares([weights.get(name, 0) for name in names])
     slots = pfair_slots(shares)
     total = sum(sizes) if total_docs is None else total_docs
     plan = {
@@ -70,8 +76,11 @@ def mix_sources(
         "shares_before": [*accumulate(shares, initial=0)][:-1],
         "draws": [_draws(own, sum(shares), total, block_docs) for own in slots],
     }
-    lot = F.xxhash64(F.lit(seed), *shuffle_by)
-    ranked = _ranked(docs.drop(*SCHEDULE_COLUMNS), names, plan, lot)
+    hashed = [F.lit(seed), *shuffle_by]
+    if any(row.has_unnamed for row in counted):
+        # A null leaves a hash as it is, so the test only spares other tables a scan of their texts.
+        hashed.append(F.when(unnamed, F.struct("*").cast("string")))
+    ranked = _ranked(docs, names, plan, F.xxhash64(*hashed))
 
     rank, size, share = F.col("rank"), F.col("size"), F.nullif("share", F.lit(0))
     last_epoch = floor_div(F.col("draws") - 1 - rank, size)

@@ -4,6 +4,7 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sensorweir.llm import queries
 from sensorweir.llm.mixing import in_training_order, mix_sources, pfair_slots, whole_shares
@@ -69,6 +70,25 @@ def test_odd_rows_get_the_same_places_however_they_are_partitioned(spark):
     assert set(first["size"].to_pylist()) == {"extra"}
 
 
+def test_documents_without_an_id_are_ranked_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = [(number if number % 2 else None, f"text {number}", "web") for number in range(4000)]
+    mixed = mix_sources(frame(session, DOCS, rows))
+    positions, tasks = zip(*mixed.select("position", F.spark_partition_id()).collect())
+    assert sorted(positions) == list(range(4000))
+    assert max(Counter(tasks).values()) < 1000
+
+
+def test_a_document_without_an_id_leaves_the_order_of_the_others_alone(spark):
+    def order(rows: list) -> list[int]:
+        drawn = in_training_order(mix_sources(frame(spark, DOCS, rows))).collect()
+        return [row.doc_id for row in drawn if row.doc_id is not None]
+
+    named = [(number, f"text {number}", "web") for number in range(50)]
+    assert order([*named, (None, "text", "web")]) == order(named)
+
+
 def test_query_weighs_sources_by_the_root_of_their_size(spark, tmp_path):
     rows = [{"doc_id": n, "source": "large" if n < 360 else "small"} for n in range(400)]
     mixed = queries.source_mixture(spark, write_corpus(tmp_path, documents=rows))
