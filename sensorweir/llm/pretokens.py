@@ -49,6 +49,9 @@ class PieceTokenizer(Protocol):
     def lengths(self, pieces: Sequence[str]) -> list[int]:
         """The number of tokens in each piece."""
 
+    def vocabulary(self) -> list[str]:
+        """The text of each token, by id. Training gives frequent ones the lower ids."""
+
 
 def load_tokenizer(file_name: str, content: bytes) -> PieceTokenizer:
     """The tokenizer in a `tokenizers` file (.json) or a SentencePiece file (.model)."""
@@ -99,6 +102,11 @@ class _JsonTokenizer:
     def lengths(self, pieces: Sequence[str]) -> list[int]:
         return list(map(len, self._library.encode_batch_fast(pieces, add_special_tokens=False)))
 
+    def vocabulary(self) -> list[str]:
+        word_end = getattr(self._library.model, "end_of_word_suffix", None) or ""
+        singles = [[token] for token in range(self._library.get_vocab_size())]
+        return [text.removesuffix(word_end) for text in self._library.decode_batch(singles)]
+
 
 class _SentencePieceTokenizer:
     """Cut if the model keeps all spaces, puts one first, and has no token that spans two words."""
@@ -123,6 +131,9 @@ class _SentencePieceTokenizer:
         encoded = self._library.encode([piece[1:] for piece in pieces], num_threads=1)
         return [len(tokens) or 1 for tokens in encoded]
 
+    def vocabulary(self) -> list[str]:
+        return [self._library.decode([token]) for token in range(len(self._library))]
+
 
 def _split_words(texts: pa.Array, ends_word: np.ndarray) -> Pieces:
     """Drop white space, and also cut between a letter and a digit or punctuation mark."""

@@ -10,7 +10,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +25,6 @@ _KEY_MASK = np.frombuffer(b"\xff" * (_SLOT_BYTES - 1) + b"\0", np.uint64)
 # Odd constants that spread the three words of a key over the slots.
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
-_SAMPLED_CHARS = 4096
 _ENCODED_BYTES_AT_ONCE = 64 << 10
 
 
@@ -43,34 +41,28 @@ def count_tokens(
     tokenizer_file: str,
     table_slots: int = 1 << 18,
     cache_slots: int = 1 << 22,
-    sample_docs: int = 4096,
 ) -> DataFrame:
     """Add `n_bytes` (UTF-8) and `n_tokens` for the whole `text` of every row.
 
     The count is the one that the tokenizer's library gives with no special tokens added, no
     truncation and no padding. The broadcast table and each worker's cache take 24 bytes a slot.
-    The table is filled from the first 4,096 characters of up to `sample_docs` rows.
+    The table holds the `frequent_words` of the tokenizer, so the documents are read only once.
 
     A null or empty text has 0 bytes and 0 tokens, and a very long one is counted in full. Every
     row is kept, repeated ones too, and so are all columns but those with the two new names. An
     empty table stays empty.
     """
     content = Path(tokenizer_file).read_bytes()
-    sample = docs.select(F.left(text_or_empty("text"), F.lit(_SAMPLED_CHARS))).take(sample_docs)
-    frequent = frequent_lengths(
-        load_tokenizer(tokenizer_file, content),
-        pa.array([text for (text,) in sample], pa.string()),
-        table_slots,
-    )
+    tokenizer = load_tokenizer(tokenizer_file, content)
+    frequent = frequent_lengths(tokenizer, frequent_words(tokenizer), table_slots)
     shared = docs.sparkSession.sparkContext.broadcast({"file": content, "slots": frequent.slots})
 
     def count(texts: pa.Array) -> pa.Array:
         # A worker keeps its copy of a broadcast value between tasks, and so keeps the cache.
         worker = shared.value
         if "counter" not in worker:
-            tokenizer = load_tokenizer(tokenizer_file, worker["file"])
             tiers = LengthTable(worker["slots"]), LengthTable.empty(cache_slots)
-            worker["counter"] = TokenCounter(tokenizer, *tiers)
+            worker["counter"] = TokenCounter(load_tokenizer(tokenizer_file, worker["file"]), *tiers)
         return pa.array(worker["counter"].count(texts))
 
     return docs.withColumns(
@@ -127,14 +119,17 @@ class TokenCounter:
         return sums_between(counts[coded.indices.to_numpy()], offsets)
 
 
-def frequent_lengths(tokenizer: PieceTokenizer, texts: pa.Array, slots: int) -> LengthTable:
-    """A table of the pre-tokens that recur in `texts`; the more frequent wins a shared slot."""
-    pieces, occurrences = pc.value_counts(tokenizer.split(texts)[0]).flatten()
-    occurrences = occurrences.to_numpy()
-    chosen = np.argsort(occurrences, kind="stable")[-slots:]
-    recurring = pieces.take(chosen[occurrences[chosen] > 1])
+def frequent_words(tokenizer: PieceTokenizer) -> pa.Array:
+    """What was frequent enough in the tokenizer's training to become a token, also capitalised."""
+    forms = [form for word in tokenizer.vocabulary() for form in (word, word.title())]
+    return pa.array(forms, pa.string())
+
+
+def frequent_lengths(tokenizer: PieceTokenizer, words: pa.Array, slots: int) -> LengthTable:
+    """A table of the pre-tokens in `words`. Of two that share a slot, the earlier stays."""
+    pieces = tokenizer.split(words)[0].unique()[::-1]
     table = LengthTable.empty(slots)
-    table.put(_keys(recurring), _encoded_lengths(tokenizer, recurring))
+    table.put(_keys(pieces), _encoded_lengths(tokenizer, pieces))
     return table
 
 

@@ -15,12 +15,14 @@ from sensorweir.llm.token_counts import (
     TokenCounter,
     count_tokens,
     frequent_lengths,
+    frequent_words,
     tokenizer_path,
 )
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan
 
 WORD_BPE = "word_bpe_49k.json"
+TOKENIZER_FILES = [WORD_BPE, "byte_bpe_50k.json", "piece_bpe_32k.model"]
 
 FRAGMENTS = [
     *"aZ's'T1.,<=|> \t\n\r\x0b\x1c\0é漢😀ΣİJ",
@@ -44,7 +46,18 @@ def piece_tokenizer(file_name: str):
     return load_tokenizer(file_name, Path(tokenizer_path(file_name)).read_bytes())
 
 
-@pytest.mark.parametrize("file_name", [WORD_BPE, "byte_bpe_50k.json", "piece_bpe_32k.model"])
+class Watched:
+    """A tokenizer that remembers the pieces it was asked to encode."""
+
+    def __init__(self, tokenizer):
+        self._tokenizer, self.split, self.encoded = tokenizer, tokenizer.split, []
+
+    def lengths(self, pieces):
+        self.encoded.extend(pieces)
+        return self._tokenizer.lengths(pieces)
+
+
+@pytest.mark.parametrize("file_name", TOKENIZER_FILES)
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
 def test_pieces_add_up_to_the_library_count_even_when_slots_collide(file_name, texts):
@@ -56,20 +69,22 @@ def test_pieces_add_up_to_the_library_count_even_when_slots_collide(file_name, t
 
 
 def test_only_pieces_that_both_tiers_miss_are_encoded():
-    tokenizer, encoded = piece_tokenizer(WORD_BPE), []
-
-    class Watched:
-        split = tokenizer.split
-
-        def lengths(self, pieces):
-            encoded.extend(pieces)
-            return tokenizer.lengths(pieces)
-
-    frequent = frequent_lengths(tokenizer, pa.array(["often, often, once"]), 1024)
-    counter = TokenCounter(Watched(), frequent, LengthTable.empty(1024))
+    tokenizer = piece_tokenizer(WORD_BPE)
+    watched, frequent = Watched(tokenizer), frequent_lengths(tokenizer, pa.array(["often,"]), 1024)
+    counter = TokenCounter(watched, frequent, LengthTable.empty(1024))
     counter.count(pa.array(["often, seldom seldom"]))
     counter.count(pa.array(["seldom often once"]))
-    assert encoded == ["seldom", "once"]
+    assert watched.encoded == ["seldom", "once"]
+
+
+@pytest.mark.parametrize("file_name", TOKENIZER_FILES)
+def test_the_first_tier_knows_common_words_without_seeing_a_document(file_name):
+    tokenizer, text = piece_tokenizer(file_name), "The people of the world and their zqxjv"
+    watched = Watched(tokenizer)
+    frequent = frequent_lengths(tokenizer, frequent_words(tokenizer), 1 << 18)
+    counts = TokenCounter(watched, frequent, LengthTable.empty(1)).count(pa.array([text]))
+    assert counts.tolist() == [library_count(file_name)(text)]
+    assert [piece.strip() for piece in watched.encoded] == ["zqxjv"]
 
 
 def test_odd_rows_and_clashing_columns(spark):
