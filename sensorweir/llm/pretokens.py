@@ -7,6 +7,7 @@ counts of the pieces always add up to the count of the text.
 
 import json
 import os
+import re
 import string
 from collections.abc import Sequence
 from typing import Protocol
@@ -31,6 +32,18 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+_BYTE_LEVEL = {
+    "type": "ByteLevel",
+    "add_prefix_space": False,
+    "trim_offsets": True,
+    "use_regex": False,
+}
+
+# Those steps leave a run of Latin-1 letters whole: they only lower its case and spell its bytes.
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# A byte is spelled as its Latin-1 character. The invisible ones are numbered on from U+0100.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
 
 _SPACE_SYMBOL = "\N{LOWER ONE EIGHTH BLOCK}"
 _UNICODE_SPACES = [chr(point) for point in range(0x3001) if chr(point).isspace()]
@@ -91,6 +104,11 @@ class _JsonTokenizer:
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
         )
+        self._passes_plain_words = (
+            self._by_words
+            and splitter["pretokenizers"][1:] == [_BYTE_LEVEL]
+            and not any(token["normalized"] or token["content"].isalpha() for token in added)
+        )
         word_enders = set(string.punctuation + string.digits) - in_added
         self._ends_word = byte_class("".join(word_enders).encode())
 
@@ -100,7 +118,17 @@ class _JsonTokenizer:
         return _split_before_spaces(texts) if self._by_spaces else _whole(texts)
 
     def lengths(self, pieces: Sequence[str]) -> list[int]:
-        return list(map(len, self._library.encode_batch_fast(pieces, add_special_tokens=False)))
+        """Plain words go straight to the model, which costs a fraction of the steps before it."""
+        tokenize, counts, others = self._library.model.tokenize, {}, []
+        for piece in pieces:
+            if self._passes_plain_words and _PLAIN_WORD.fullmatch(piece):
+                spelled = piece.lower().encode().decode("latin-1").translate(_BYTE_SPELLING)
+                counts[piece] = len(tokenize(spelled))
+            else:
+                others.append(piece)
+        encoded = self._library.encode_batch_fast(others, add_special_tokens=False)
+        counts.update(zip(others, map(len, encoded)))
+        return [counts[piece] for piece in pieces]
 
     def vocabulary(self) -> list[str]:
         word_end = getattr(self._library.model, "end_of_word_suffix", None) or ""

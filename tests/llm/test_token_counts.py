@@ -68,6 +68,18 @@ def test_pieces_add_up_to_the_library_count_even_when_slots_collide(file_name, t
     assert counter.count(batch[1:]).tolist() == expected[1:]
 
 
+def test_every_pair_of_latin_characters_counts_as_in_the_library():
+    characters = list(map(chr, range(ord("A"), 0x100)))
+    pieces = [first + second for first in characters for second in characters]
+    assert piece_tokenizer(WORD_BPE).lengths(pieces) == list(map(library_count(WORD_BPE), pieces))
+
+
+def test_a_word_that_was_added_as_a_token_counts_as_one():
+    library = Tokenizer.from_file(tokenizer_path(WORD_BPE))
+    library.add_tokens(["zqxjv"])
+    assert load_tokenizer(WORD_BPE, library.to_str().encode()).lengths(["zqxjv"]) == [1]
+
+
 def test_only_pieces_that_both_tiers_miss_are_encoded():
     tokenizer = piece_tokenizer(WORD_BPE)
     watched, frequent = Watched(tokenizer), frequent_lengths(tokenizer, pa.array(["often,"]), 1024)
